@@ -26,3 +26,8 @@ def sum_of(items: Column, term: Callable[[Column], Column], kind: str = "double"
 def length_or_zero(items: Column) -> Column:
     """The number of items, with a null array counting as empty whether or not ANSI mode is on."""
     return F.coalesce(F.array_size(items), F.lit(0))
+
+
+def collect_in_order(value: Column, *order: Column | str) -> Column:
+    """The aggregate that lists ``value`` by ``order``. It is for groups of bounded size only."""
+    return F.sort_array(F.collect_list(F.struct(*order, value.alias("collected"))))["collected"]

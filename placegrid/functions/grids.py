@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,7 +50,8 @@ def _hilbert_step(orientation: int, east: int, north: int) -> int:
     return 4 * place + (orientation ^ {0: 1, 3: 3}.get(place, 0))
 
 
-def hilbert_position(longitude: Column, latitude: Column) -> Column:
+@cache
+def hilbert_position(longitude: str, latitude: str) -> Column:
     """The distance along a Hilbert curve over the map. Rows that are close on it are close on the ground."""
     steps = ", ".join(
         str(_hilbert_step(orientation, east, north))
@@ -67,4 +69,4 @@ def hilbert_position(longitude: Column, latitude: Column) -> Column:
         bits = F.sequence(F.lit(_CURVE_DEPTH - 1), F.lit(0))
         return F.shiftright(F.aggregate(bits, F.lit(0).cast("long"), descend), 2)
 
-    return bind(F.array(*quad_cell(longitude, latitude, _CURVE_DEPTH)), walk)
+    return bind(F.array(*quad_cell(F.col(longitude), F.col(latitude), _CURVE_DEPTH)), walk)

@@ -45,6 +45,10 @@ class Segment(NamedTuple):
         """The least and the greatest y."""
         return F.least(self.y1, self.y2), F.greatest(self.y1, self.y2)
 
+    def length(self) -> Column:
+        """The distance between the two ends."""
+        return F.hypot(self.x2 - self.x1, self.y2 - self.y1)
+
     def x_at(self, y: Column) -> Column:
         """Where the line through a segment that is not horizontal reaches height ``y``."""
         return (self.x2 - self.x1) * (y - self.y1) / (self.y2 - self.y1) + self.x1

@@ -17,6 +17,7 @@ METRES_PER_DEGREE = 111195.0
 SPACE_AXES = ("x", "y", "z")
 
 
+@cache
 def valid_coordinates(latitude: str = "latitude", longitude: str = "longitude") -> Column:
     """True for coordinates on the globe, false for NaN or out-of-range ones, null for missing ones."""
     return F.col(latitude).between(-90.0, 90.0) & F.col(longitude).between(-180.0, 180.0)
@@ -36,6 +37,7 @@ def great_circle_m(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
     return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
 
 
+@cache
 def position_in_space(prefix: str = "") -> dict[str, Column]:
     """Columns ``x``, ``y`` and ``z``, named with ``prefix``, for a row's ``latitude`` and ``longitude``."""
     latitude, longitude = F.radians("latitude"), F.radians("longitude")

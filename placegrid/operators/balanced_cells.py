@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placegrid.functions.grids import quad_cell
+from placegrid.functions.sphere import valid_coordinates
 from placegrid.runtime import materialize
 
+CELL_COLUMNS = ("depth", "cell_x", "cell_y")
 MAX_DEPTH = 24
 
 _DEPTHS_PER_PASS = 8
@@ -50,19 +52,31 @@ def _overfull_cells(points: DataFrame, capacity: float) -> dict[int, list[int]]:
     return overfull
 
 
-def with_balanced_cells(points: DataFrame, shares: int = 500, min_capacity: int = 100) -> DataFrame:
-    """Add ``depth``, ``cell_x`` and ``cell_y``: the largest cell around each point that is within capacity.
+def _with_finest_cell(points: DataFrame) -> DataFrame:
+    finest_x, finest_y = quad_cell(F.col("longitude"), F.col("latitude"), MAX_DEPTH)
+    return points.where(valid_coordinates()).withColumns({"finest_x": finest_x, "finest_y": finest_y})
+
 
-    The capacity is one in ``shares`` of the points, but at least ``min_capacity``. Cells of ``MAX_DEPTH`` are not
-    split further. Coordinates must be valid.
+class BalancedCells:
+    """The largest cells that hold at most one in ``shares`` of the nodes, or ``min_capacity`` if that is more.
+
+    Each ``id`` counts once. Cells of ``MAX_DEPTH`` are not split further, whatever they hold.
     """
-    finest_x, finest_y = quad_cell(F.col("longitude"), F.col("latitude"), MAX_DEPTH)
-    placed = points.withColumns({"finest_x": finest_x, "finest_y": finest_y})
-    narrow = materialize(placed.select("finest_x", "finest_y"))
-    overfull = _overfull_cells(narrow, max(min_capacity, narrow.count() / shares))
-    splits_above = sum((_in_cells(depth, codes).cast("int") for depth, codes in overfull.items()), F.lit(0))
-    return placed.withColumn("depth", splits_above).select(
-        *points.columns,
-        "depth",
-        *(F.expr(f"int(shiftright(finest_{axis}, {MAX_DEPTH} - depth))").alias(f"cell_{axis}") for axis in "xy"),
-    )
+
+    def __init__(self, nodes: DataFrame, shares: int = 500, min_capacity: int = 100) -> None:
+        self._finest = materialize(_with_finest_cell(nodes).select("id", "finest_x", "finest_y").distinct().drop("id"))
+        self.node_count = self._finest.count()
+        overfull = _overfull_cells(self._finest, max(min_capacity, self.node_count / shares))
+        self._depth = sum((_in_cells(depth, codes).cast("int") for depth, codes in overfull.items()), F.lit(0))
+
+    def place(self, points: DataFrame) -> DataFrame:
+        """The points that have valid coordinates, with the ``depth``, ``cell_x`` and ``cell_y`` of their cell."""
+        return self._coarsen(_with_finest_cell(points))
+
+    def loads(self) -> DataFrame:
+        """Each cell that has nodes, with its ``node_count``."""
+        return self._coarsen(self._finest).groupBy(*CELL_COLUMNS).agg(F.count("*").alias("node_count"))
+
+    def _coarsen(self, points: DataFrame) -> DataFrame:
+        cell = {f"cell_{axis}": F.expr(f"int(shiftright(finest_{axis}, {MAX_DEPTH} - depth))") for axis in "xy"}
+        return points.withColumn("depth", self._depth).withColumns(cell).drop("finest_x", "finest_y")

@@ -59,7 +59,7 @@ class BoxTree:
 
     def children(self, frontier: DataFrame, level: DataFrame) -> DataFrame:
         """Join each probe to what lies directly under the box that it has reached."""
-        return frontier.join(level, [*self.keys, "parent"]).drop("parent")
+        return frontier.join(level, [*self.keys, "parent"]).drop("parent", "item_no")
 
     @staticmethod
     def enter(boxes: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -71,16 +71,19 @@ class BoxTree:
 
         Filter the result by the exact condition; Catalyst moves it into the last join.
         """
+        return self.children(self._descend(probes, may_match), self.items)
+
+    def curve_neighbours(self, probes: DataFrame) -> DataFrame:
+        """Pair each probe with the one run of items among which it would be sorted, numbered by ``item_no``."""
+        placed = with_column_once(probes, "curve", hilbert_position("longitude", "latitude"))
+        own_run = (F.col("curve_from") <= F.col("curve")) & (F.col("curve") < F.col("curve_until"))
+        return self._descend(placed, own_run).join(self.items, [*self.keys, "parent"]).drop("parent", "curve")
+
+    def _descend(self, probes: DataFrame, may_match: Column) -> DataFrame:
         frontier = self.at_root(probes)
         for level in self.levels:
             frontier = self.enter(self.children(frontier, level).where(may_match), probes.columns)
-        return self.children(frontier, self.items)
-
-    def curve_neighbours(self, probes: DataFrame, longitude: Column, latitude: Column) -> DataFrame:
-        """Pair each probe with the one run of items among which it would be sorted."""
-        placed = with_column_once(probes, "curve", hilbert_position(longitude, latitude))
-        own_run = (F.col("curve_from") <= F.col("curve")) & (F.col("curve") < F.col("curve_until"))
-        return self.candidates(placed, own_run).drop("curve")
+        return frontier
 
     def totals(self, probes: DataFrame, may_match: Column, all_match: Column, matches: Column) -> DataFrame:
         """Add to each distinct probe the sums of the measures over the items that it ``matches``.
@@ -137,12 +140,13 @@ def build_box_tree(
     it defaults to the middle of axes ``x`` and ``y``.
     """
     centre = centre or tuple((axes[axis][0] + axes[axis][1]) / 2 for axis in "xy")
+    placed = items.withColumns(dict(zip(("centre_x", "centre_y"), centre)))
+    on_curve = placed.select(*items.columns, hilbert_position("centre_x", "centre_y").alias("curve"))
     # The hash lets the sort divide items that share one spot between tasks.
-    order = [*keys, "curve", F.xxhash64(*items.columns)]
-    ordered = sorted_slices(items.withColumn("curve", hilbert_position(*centre)), order)
+    ordered = sorted_slices(on_curve, [*keys, "curve", F.xxhash64(*items.columns)])
     by_key = ordered.groupBy(*keys).agg(
         F.count("*").alias("rows"),
-        F.sum(row_bytes(items)).alias("bytes"),
+        F.sum(row_bytes(ordered)).alias("bytes"),
         F.max(row_bytes(items.select(*keys, *measures))).alias("key_bytes"),
         F.max("offset").alias("offset"),
         F.max("slice").alias("slice"),
@@ -158,7 +162,8 @@ def build_box_tree(
 
     depth = max(1, math.ceil(math.log(size.largest_key, MAX_CHILDREN)) - 1)
     run = max(MAX_CHILDREN // 4, math.ceil(size.largest_key ** (1 / (depth + 1))))
-    numbered = ordered.withColumn("parent", F.expr(f"(slice * {size.stride} + offset) div {run}"))
+    item_no = f"slice * {size.stride} + offset"
+    numbered = ordered.withColumns({"item_no": F.expr(item_no), "parent": F.expr(f"({item_no}) div {run}")})
     boxes = materialize(_boxes(numbered, keys, axes, measures, run, depth))
 
     def level(height: int) -> DataFrame:
@@ -170,5 +175,5 @@ def build_box_tree(
         keys=tuple(keys),
         measures=tuple(measures),
         levels=tuple(level(height) for height in reversed(range(depth))),
-        items=join_side(numbered.select(*items.columns, "parent"), size.bytes),
+        items=join_side(numbered.select(*items.columns, "item_no", "parent"), size.bytes),
     )

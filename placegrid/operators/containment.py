@@ -77,6 +77,29 @@ class _Method:
     move_vertex: Callable[[Column], Column] = _unchanged
     move_point: Callable[[Column], Column] = _unchanged
 
+    @cached_property
+    def point(self) -> tuple[Column, Column]:
+        """The x and y of a row's point, moved."""
+        return self.move_point(F.col("longitude")), self.move_point(F.col("latitude"))
+
+    @cached_property
+    def holders(self) -> Column:
+        """The regions among a row's ``pieces`` that hold its point."""
+        x, y = self.point
+
+        def ring_holds(piece: Column) -> Column:
+            return self.encloses(winding_number(piece, y, lambda edge: self.lies_east(edge, x, y)))
+
+        return regions_holding(F.col("pieces"), ring_holds)
+
+    @cached_property
+    def cell_contents(self) -> dict[str, Column]:
+        """A cell's ``pieces`` if any edge passes through it, and otherwise its ``settled`` holders."""
+        pieces = F.col("pieces")
+        has_edges = F.exists(pieces, lambda piece: F.size(piece["edges"]) > 0)
+        settled = regions_holding(pieces, lambda piece: self.encloses(piece["beyond"]))
+        return {"pieces": F.when(has_edges, pieces), "settled": F.when(~has_edges, settled)}
+
 
 _GRID_METHODS = {
     "winding": _Method(lambda turns: turns != 0),
@@ -91,7 +114,8 @@ _GRID_METHODS = {
         move_point=lambda degrees: (degrees * 100).try_cast("long") / 128,
     ),
 }
-METHODS = (*_GRID_METHODS, "diagonal_ray")
+INDEXED_METHODS = tuple(_GRID_METHODS)
+METHODS = (*INDEXED_METHODS, "diagonal_ray")
 
 
 class RegionIndex:
@@ -106,13 +130,12 @@ class RegionIndex:
         if method not in _GRID_METHODS:
             raise ValueError(f"Unknown containment method {method!r}; use one of {', '.join(_GRID_METHODS)}.")
         self._method = _GRID_METHODS[method]
-        self._x, self._y = (self._method.move_point(F.col(name)) for name in ("longitude", "latitude"))
         if self._method.move_vertex is not _unchanged:
             outlines = outlines.withColumn("polygons", map_ordinates(F.col("polygons"), self._method.move_vertex))
 
-        # Only even levels are used, because a point has to look once on each level.
         measures = [F.col(name) for name in ("vertices", "area", "length")]
         measured = outlines.select("region", "polygons", *outline_measures())
+        # Only even levels are used, because a point has to look once on each level.
         self._outlines = materialize(measured).withColumn("level", grid_level(*measures).bitwiseAND(-2))
         self._summary = self._outlines.agg(
             F.count("*").alias("regions"),
@@ -124,18 +147,15 @@ class RegionIndex:
 
     @cached_property
     def _shared_grid(self) -> DataFrame | None:
-        """One row per cell, with either the ``pieces`` to test or, if no edge passes, the ``settled`` answer."""
+        """One broadcast row per cell, or None if the regions are too many or the grid too large for that."""
         if self._summary.regions > MAX_REGIONS_ON_ONE_GRID:
             return None
-        pieces = F.col("pieces")
-        has_edges = F.exists(pieces, lambda piece: F.size(piece["edges"]) > 0)
-        settled = regions_holding(pieces, lambda piece: self._method.encloses(piece["beyond"]))
         grid = materialize(
             ring_pieces(self._outlines.withColumn("level", F.lit(self._summary.shared_level)), self._tasks)
             .repartition(self._tasks, "cell")
             .groupBy("cell")
             .agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
-            .select("cell", F.when(has_edges, pieces).alias("pieces"), F.when(~has_edges, settled).alias("settled"))
+            .withColumns(self._method.cell_contents)
         )
         return F.broadcast(grid) if fits_broadcast(grid.sparkSession, size_in_bytes(grid)) else None
 
@@ -149,17 +169,10 @@ class RegionIndex:
             .agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
         )
 
-    def _holders(self) -> Column:
-        def ring_holds(piece: Column) -> Column:
-            turns = winding_number(piece, self._y, lambda edge: self._method.lies_east(edge, self._x, self._y))
-            return self._method.encloses(turns)
-
-        return regions_holding(F.col("pieces"), ring_holds)
-
     def _on_shared_grid(self, points: DataFrame) -> tuple[DataFrame, Column]:
-        cell = F.when(valid_coordinates(), cell_of(self._x, self._y, F.lit(self._summary.shared_level)))
+        cell = F.when(valid_coordinates(), cell_of(*self._method.point, F.lit(self._summary.shared_level)))
         placed = points.withColumn("cell", cell).join(self._shared_grid, "cell", "left")
-        return placed, F.coalesce("settled", self._holders())
+        return placed, F.coalesce("settled", self._method.holders)
 
     def matches(self, points: DataFrame) -> DataFrame:
         """One row per point and ``region`` that holds it."""
@@ -170,9 +183,9 @@ class RegionIndex:
         return (
             points.where(valid_coordinates())
             .withColumn("grid_level", F.explode(levels))
-            .withColumn("cell", cell_of(self._x, self._y, F.col("grid_level")))
+            .withColumn("cell", cell_of(*self._method.point, F.col("grid_level")))
             .join(self._own_grids, "cell")
-            .select(*points.columns, F.explode(self._holders()).alias("region"))
+            .select(*points.columns, F.explode(self._method.holders).alias("region"))
         )
 
     def assign(self, points: DataFrame) -> DataFrame:

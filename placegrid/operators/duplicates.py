@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from placegrid.functions.names import MAX_EDITS, clean_name, name_signatures, similar_names
 from placegrid.functions.sphere import SPACE_AXES, position_in_space
 from placegrid.operators.clustering import chain_groups
+from placegrid.operators.ordering import with_blocks
 from placegrid.operators.proximity import RadiusIndex
 from placegrid.runtime import lookup_table, materialize, spread
 
@@ -47,16 +48,18 @@ def _similar_names_by_cell(placed: DataFrame) -> DataFrame:
     """Each ``name`` and greater, similar ``other_name`` that occur in one ``cell``.
 
     The few names of an ordinary cell are compared directly. In a crowded cell, only names that share a
-    signature are, which leaves out no similar pair.
+    signature are, which leaves out no similar pair, and a common signature is divided between tasks.
     """
-    names = materialize(placed.select("cell", "name").distinct())
-    crowded = names.groupBy("cell").count().where(F.col("count") > NAMES_COMPARED_DIRECTLY)
-    signatures = F.when(F.col("count").isNull(), F.array(F.lit(0))).otherwise(name_signatures(F.col("name")))
-    flagged = spread(names.join(lookup_table(crowded), "cell", "left"), "cell", "name")
-    signed = flagged.select("cell", "name", F.explode(signatures).alias("signature"))
-    name, other = F.col("name"), F.col("other_name")
+    name, other, meeting = F.col("name"), F.col("other_name"), ["cell", "signature", "block"]
+    names = with_blocks(placed.select("cell", "name").distinct(), ["cell"], ["name"], NAMES_COMPARED_DIRECTLY)
+    signatures = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(name_signatures(name))
+    signed = spread(names, "cell", "name").select("cell", "name", F.explode(signatures).alias("signature"))
+    blocked = with_blocks(signed, ["cell", "signature"], ["name"], NAMES_COMPARED_DIRECTLY)
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    visitors = blocked.select("cell", "signature", every_block.alias("block"), name.alias("other_name"))
     return (
-        signed.join(signed.withColumnRenamed("name", "other_name").hint("merge"), ["cell", "signature"])
+        spread(blocked, *meeting)
+        .join(spread(visitors, *meeting).hint("merge"), meeting)
         .where((name < other) & similar_names(name, other))
         .select("cell", "name", "other_name")
         .distinct()

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placegrid.runtime import materialize
+from placegrid.runtime import lookup_table, materialize
 
 _ROWS_PER_PARTITION_ID = 2**33
 
@@ -30,6 +30,17 @@ def first_rows(
     return kept if rank else kept.drop(number)
 
 
+def with_blocks(frame: DataFrame, keys: Sequence[str], identity: Sequence[str], rows_per_block: int) -> DataFrame:
+    """Divide each key's rows into ``blocks`` of about ``rows_per_block``, and give each row its ``block`` number.
+
+    The number is a hash of the ``identity`` columns, so it stays the same if a task runs again.
+    """
+    frame = materialize(frame)
+    sizes = frame.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_block).cast("int").alias("blocks"))
+    divided = frame.join(lookup_table(sizes.where(F.col("blocks") > 1)), list(keys), "left").fillna(1, ["blocks"])
+    return divided.withColumn("block", F.pmod(F.hash(*identity), "blocks"))
+
+
 def sorted_slices(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort a table and freeze each row's place as a ``slice`` number and an ``offset`` within that slice.
 

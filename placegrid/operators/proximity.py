@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placegrid.functions.sphere import SPACE_AXES, arc_over, chord_of, great_circle_m, position_in_space
-from placegrid.operators.box_tree import BoxTree, box_range, build_box_tree
+from placegrid.operators.box_tree import MAX_CHILDREN, BoxTree, box_range, build_box_tree
 from placegrid.operators.ordering import first_rows
 from placegrid.runtime import materialize, spread
 
@@ -49,6 +49,18 @@ def _chord_to_far_corner() -> Column:
     return _length(span)
 
 
+@cache
+def _reach_of_enough(count: int) -> Column:
+    """An aggregate over a run of places: a chord within which ``count`` of them lie, or infinity.
+
+    The places are dealt into ``count`` lanes, and the nearest of each lane is taken. That is nearly as tight as
+    the exact value, and needs no sorting.
+    """
+    lane = F.col("item_no") % count
+    nearest = (F.min(F.when(lane == number, _chord_to_place()).otherwise(math.inf)) for number in range(count))
+    return F.array_max(F.array(*nearest)) if count <= MAX_CHILDREN else F.lit(math.inf)
+
+
 def _distance_to_place() -> Column:
     return great_circle_m("latitude", "longitude", "place_lat", "place_lon")
 
@@ -109,8 +121,7 @@ class NearestIndex:
         The columns ``by`` identify a probe. A probe without any place gives no row.
         """
         neighbours, columns = self._curve_neighbours(probes, by)
-        enough = F.get(F.sort_array(F.collect_list(_chord_to_place())), self._count - 1)
-        reach = F.least(F.min(_chord_to_place()) if self._count == 1 else enough, F.lit(chord_of(within_m)))
+        reach = F.least(_reach_of_enough(self._count), F.lit(chord_of(within_m)))
         found = self._within_reach(neighbours.groupBy(columns).agg(reach.alias("reach")), by)
         measured = found.withColumn("distance_m", _distance_to_place())
         return self._closest(measured, by).where(F.col("distance_m") <= within_m)
@@ -134,7 +145,7 @@ class NearestIndex:
 
     def _curve_neighbours(self, probes: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
         placed = spread(probes, *by).withColumns(position_in_space())
-        return self._tree.curve_neighbours(placed, F.col("longitude"), F.col("latitude")), placed.columns
+        return self._tree.curve_neighbours(placed), placed.columns
 
     def _within_reach(self, probes: DataFrame, by: Sequence[str]) -> DataFrame:
         reach = F.col("reach") + _ROUNDING_MARGIN_M

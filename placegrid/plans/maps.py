@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from placegrid.functions.sphere import valid_coordinates
-from placegrid.operators import overviews
-from placegrid.operators.balanced_cells import with_balanced_cells
+from placegrid.operators import overviews, vector_tiles
+from placegrid.operators.balanced_cells import BalancedCells
+from placegrid.operators.changes import latest_versions
 from placegrid.plans import inputs
-from placegrid.runtime import job_folder, materialize
-from placegrid.sources.cell_store import CELL_COLUMNS, write_cells
+from placegrid.runtime import job_folder
+from placegrid.sources.cell_store import write_cells
 from placegrid.sources.poi_store import read_store, write_store
+from placegrid.sources.tile_store import read_tiles, write_tiles
+
+FIRST_ZOOM = {"country": 0, "province": 4, "town": 8}
 
 
 def poi_tile_pyramid(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -21,6 +25,18 @@ def poi_tile_pyramid(spark: SparkSession, tables: str, output: str | None = None
     return read_store(spark, path, pyramid.schema)
 
 
+def export_vector_tiles(
+    spark: SparkSession, tables: str, output: str | None = None, max_zoom: int = vector_tiles.MAX_ZOOM
+) -> DataFrame:
+    """Write vector tiles of the outlines and the POIs for every zoom level, and return what each tile holds."""
+    path = output or job_folder(spark, "vector-tiles")
+    first_zoom = F.create_map(*(F.lit(item) for pair in FIRST_ZOOM.items() for item in pair))[F.col("layer")]
+    outlines = vector_tiles.outline_features(inputs.rings(spark, tables), first_zoom, max_zoom)
+    markers = vector_tiles.marker_features(inputs.store_pois(spark, tables), max_zoom)
+    write_tiles(vector_tiles.encoded_tiles(outlines.unionByName(markers)), path)
+    return read_tiles(spark, path).withColumn("tile_bytes", F.length("tile")).drop("tile")
+
+
 def poi_hot_spots(spark: SparkSession, tables: str) -> DataFrame:
     """The five densest spots of every selection, as places for the map to jump to."""
     return overviews.hot_spots(inputs.store_pois(spark, tables))
@@ -33,7 +49,7 @@ def selection_centres(spark: SparkSession, tables: str) -> DataFrame:
 
 def balanced_spatial_cells(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Lay the nodes out in quadtree cells of bounded load, one folder each, and return the cells' sizes."""
-    nodes = materialize(inputs.nodes(spark, tables).where(valid_coordinates()).distinct())
-    placed = with_balanced_cells(nodes)
-    write_cells(placed, output or job_folder(spark, "node-cells"))
-    return placed.groupBy(*CELL_COLUMNS).count().withColumnRenamed("count", "node_count")
+    nodes = inputs.nodes(spark, tables)
+    cells = BalancedCells(nodes)
+    write_cells(latest_versions(nodes), cells, output or job_folder(spark, "node-cells"))
+    return cells.loads()

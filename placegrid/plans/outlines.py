@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placegrid.functions.geojson import geojson_text
 from placegrid.functions.plane import envelope
-from placegrid.functions.polygons import element_counts
+from placegrid.functions.polygons import area_km2, element_counts
 from placegrid.operators.countries import country_regions
+from placegrid.operators.coverage import clean_coverage
 from placegrid.operators.outline_checks import RING_KEY, meeting_edges, outline_overlaps, ring_faults
 from placegrid.operators.outlines import attach_geometry, ring_edges, valid_outlines
 from placegrid.operators.simplify import simplified_vertices
@@ -17,6 +19,8 @@ from placegrid.sources.tables import read_table
 
 TOWN_TOLERANCE_DEGREES = 0.0005
 BORDER_TOLERANCE_DEGREES = 0.02
+TOWN_SLIVER_DEGREES = 0.00005
+BORDER_SLIVER_DEGREES = 0.001
 
 
 def parse_geojson(spark: SparkSession, tables: str) -> DataFrame:
@@ -68,3 +72,17 @@ def town_country_overlaps(spark: SparkSession, tables: str) -> DataFrame:
     towns = spread(read_table(spark, tables, "town_shapes"), "town_id").withColumnRenamed("town_id", "region")
     overlaps = outline_overlaps(valid_outlines(towns), country_regions(inputs.borders(spark, tables)))
     return overlaps.select(F.col("inner").alias("town_id"), "outer.geonameid", "outer.country", "wholly_inside")
+
+
+def repair_border_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """Repair each layer into outlines without self-crossings, overlaps or slivers; overlaps go to the highest id."""
+    without_copies = inputs.shapes(spark, tables).groupBy("layer", "geojson").agg(F.max("shape_id").alias("shape_id"))
+    width = F.when(F.col("layer") == "town", TOWN_SLIVER_DEGREES).otherwise(BORDER_SLIVER_DEGREES)
+    polygons = F.col("polygons")
+    return clean_coverage(valid_outlines(spread(without_copies, "layer", "shape_id")), width).select(
+        "layer",
+        "shape_id",
+        *element_counts(polygons),
+        area_km2(polygons).alias("area_km2"),
+        geojson_text(polygons).alias("geojson"),
+    )

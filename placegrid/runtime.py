@@ -6,6 +6,7 @@ import functools
 import math
 import tempfile
 import uuid
+import weakref
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ BROADCAST_LIMIT_SETTING = "spark.placegrid.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 96 * 2**20
 
 _WORD_BYTES = 8
+_materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
 
 def open_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -55,34 +57,33 @@ def job_folder(spark: SparkSession, job: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into the shared folder, where it outlives any executor."""
+    """Compute ``frame`` once into the shared folder, where it outlives any executor. Asking twice is free."""
+    if frame in _materialized:
+        return frame
     spark = frame.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    _materialized.add(stored)
+    return stored
 
 
-def _value_bytes(value: Column, kind: DataType) -> Column | int:
+def _bytes_sql(value: str, kind: DataType) -> str:
     if isinstance(kind, (StringType, BinaryType)):
-        return F.coalesce(F.octet_length(value), F.lit(0)).cast("long") + 2 * _WORD_BYTES
+        return f"coalesce(octet_length({value}), 0) + {2 * _WORD_BYTES}L"
     if isinstance(kind, StructType):
-        return _total([2 * _WORD_BYTES, *(_value_bytes(value[field.name], field.dataType) for field in kind)])
+        fields = (_bytes_sql(f"{value}.`{field.name}`", field.dataType) for field in kind)
+        return " + ".join([f"{2 * _WORD_BYTES}L", *fields])
     if isinstance(kind, ArrayType):
-        empty = F.lit(3 * _WORD_BYTES).cast("long")
-        filled = F.aggregate(value, empty, lambda total, item: total + _value_bytes(item, kind.elementType))
-        return F.coalesce(filled, empty)
-    return _WORD_BYTES
-
-
-def _total(sizes: list[Column | int]) -> Column | int:
-    fixed = sum(size for size in sizes if isinstance(size, int))
-    return sum((size for size in sizes if not isinstance(size, int)), fixed)
+        items = f"aggregate({value}, 0L, (total, item) -> total + {_bytes_sql('item', kind.elementType)})"
+        return f"coalesce({items}, 0) + {3 * _WORD_BYTES}L"
+    return f"{_WORD_BYTES}L"
 
 
 def row_bytes(frame: DataFrame) -> Column:
     """The size of each row of ``frame`` in memory, text and nested values included."""
-    sizes = [_value_bytes(F.col(field.name), field.dataType) for field in frame.schema]
-    return F.lit(_total([_WORD_BYTES, *sizes])).cast("long")
+    fields = (_bytes_sql(f"`{field.name}`", field.dataType) for field in frame.schema)
+    return F.expr(" + ".join([f"{_WORD_BYTES}L", *fields]))
 
 
 def size_in_bytes(frame: DataFrame) -> int:

@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placegrid.operators.balanced_cells import CELL_COLUMNS, BalancedCells
+from placegrid.runtime import task_count
 from placegrid.sources.folders import literal_path
-from placegrid.sources.poi_store import write_store
+from placegrid.sources.poi_store import write_folders
 
-CELL_COLUMNS = ("depth", "cell_x", "cell_y")
+_NODES_PER_FILE = 2_000_000
 
 
-def write_cells(nodes: DataFrame, path: str) -> None:
-    """Write nodes that carry ``depth``, ``cell_x`` and ``cell_y``, replacing any earlier layout."""
-    write_store(nodes.withColumn("cell", F.concat_ws("-", *CELL_COLUMNS)).drop(*CELL_COLUMNS), path, ["cell"])
+def write_cells(nodes: DataFrame, cells: BalancedCells, path: str) -> None:
+    """Write nodes, which have unique ids, into the folders of their cells, replacing any earlier layout."""
+    named = cells.place(nodes).withColumn("cell", F.concat_ws("-", *CELL_COLUMNS)).drop(*CELL_COLUMNS)
+    tasks = task_count(nodes.sparkSession, cells.node_count, _NODES_PER_FILE)
+    write_folders(named.repartitionByRange(tasks, "cell", "id"), path, ["cell"])
 
 
 def read_cell(spark: SparkSession, path: str, depth: int, cell_x: int, cell_y: int) -> DataFrame:

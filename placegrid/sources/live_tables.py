@@ -13,7 +13,7 @@ from placegrid.operators.changes import edited_ids, latest_versions, versioned_p
 from placegrid.operators.containment import RegionIndex
 from placegrid.operators.selections import viewports
 from placegrid.runtime import materialize
-from placegrid.sources.poi_store import cluster_rows
+from placegrid.sources.poi_store import check_lookup, cluster_rows
 from placegrid.sources.tables import NODE_SCHEMA
 from placegrid.sources.versioned import Table, VersionedTables
 from placegrid.vocabulary import SELECTION
@@ -35,7 +35,7 @@ VIEWPORTS = Table(
 def load_nodes(tables: VersionedTables, nodes: DataFrame) -> None:
     """Start the node table from a snapshot, unless it has been started before."""
     if not tables.folders(SNAPSHOT):
-        tables.replace(SNAPSHOT, nodes.distinct().withColumn("visible", F.lit(True)))
+        tables.replace(SNAPSHOT, latest_versions(nodes).withColumn("visible", F.lit(True)))
 
 
 def merge_changes(tables: VersionedTables, changes: DataFrame) -> None:
@@ -99,3 +99,9 @@ def apply_releases(tables: VersionedTables, changes: DataFrame, countries: Regio
     if waiting:
         refresh_store(tables, changes.where(F.col("release_no").isin(*waiting)), countries)
         tables.notes["releases"] = sorted(applied | waiting)
+
+
+def current_selection(tables: VersionedTables, country: str | None, category: str | None) -> DataFrame:
+    """The lookup in a refreshable store, which reads one folder."""
+    check_lookup(country, category)
+    return tables.read(POIS, [(country, category)])

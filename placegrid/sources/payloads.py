@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placegrid.functions.arrays import collect_in_order
 from placegrid.operators.ordering import with_position
 from placegrid.sources.poi_store import read_selection, read_store, write_store
 from placegrid.vocabulary import SELECTION
@@ -61,7 +62,7 @@ def whole_payloads(pages: DataFrame) -> DataFrame:
     Spark cannot hold a value over 2 GB, which is about 80 million POIs. Larger selections have to stay in pages.
     """
     pairs = F.substr("payload", F.lit(2), F.length("payload") - 2)
-    in_order = F.sort_array(F.collect_list(F.struct("page_no", pairs.alias("pairs"))))["pairs"]
+    in_order = collect_in_order(pairs, "page_no")
     return pages.groupBy(*SELECTION).agg(
         F.sum("poi_count").alias("poi_count"),
         F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("payload"),

@@ -23,13 +23,18 @@ def cluster_rows(rows: DataFrame, columns: Sequence[str], rows_per_task: int = R
     """Sort rows by ``columns`` into tasks of even size, ahead of a write into folders.
 
     A small folder then gets one file, or two if it falls on a cut, and a large one is shared by as many tasks
-    as its size needs. The frozen row number lets even a pile of equal rows be divided.
+    as its size needs. The row's place in the checkpoint lets even a pile of equal rows be divided.
     """
-    numbered = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
+    numbered = materialize(rows).withColumn("row_no", F.monotonically_increasing_id())
     tasks = task_count(rows.sparkSession, numbered.count(), rows_per_task)
     return numbered.repartitionByRange(tasks, *columns, "row_no").drop("row_no").sortWithinPartitions(*columns)
 
 
+def write_folders(rows: DataFrame, path: str, folders: Sequence[str]) -> None:
+    """Write Parquet in ``folders``, replacing all that was there before whatever the session's overwrite mode."""
+    rows.write.partitionBy(*folders).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+
+
 def write_store(
     rows: DataFrame,
     path: str,
@@ -37,12 +42,11 @@ def write_store(
     sort_by: Sequence[str] = (),
     rows_per_file: int = ROWS_PER_FILE,
 ) -> None:
-    """Write Parquet in ``folders``, replacing the whole earlier store whatever the session's overwrite mode.
+    """Replace the store at ``path``, with as few files per folder as its size allows.
 
     Files are sorted by ``sort_by``, so that filters on those columns skip most row groups and pages.
     """
-    writer = cluster_rows(rows, [*folders, *sort_by], rows_per_file).write.partitionBy(*folders)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    write_folders(cluster_rows(rows, [*folders, *sort_by], rows_per_file), path, folders)
 
 
 def read_store(spark: SparkSession, path: str, schema: StructType | str = STORE_SCHEMA) -> DataFrame:
@@ -77,12 +81,17 @@ def read_folder(spark: SparkSession, path: str, schema: StructType | str, values
     return reader.parquet(literal_path(folder)).select(_column_names(schema))
 
 
+def check_lookup(country: str | None, category: str | None) -> None:
+    """Refuse a lookup that lacks a parameter."""
+    if country is None or category in (None, NO_CATEGORY_PICKED):
+        raise ValueError("A lookup needs both a country and a category.")
+
+
 def read_selection(
     spark: SparkSession, path: str, country: str | None, category: str | None, schema: StructType | str = STORE_SCHEMA
 ) -> DataFrame:
     """The lookup: the stored POIs of one category in one country. Unknown values select nothing."""
-    if country is None or category in (None, NO_CATEGORY_PICKED):
-        raise ValueError("A lookup needs both a country and a category.")
+    check_lookup(country, category)
     return read_folder(spark, path, schema, {"country": country, "condition": category})
 
 
