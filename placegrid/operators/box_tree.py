@@ -153,7 +153,7 @@ def build_box_tree(
     )
     size = by_key.agg(
         F.count("*").alias("keys"),
-        F.max("rows").alias("largest_key"),
+        F.greatest(F.max("rows"), F.lit(1)).alias("largest_key"),
         F.sum("bytes").alias("bytes"),
         F.max("key_bytes").alias("key_bytes"),
         (F.max("offset") + 1).alias("stride"),

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import io
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -43,6 +44,13 @@ def bag(frame: DataFrame, *columns: str) -> Counter:
     return Counter(tuple(row) for row in frame.select(*columns or "*").collect())
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The formatted physical plan; after an action on ``frame``, the one that really ran."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def sql_rows(tables: str | Path, sql: str) -> pa.Table:
     """Run ``sql`` in DuckDB with every Parquet table of a folder as a view."""
     with duckdb.connect() as database:
