@@ -1,4 +1,4 @@
-"""The few steps that run as NumPy inside tasks, because they loop until nothing changes.
+"""The few steps that run as NumPy inside tasks, because they are loops that SQL cannot express.
 
 The module imports nothing from this package and is pickled by value, so executors need no copy of the package.
 """
@@ -94,3 +94,22 @@ def vertex_importance(xs: pa.Array, ys: pa.Array, tolerances: pa.Array) -> pa.Ar
         remaining = splits[stretch] & (undecided != pivot)
         undecided, start, end = undecided[remaining], start[remaining], end[remaining]
     return pa.ListArray.from_arrays(offsets.astype(np.int32), importance)
+
+
+def weight_to_southwest(rows: pa.Table) -> pa.Table:
+    """For each ``row_id``, the ``total`` weight of the rows with a smaller ``x`` and a smaller ``y``.
+
+    With the rows in order of x, a smaller y first differs from a row's own in a bit that is 0 instead of 1. One
+    running sum per bit, among the rows that agree in the higher bits, therefore counts each of them once.
+    """
+    levels, y = np.unique(rows["y"].to_numpy(), return_inverse=True)
+    weight, total = rows["weight"].to_numpy(), np.zeros(len(y), np.int64)
+    order = np.lexsort((-y, rows["x"].to_numpy()))
+    for bit in reversed(range(len(levels).bit_length())):
+        prefix = y[order] >> bit
+        lower = np.where(prefix & 1, 0, weight[order])
+        before = np.cumsum(lower) - lower
+        before_group = np.maximum.accumulate(np.where(np.diff(prefix >> 1, prepend=-1), before, 0))
+        total[order] += (prefix & 1) * (before - before_group)
+        order = order[np.argsort(prefix, kind="stable")]
+    return pa.table({"row_id": rows["row_id"], "total": total})

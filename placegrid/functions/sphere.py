@@ -16,6 +16,8 @@ EARTH_RADIUS_M = 6371008.8
 METRES_PER_DEGREE = 111195.0
 SPACE_AXES = ("x", "y", "z")
 
+_SHORT_CHORD_M = 2000.0
+
 
 @cache
 def valid_coordinates(latitude: str = "latitude", longitude: str = "longitude") -> Column:
@@ -55,5 +57,10 @@ def chord_of(distance_m: float) -> float:
 
 
 def arc_over(chord_m: Column) -> Column:
-    """The great-circle distance over a chord."""
-    return 2 * EARTH_RADIUS_M * F.asin(F.least(chord_m / (2 * EARTH_RADIUS_M), F.lit(1.0)))
+    """The great-circle distance over a chord.
+
+    For a short chord the arcsine's series is exact in doubles after two terms, and many times faster.
+    """
+    by_series = chord_m + chord_m * chord_m * chord_m * (1 / (24 * EARTH_RADIUS_M**2))
+    by_arcsine = 2 * EARTH_RADIUS_M * F.asin(F.least(chord_m / (2 * EARTH_RADIUS_M), F.lit(1.0)))
+    return F.when(chord_m <= _SHORT_CHORD_M, by_series).otherwise(by_arcsine)

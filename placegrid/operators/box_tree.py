@@ -63,8 +63,12 @@ class BoxTree:
 
     @staticmethod
     def enter(boxes: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Move probes into the boxes that they were joined to, keeping ``columns``."""
-        return boxes.select(*columns, F.col("box").alias("parent"))
+        """Move probes into the boxes that they were joined to, keeping ``columns``.
+
+        The generator starts a new method in the generated code. All levels in one would be too long for the JVM
+        to compile, and run many times slower.
+        """
+        return boxes.select(*columns, F.explode(F.array("box")).alias("parent"))
 
     def candidates(self, probes: DataFrame, may_match: Column) -> DataFrame:
         """Pair each probe with the items under boxes that ``may_match``.

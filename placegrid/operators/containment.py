@@ -53,6 +53,7 @@ SPOT = ["latitude", "longitude"]
 MAX_REGIONS_ON_ONE_GRID = 1024
 
 _VERTICES_PER_TASK = 200_000
+_EDGE_BYTES = 48
 
 
 def _unchanged(value: Column) -> Column:
@@ -148,7 +149,8 @@ class RegionIndex:
     @cached_property
     def _shared_grid(self) -> DataFrame | None:
         """One broadcast row per cell, or None if the regions are too many or the grid too large for that."""
-        if self._summary.regions > MAX_REGIONS_ON_ONE_GRID:
+        spark, least_bytes = self._outlines.sparkSession, self._summary.vertices * _EDGE_BYTES
+        if self._summary.regions > MAX_REGIONS_ON_ONE_GRID or not fits_broadcast(spark, least_bytes):
             return None
         grid = materialize(
             ring_pieces(self._outlines.withColumn("level", F.lit(self._summary.shared_level)), self._tasks)
@@ -157,7 +159,7 @@ class RegionIndex:
             .agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
             .withColumns(self._method.cell_contents)
         )
-        return F.broadcast(grid) if fits_broadcast(grid.sparkSession, size_in_bytes(grid)) else None
+        return F.broadcast(grid) if fits_broadcast(spark, size_in_bytes(grid)) else None
 
     @cached_property
     def _own_grids(self) -> DataFrame:

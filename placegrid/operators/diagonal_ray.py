@@ -52,10 +52,10 @@ def _with_wedge_width(rings: DataFrame) -> DataFrame:
 def _edges_by_wedge(rings: DataFrame) -> DataFrame:
     edge = Segment.in_columns()
     start, end = _bearing(edge.x1, edge.y1), _bearing(edge.x2, edge.y2)
-    wedges = F.sequence(_wedge(F.least(start, end) - _ROUNDING_MARGIN), _wedge(F.greatest(start, end) + _ROUNDING_MARGIN))
+    first, last = _wedge(F.least(start, end) - _ROUNDING_MARGIN), _wedge(F.greatest(start, end) + _ROUNDING_MARGIN)
     return (
         ring_edges(rings)
-        .withColumn("wedge", F.explode(wedges))
+        .withColumn("wedge", F.explode(F.sequence(first, last)))
         .groupBy(*_RING, "wedge")
         .agg(F.collect_list(edge.as_struct()).alias("edges"))
     )

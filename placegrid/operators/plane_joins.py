@@ -14,7 +14,7 @@ from placegrid.runtime import spread
 
 
 def bbox_join(points: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Pair points with the boxes (``min_lon``, ``max_lon``, ``min_lat``, ``max_lat``) that hold them, sides included."""
+    """Pair points with the closed boxes (``min_lon``, ``max_lon``, ``min_lat``, ``max_lat``) that hold them."""
     x, y = F.col("longitude"), F.col("latitude")
     axes = {"x": (F.col("min_lon"), F.col("max_lon")), "y": (F.col("min_lat"), F.col("max_lat"))}
     found = build_box_tree(boxes, axes).candidates(points.where(valid_coordinates()), box_overlaps((x, x), (y, y)))

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placegrid.functions.sphere import valid_coordinates
-from placegrid.operators.box_tree import box_overlaps, box_range, build_box_tree
 from placegrid.operators.ordering import first_rows
-from placegrid.runtime import materialize, spread
+from placegrid.operators.range_counts import weight_in_rectangles
+from placegrid.runtime import materialize
 from placegrid.vocabulary import NO_CATEGORY_PICKED, SELECTION
 
 VIEW_COLUMNS = ("center_lat", "center_lon", "min_lat", "max_lat", "min_lon", "max_lon")
@@ -34,7 +34,7 @@ def viewports(pois: DataFrame) -> DataFrame:
 
 
 def trimmed_viewports(pois: DataFrame, trim: float = 0.05) -> DataFrame:
-    """Each selection's median position and the box left after cutting ``trim`` off each side, from quantile sketches."""
+    """Each selection's median position and the box left after cutting ``trim`` off each side, from sketches."""
     quantiles = [trim, 0.5, 1 - trim]
     sketched = pois.groupBy(*SELECTION).agg(
         F.count("*").alias("poi_count"),
@@ -85,15 +85,7 @@ def count_in_windows(requests: DataFrame, pois: DataFrame) -> DataFrame:
         .withColumns({"west": F.col("span")[0], "east": F.col("span")[1]})
         .drop("span")
     )
-    x, y = F.col("longitude"), F.col("latitude")
-    spots = pois.groupBy(pois.columns).agg(F.count("*").alias("in_window"))
-    tree = build_box_tree(spots, {"x": (x, x), "y": (y, y)}, keys=SELECTION, measures=["in_window"])
-    (min_x, max_x), (min_y, max_y) = box_range("x"), box_range("y")
-    counted = tree.totals(
-        spread(windows, "request_id"),
-        may_match=box_overlaps((west, east), (south, north)),
-        all_match=(west <= min_x) & (max_x <= east) & (south <= min_y) & (max_y <= north),
-        matches=x.between(west, east) & y.between(south, north),
-    )
-    visible = counted.groupBy("request_id", *SELECTION).agg(F.sum("in_window").alias("in_window"))
+    spots = pois.groupBy(pois.columns).agg(F.count("*").alias("weight"))
+    by_request = weight_in_rectangles(windows, spots, SELECTION).groupBy("request_id", *SELECTION)
+    visible = by_request.agg(F.sum("weight").alias("in_window"))
     return _with_selection_size(visible, pois, "selected").select("request_id", "selected", "in_window")

@@ -52,7 +52,8 @@ def _cut_along(edges: DataFrame, axis: str) -> DataFrame:
     return (
         edges.withColumn(f"tile_{axis}", F.explode(strips.cast("array<int>")))
         .where((strip >= 0) & (strip < F.pow(2.0, "zoom")))
-        .withColumns({"enter": F.greatest("enter", F.least(*at_sides)), "leave": F.least("leave", F.greatest(*at_sides))})
+        .withColumn("enter", F.greatest("enter", F.least(*at_sides)))
+        .withColumn("leave", F.least("leave", F.greatest(*at_sides)))
     )
 
 

@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from placegrid.operators import assignment_checks, tag_reports
 from placegrid.plans import inputs
 from placegrid.runtime import job_folder
+from placegrid.sources.stores import write_folders
 from placegrid.sources.tables import read_table
 
 
 def node_drop_report(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Account for every row that the main job drops, and put rows with unusable coordinates in quarantine."""
     nodes = inputs.nodes(spark, tables)
-    quarantined = assignment_checks.unusable_nodes(nodes).hint("rebalance")
-    quarantined.write.mode("overwrite").parquet(output or job_folder(spark, "quarantine"))
+    quarantined = assignment_checks.unusable_nodes(nodes).hint("rebalance", "reason")
+    write_folders(quarantined, output or job_folder(spark, "quarantine"), ["reason"])
     return assignment_checks.drop_report(nodes, inputs.countries(spark, tables))
 
 

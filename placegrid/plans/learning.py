@@ -9,6 +9,7 @@ from placegrid.operators.key_rules import key_rules
 from placegrid.operators.nodes import find_pois
 from placegrid.plans import inputs
 from placegrid.runtime import job_folder, materialize
+from placegrid.sources.stores import read_store, write_folders
 
 
 def predict_poi_category(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -16,8 +17,8 @@ def predict_poi_category(spark: SparkSession, tables: str, output: str | None =
     path = output or job_folder(spark, "category-models")
     examples = materialize(category_model.with_clues(find_pois(inputs.nodes(spark, tables))))
     models = category_model.train_fold_models(examples)
-    models.write.mode("overwrite").parquet(path)
-    return category_model.predict_categories(examples, spark.read.schema(models.schema).parquet(path))
+    write_folders(models, path, ["fold"])
+    return category_model.predict_categories(examples, read_store(spark, path, models.schema))
 
 
 def town_profiles(spark: SparkSession, tables: str) -> DataFrame:

@@ -12,7 +12,8 @@ from placegrid.plans import inputs
 from placegrid.plans.stages import project_pois, write_poi_store
 from placegrid.runtime import job_folder
 from placegrid.sources import payloads
-from placegrid.sources.poi_store import read_selection, write_store
+from placegrid.sources.poi_store import read_selection
+from placegrid.sources.stores import write_store
 from placegrid.sources.tables import read_table
 from placegrid.vocabulary import SELECTION
 

@@ -11,7 +11,7 @@ from placegrid.operators.changes import latest_versions
 from placegrid.plans import inputs
 from placegrid.runtime import job_folder
 from placegrid.sources.cell_store import write_cells
-from placegrid.sources.poi_store import read_store, write_store
+from placegrid.sources.stores import read_store, write_store
 from placegrid.sources.tile_store import read_tiles, write_tiles
 
 FIRST_ZOOM = {"country": 0, "province": 4, "town": 8}

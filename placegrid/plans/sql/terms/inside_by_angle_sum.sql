@@ -1,10 +1,3 @@
--- uses: ring_candidates, border_edges
-WITH angles AS (
-    SELECT *, atan2(y2 - latitude, x2 - longitude) - atan2(y1 - latitude, x1 - longitude) AS angle
-    FROM ring_candidates JOIN border_edges USING (layer, shape_id, part_no, ring_no)
-), inside AS (
-    SELECT latitude, longitude, shape_id, part_no, ring_no FROM angles GROUP BY ALL
-    HAVING abs(sum(CASE WHEN abs(angle) > pi() THEN angle - sign(angle) * 2 * pi() ELSE angle END)) >= pi()
-)
-SELECT DISTINCT latitude, longitude, shape_id AS geonameid
-FROM inside GROUP BY latitude, longitude, shape_id, part_no HAVING max(ring_no) = 0
+-- uses: rings_by_angle_sum
+SELECT DISTINCT latitude, longitude, geonameid
+FROM rings_by_angle_sum GROUP BY latitude, longitude, geonameid, part_no HAVING max(ring_no) = 0

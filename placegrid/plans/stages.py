@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placegrid.functions import tags
 from placegrid.functions.geojson import geojson_text
+from placegrid.functions.polygons import element_counts
 from placegrid.operators import countries, nodes, outlines
 from placegrid.operators.containment import SPOT
 from placegrid.plans import inputs
 from placegrid.runtime import job_folder
-from placegrid.sources.poi_store import cluster_rows, read_store, write_store
+from placegrid.sources import border_files
+from placegrid.sources.poi_store import read_pois
+from placegrid.sources.stores import cluster_rows, write_store
+from placegrid.sources.tables import read_table
 from placegrid.vocabulary import SELECTION
 
 
@@ -24,6 +30,47 @@ def scan_nodes(spark: SparkSession, tables: str) -> DataFrame:
     return _node_summary(inputs.nodes(spark, tables))
 
 
+def scan_shapes(spark: SparkSession, tables: str) -> DataFrame:
+    """Pass each layer through a tab-separated shape file, and say what every shape read back is good for."""
+    folder, layers = job_folder(spark, "shape-files"), []
+    for layer, id_column in inputs.LAYERS.items():
+        shapes = read_table(spark, tables, f"{layer}_shapes").withColumn("geonameid", F.col(id_column))
+        border_files.write_shapes(shapes, f"{folder}/{layer}")
+        layers.append(border_files.read_shapes(spark, f"{folder}/{layer}").withColumn("layer", F.lit(layer)))
+    parsed = outlines.attach_geometry(functools.reduce(DataFrame.union, layers))
+    return parsed.select("layer", F.col("geonameid").alias("shape_id"), "status", *element_counts(F.col("polygons")))
+
+
+def scan_country_info(spark: SparkSession, tables: str) -> DataFrame:
+    """The names in the tab-separated country file, listed or not, each with the lookups that asked for it."""
+    path = job_folder(spark, "country-file")
+    border_files.write_country_info(read_table(spark, tables, "country_info"), path)
+    by_name = read_table(spark, tables, "selection_requests").groupBy(F.col("country").alias("asked_for"))
+    asked = by_name.agg(F.count_distinct("request_id").alias("requests"))
+    info = border_files.read_country_info(spark, path).join(asked, F.lower("country") == F.col("asked_for"), "left")
+    return info.drop("asked_for").fillna(0, ["requests"])
+
+
+def _named_shapes(spark: SparkSession, tables: str) -> DataFrame:
+    return outlines.join_country_names(*(read_table(spark, tables, f"country_{part}") for part in ("shapes", "info")))
+
+
+def _nodes_per_shape(named: DataFrame, node_rows: DataFrame) -> DataFrame:
+    held = countries.index_countries(outlines.valid_outlines(named)).matches(node_rows)
+    counts = held.groupBy("region.geonameid").agg(F.count("*").alias("node_rows"))
+    return named.select("geonameid", "country").join(counts, "geonameid", "left").fillna(0, ["node_rows"])
+
+
+def join_country_names(spark: SparkSession, tables: str) -> DataFrame:
+    """Every country shape that has a name, listed or not, with the node rows that it holds."""
+    return _nodes_per_shape(_named_shapes(spark, tables), inputs.nodes(spark, tables))
+
+
+def filter_countries(spark: SparkSession, tables: str) -> DataFrame:
+    """The shapes of the listed countries, with the node rows that each holds."""
+    return _nodes_per_shape(outlines.filter_countries(_named_shapes(spark, tables)), inputs.nodes(spark, tables))
+
+
 def filter_coordinates(spark: SparkSession, tables: str) -> DataFrame:
     """The node rows that have both coordinates, in range or not."""
     return _node_summary(nodes.filter_coordinates(inputs.nodes(spark, tables)))
@@ -69,7 +116,7 @@ def write_poi_store(spark: SparkSession, tables: str, output: str | None = None)
     """Write the store straight from the tables, and return the rows read back from it."""
     path = output or job_folder(spark, "poi-store")
     write_store(project_pois(spark, tables), path)
-    return read_store(spark, path)
+    return read_pois(spark, path)
 
 
 def attach_geometry(spark: SparkSession, tables: str) -> DataFrame:

@@ -25,7 +25,8 @@ from placegrid.operators.regions import with_own_province
 from placegrid.plans import inputs
 from placegrid.runtime import job_folder
 from placegrid.sources.border_files import read_country_info, read_shapes, write_country_info, write_shapes
-from placegrid.sources.poi_store import read_store, write_store
+from placegrid.sources.poi_store import read_pois
+from placegrid.sources.stores import read_store, write_store
 from placegrid.sources.tables import read_nodes, read_table
 from placegrid.vocabulary import CATEGORIES, COUNTRIES, KEYED_CATEGORIES
 
@@ -77,7 +78,14 @@ def build_poi_store(spark: SparkSession, tables: str, output: str | None = None)
     """Run the main job from files to the partitioned store, and return the rows read back from it."""
     path = output or job_folder(spark, "poi-store")
     build_store(spark, f"{tables}/nodes.parquet", *export_border_files(spark, tables), path)
-    return read_store(spark, path)
+    return read_pois(spark, path)
+
+
+def build_angle_sum_store(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Run the main job by the angle sum and with holes as land, to match stores that were built by those rules."""
+    path, files = output or job_folder(spark, "poi-store"), export_border_files(spark, tables)
+    build_store(spark, f"{tables}/nodes.parquet", *files, path, method="angle_sum", holes="fill")
+    return read_pois(spark, path)
 
 
 def prepare_borders(spark: SparkSession, tables: str, countries: Sequence[str] = COUNTRIES) -> DataFrame:

@@ -124,7 +124,8 @@ def spread(frame: DataFrame, *columns: str) -> DataFrame:
     """Hash rows over a fixed number of tasks, ahead of work that is large compared with the rows' bytes."""
     spark = frame.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return frame.repartition(tasks, *columns)
+    # With a column repeated, Spark cannot take this for an earlier shuffle on the same keys, which it may coalesce.
+    return frame.repartition(tasks, *columns, columns[-1])
 
 
 def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from placegrid.operators.balanced_cells import CELL_COLUMNS, BalancedCells
 from placegrid.runtime import task_count
 from placegrid.sources.folders import literal_path
-from placegrid.sources.poi_store import write_folders
+from placegrid.sources.stores import write_folders
 
 _NODES_PER_FILE = 2_000_000
 

@@ -28,6 +28,10 @@ class Folder:
         self._to_path = self._apache.hadoop.fs.Path
         self._files = self._to_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def is_file(self) -> bool:
+        """Whether a plain file stands where the folder should be."""
+        return self._files.isFile(self._to_path(self.path))
+
     def find(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a glob ``pattern``."""
         statuses = self._files.globStatus(self._to_path(f"{literal_path(self.path)}/{pattern}"))

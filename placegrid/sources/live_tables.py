@@ -13,7 +13,8 @@ from placegrid.operators.changes import edited_ids, latest_versions, versioned_p
 from placegrid.operators.containment import RegionIndex
 from placegrid.operators.selections import viewports
 from placegrid.runtime import materialize
-from placegrid.sources.poi_store import check_lookup, cluster_rows
+from placegrid.sources.poi_store import check_lookup
+from placegrid.sources.stores import cluster_rows
 from placegrid.sources.tables import NODE_SCHEMA
 from placegrid.sources.versioned import Table, VersionedTables
 from placegrid.vocabulary import SELECTION

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from placegrid.functions.arrays import collect_in_order
 from placegrid.operators.ordering import with_position
-from placegrid.sources.poi_store import read_selection, read_store, write_store
+from placegrid.sources.poi_store import read_selection
+from placegrid.sources.stores import read_store, write_store
 from placegrid.vocabulary import SELECTION
 
 PAGE_SCHEMA = "country string, condition string, page_no long, poi_count long, payload string"

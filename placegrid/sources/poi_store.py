@@ -1,84 +1,22 @@
-"""The POI store: Parquet in folders ``country=NAME/condition=CATEGORY``, built once and looked up often."""
+"""Lookups in the POI store: Parquet in folders ``country=NAME/condition=CATEGORY``."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from placegrid.runtime import empty_frame, materialize, task_count
-from placegrid.sources.folders import Folder, literal_path, partition_value
-from placegrid.vocabulary import NO_CATEGORY_PICKED, SELECTION
+from placegrid.sources.stores import read_folder, read_store
+from placegrid.vocabulary import NO_CATEGORY_PICKED
 
 STORE_SCHEMA = "latitude double, longitude double, country string, condition string"
 PROVINCE_STORE_SCHEMA = (
     "id long, country string, province_id long, province string, condition string, latitude double, longitude double"
 )
-ROWS_PER_FILE = 4_000_000
-
-
-def cluster_rows(rows: DataFrame, columns: Sequence[str], rows_per_task: int = ROWS_PER_FILE) -> DataFrame:
-    """Sort rows by ``columns`` into tasks of even size, ahead of a write into folders.
-
-    A small folder then gets one file, or two if it falls on a cut, and a large one is shared by as many tasks
-    as its size needs. The row's place in the checkpoint lets even a pile of equal rows be divided.
-    """
-    numbered = materialize(rows).withColumn("row_no", F.monotonically_increasing_id())
-    tasks = task_count(rows.sparkSession, numbered.count(), rows_per_task)
-    return numbered.repartitionByRange(tasks, *columns, "row_no").drop("row_no").sortWithinPartitions(*columns)
-
-
-def write_folders(rows: DataFrame, path: str, folders: Sequence[str]) -> None:
-    """Write Parquet in ``folders``, replacing all that was there before whatever the session's overwrite mode."""
-    rows.write.partitionBy(*folders).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-
-
-def write_store(
-    rows: DataFrame,
-    path: str,
-    folders: Sequence[str] = SELECTION,
-    sort_by: Sequence[str] = (),
-    rows_per_file: int = ROWS_PER_FILE,
-) -> None:
-    """Replace the store at ``path``, with as few files per folder as its size allows.
-
-    Files are sorted by ``sort_by``, so that filters on those columns skip most row groups and pages.
-    """
-    write_folders(cluster_rows(rows, [*folders, *sort_by], rows_per_file), path, folders)
-
-
-def read_store(spark: SparkSession, path: str, schema: StructType | str = STORE_SCHEMA) -> DataFrame:
-    """All rows of a store, which may be empty, with the columns in the order of ``schema``."""
-    return spark.read.schema(schema).parquet(literal_path(path)).select(_column_names(schema))
-
-
-def _column_names(schema: StructType | str) -> list[str]:
-    return (StructType.fromDDL(schema) if isinstance(schema, str) else schema).names
-
-
-def find_folder(spark: SparkSession, path: str, values: Mapping[str, object]) -> str | None:
-    """The folder for these partition values, outermost first, or None.
-
-    Values are compared with the names of the folders that exist. They never become part of a path, so ``*`` and
-    ``..`` mean nothing, and only one folder is listed per level.
-    """
-    for column, value in values.items():
-        names = [name for name in Folder(spark, path).find(f"{column}=*") if partition_value(name) == str(value)]
-        if not names:
-            return None
-        path = f"{path}/{names[0]}"
-    return path
 
 
-def read_folder(spark: SparkSession, path: str, schema: StructType | str, values: Mapping[str, object]) -> DataFrame:
-    """The rows of one folder of a store, without listing or opening the files of any other."""
-    folder = find_folder(spark, path, values)
-    if folder is None:
-        return empty_frame(spark, schema)
-    reader = spark.read.schema(schema).option("basePath", path)
-    return reader.parquet(literal_path(folder)).select(_column_names(schema))
+def read_pois(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of the plain store."""
+    return read_store(spark, path, STORE_SCHEMA)
 
 
 def check_lookup(country: str | None, category: str | None) -> None:
@@ -88,7 +26,7 @@ def check_lookup(country: str | None, category: str | None) -> None:
 
 
 def read_selection(
-    spark: SparkSession, path: str, country: str | None, category: str | None, schema: StructType | str = STORE_SCHEMA
+    spark: SparkSession, path: str, country: str | None, category: str | None, schema: str = STORE_SCHEMA
 ) -> DataFrame:
     """The lookup: the stored POIs of one category in one country. Unknown values select nothing."""
     check_lookup(country, category)

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placegrid.sources.poi_store import read_folder, read_store, write_store
+from placegrid.sources.stores import read_folder, read_store, write_store
 
 TILE_SCHEMA = "zoom int, tile_x int, tile_y int, page_no int, features long, pois long, tile binary"
 

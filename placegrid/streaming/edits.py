@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from placegrid.functions.tags import has_category
 from placegrid.operators.containment import RegionIndex
 from placegrid.operators.countries import with_country
+from placegrid.runtime import materialize
 from placegrid.sources.live_tables import refresh_store
 from placegrid.sources.versioned import Table, VersionedTables
 from placegrid.streaming.incremental import micros, update_per_batch, utc_day
@@ -19,6 +20,7 @@ LATE_AFTER = timedelta(hours=48)
 NO_COUNTRY = "-"
 
 ACTIVITY = Table("activity", "edit_day date, country string, edits long, deletes long, poi_edits long, late_edits long")
+COUNTED_EDITS = Table("counted_edits", "id long, version int, published_day date", ("published_day",))
 
 
 def keep_store_current(changes: DataFrame, countries: RegionIndex, root: str) -> DataStreamWriter:
@@ -29,24 +31,33 @@ def keep_store_current(changes: DataFrame, countries: RegionIndex, root: str) ->
 def track_edit_activity(changes: DataFrame, countries: RegionIndex, root: str) -> DataStreamWriter:
     """Keep table ``ACTIVITY`` at ``root``: edits by day and country, with late edits correcting past days.
 
-    An edit may be repeated at any time and in any order, so its key stays in the state store for good; use the
-    RocksDB provider on a cluster. The table has one row per day and country, and is simply rewritten.
+    An edit may be repeated at any time and in any order, so no watermark could ever let its key expire. Keys are
+    therefore kept in a table by day of publication, and a batch reads only the days that occur in it.
+    ``ACTIVITY`` has one row per day and country, and is simply rewritten.
     """
-    edited_at = F.col("timestamp") * 1000
+    edited_at, published_at = F.col("timestamp") * 1000, F.unix_micros("published_at")
     counts = {
-        "edits": F.count("*"),
-        "deletes": F.count_if(~F.col("visible")),
-        "poi_edits": F.count_if(F.col("visible") & has_category()),
-        "late_edits": F.count_if(F.unix_micros("published_at") - edited_at > micros(LATE_AFTER)),
+        "edits": F.lit(True),
+        "deletes": ~F.col("visible"),
+        "poi_edits": F.col("visible") & has_category(),
+        "late_edits": published_at - edited_at > micros(LATE_AFTER),
     }
 
     def add_batch(tables: VersionedTables, batch: DataFrame) -> None:
-        added = (
-            with_country(batch, countries)
-            .groupBy(utc_day(edited_at).alias("edit_day"), F.coalesce("country", F.lit(NO_COUNTRY)).alias("country"))
-            .agg(*(count.alias(name) for name, count in counts.items()))
+        dated = batch.withColumn("published_day", utc_day(published_at))
+        described = with_country(dated, countries).select(
+            "id",
+            "version",
+            "published_day",
+            utc_day(edited_at).alias("edit_day"),
+            F.coalesce("country", F.lit(NO_COUNTRY)).alias("country"),
+            *(F.when(applies, 1).otherwise(0).alias(name) for name, applies in counts.items()),
         )
-        by_day = tables.read(ACTIVITY).unionByName(added).groupBy("edit_day", "country")
+        counted = tables.read(COUNTED_EDITS, COUNTED_EDITS.partitions_of(dated))
+        new = materialize(described.distinct().join(counted, ["id", "version"], "anti"))
+        so_far = tables.read(ACTIVITY)
+        by_day = so_far.union(new.select(so_far.columns)).groupBy("edit_day", "country")
         tables.replace(ACTIVITY, by_day.agg(*(F.sum(name).alias(name) for name in counts)))
+        tables.append(COUNTED_EDITS, new.hint("rebalance", "published_day"))
 
-    return update_per_batch(changes.dropDuplicates(["id", "version"]), root, add_batch)
+    return update_per_batch(changes, root, add_batch)

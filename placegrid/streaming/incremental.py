@@ -35,6 +35,21 @@ def on_time(rows: DataFrame, own_time: str) -> DataFrame:
     return rows.where(F.unix_micros("received_at") - F.unix_micros(own_time) <= micros(MAX_DELAY))
 
 
+def without_repeats(stream: DataFrame, id_column: str) -> DataFrame:
+    """Pass each id on once. Repeats have the same ``received_at``, so a watermark on it lets the state expire.
+
+    Repeats are first dropped per input partition, so that a flood of one row does not reach a single task.
+    """
+    key = [id_column, "received_at"]
+    return (
+        stream.withWatermark("received_at", f"{ARRIVAL_DISORDER.seconds} seconds")
+        .withColumn("input_partition", F.spark_partition_id())
+        .dropDuplicates([*key, "input_partition"])
+        .drop("input_partition")
+        .dropDuplicates(key)
+    )
+
+
 def advance_horizon(tables: VersionedTables, feed: str, rows: DataFrame) -> int:
     """The own time, in microseconds, before which no row of ``feed`` can still come on time.
 

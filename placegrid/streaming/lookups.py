@@ -16,12 +16,12 @@ from placegrid.operators.proximity import NearestIndex
 from placegrid.runtime import materialize
 from placegrid.sources.versioned import Table, VersionedTables
 from placegrid.streaming.incremental import (
-    ARRIVAL_DISORDER,
     advance_horizon,
     micros,
     on_time,
     update_per_batch,
     utc_day,
+    without_repeats,
     write_results,
 )
 from placegrid.vocabulary import NO_CATEGORY_PICKED, SELECTION
@@ -67,8 +67,7 @@ def track_demand(requests: DataFrame, root: str, length: str = "1 hour", slide:
     counted = on_time(requests, "requested_at").where(
         F.col("country").isNotNull() & (F.col("param") != NO_CATEGORY_PICKED)
     )
-    watermarked = counted.withWatermark("received_at", f"{ARRIVAL_DISORDER.seconds} seconds")
-    return update_per_batch(watermarked.dropDuplicates(["request_id", "received_at"]), root, add_batch)
+    return update_per_batch(without_repeats(counted, "request_id"), root, add_batch)
 
 
 def _device_events(requests: DataFrame, positions: DataFrame) -> DataFrame:

@@ -91,7 +91,9 @@ def minute(number: float) -> datetime:
     return START + timedelta(minutes=number)
 
 
-def position(position_id: int, recorded: float, received: float, spot: tuple, device: int = 1, wanted: str = "bar") -> tuple:
+def position(
+    position_id: int, recorded: float, received: float, spot: tuple, device: int = 1, wanted: str = "bar"
+) -> tuple:
     """A row of ``user_positions``, with times in minutes."""
     return (position_id, device, minute(recorded), minute(received), *spot, None, wanted)
 

@@ -43,7 +43,8 @@ def test_crowds_are_linked_by_members_that_are_not_tried_first(spark):
 
 def test_districts_across_longitude_180_at_a_pole_and_in_a_crowd(spark, as_if_huge):
     chance = random.Random(4)
-    spots = [((180 + chance.uniform(-1500, 1500) * METRE + 180) % 360 - 180, chance.uniform(0, 1500) * METRE) for _ in range(150)]
+    from_seam = [(chance.uniform(0, 1500) * METRE, chance.uniform(0, 1500) * METRE) for _ in range(150)]
+    spots = [(chance.choice([-1, 1]) * (180 - across), along) for across, along in from_seam]
     spots += [(chance.uniform(-180, 180), 90 - chance.uniform(0, 700) * METRE) for _ in range(40)]
     spots += [(chance.gauss(0, 150) * METRE, chance.gauss(0, 150) * METRE) for _ in range(500)]
     spots += [(5.0, 5.0)] * 4 + [(6.0, 6.0)] * 3

@@ -40,7 +40,8 @@ def tangled_shapes(seed: int) -> dict[int, list]:
         edges = itertools.product(itertools.pairwise(corners), range(16))
         return [(a[0] + (b[0] - a[0]) * at / 16, a[1] + (b[1] - a[1]) * at / 16) for (a, b), at in edges] + corners[:1]
 
-    shapes = {at: [[ring(step) for _ in range(at % 3 + 1)], [ring(step)]] for at, step in enumerate([0.25, 0.5, 0.5, 8])}
+    steps = enumerate([0.25, 0.5, 0.5, 8])
+    shapes = {at: [[ring(step) for _ in range(at % 3 + 1)], [ring(step)]] for at, step in steps}
     return shapes | {4: [[subdivided(ring(0.5)), subdivided(ring(0.25))]], 5: [[SQUARE + SQUARE[1:]]]}
 
 
@@ -110,8 +111,10 @@ def test_unknown_options_are_refused(spark, option):
 def test_scanlines_answer_for_a_point_within_the_tolerance(spark):
     shapes, chance = tangled_shapes(9), random.Random(9)
     spots = [(chance.uniform(-4, 4), chance.uniform(-4, 4)) for _ in range(300)]
-    found = dict(assign_by_scanline(points(spark, spots + UNUSABLE), regions(spark, shapes), 0.15).select("id", "region").collect())
+    assigned = assign_by_scanline(points(spark, spots + UNUSABLE), regions(spark, shapes), 0.15)
+    found = dict(assigned.select("id", "region").collect())
     assert len(found) == len(spots) + len(UNUSABLE)
     for at, (x, y) in enumerate(spots):
         on_centre_line = (x, (y * 4 // 1 + 0.5) / 4)
-        assert found[at] == max((region for region in shapes if shape_holds(shapes[region], on_centre_line)), default=None)
+        holders = [region for region, parts in shapes.items() if shape_holds(parts, on_centre_line)]
+        assert found[at] == max(holders, default=None)

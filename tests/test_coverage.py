@@ -73,7 +73,8 @@ def repaired(spark):
 
 @pytest.mark.parametrize("name", RING_AREAS)
 def test_faults_are_repaired(repaired, name):
-    found = {owner: [[round(area(ring), 3) for ring in part] for part in parts] for owner, parts in repaired[name].items()}
+    shapes = repaired[name].items()
+    found = {owner: [[round(area(ring), 3) for ring in part] for part in parts] for owner, parts in shapes}
     assert found == RING_AREAS[name]
 
 
@@ -99,7 +100,8 @@ def test_the_repaired_sample_layers_give_each_node_its_one_owner(spark, data, tm
     tables = data / "sf0.01"
     found = repair_border_coverage(spark, str(tables)).toPandas()
     for name, id_column in LAYERS.items():
-        found[found.layer == name].rename(columns={"shape_id": id_column}).to_parquet(tmp_path / f"{name}_shapes.parquet")
+        shapes = found[found.layer == name].rename(columns={"shape_id": id_column})
+        shapes.to_parquet(tmp_path / f"{name}_shapes.parquet")
     for name in ("nodes", "extract_nodes", "node_changes", "user_positions"):
         (tmp_path / f"{name}.parquet").symlink_to(tables / f"{name}.parquet")
 

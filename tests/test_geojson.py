@@ -51,7 +51,7 @@ TEXTS = {
         with_coordinates("[[[0,0],[1,1]]]"),
         *(
             with_coordinates(f"[[{position},[4,0],[4,4]]]")
-            for position in ("[]", "[1]", "null", "5", '["1",2]', "[true,2]", "[1,null]", "[181,0]", "[0,-90.5]", "[1e999,0]")
+            for position in '[] [1] null 5 ["1",2] [true,2] [1,null] [181,0] [0,-90.5] [1e999,0]'.split()
         ),
         *(with_coordinates(text, "MultiPolygon") for text in ("[]", f"[{RING}]", f"[[{RING}],[]]")),
     ],

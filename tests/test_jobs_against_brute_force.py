@@ -86,7 +86,8 @@ def test_duplicate_groups(spark, tables, pois):
     ids, names = list(pois.id), [brute_force.clean_name(name) for name in pois.name]
     close = np.argwhere(brute_force.distances_m(spots_of(pois), spots_of(pois)) <= 50)
     places = list(zip(names, pois.condition))
-    groups = brute_force.smallest_connected(ids, [(ids[a], ids[b]) for a, b in close if names[a] and places[a] == places[b]])
+    links = [(ids[a], ids[b]) for a, b in close if names[a] and places[a] == places[b]]
+    groups = brute_force.smallest_connected(ids, links)
     sizes = Counter(groups.values())
     assert max(sizes.values()) > 2
     expected = Counter((poi, group, sizes[group]) for poi, group in groups.items())
@@ -113,7 +114,8 @@ def test_approximate_countries_are_wrong_only_beside_a_border(spark, tables, loc
     quick = containment.approx_assign_country(spark, tables).toPandas()
     assert sorted(quick.id) == sorted(set(exact.id))
     both = exact.merge(quick, on="id", suffixes=("", "_quick")).fillna({"country": "", "country_quick": ""})
-    edges = stated(tables, "border_edges").merge(stated(tables, "prepare_borders"), left_on="shape_id", right_on="geonameid")
+    borders = stated(tables, "prepare_borders")
+    edges = stated(tables, "border_edges").merge(borders, left_on="shape_id", right_on="geonameid")
     for row in both[both.country != both.country_quick].itertuples():
         involved = edges[(edges.layer == "country") & edges.country.isin([row.country, row.country_quick])]
         ends = zip(zip(involved.x1, involved.y1), zip(involved.x2, involved.y2))

@@ -57,7 +57,9 @@ def test_nothing_is_expected_without_other_folds(spark):
 
 def test_rules_need_support_and_confidence(spark):
     extras = [("a=1", "b=1", "b=2")] * 20 + [("a=1",)] * 21 + [tuple(f"rare{at}=1" for at in range(300))] * 19
-    pois = find_pois(table(spark, "nodes", [node(at, IN_ITALY, "amenity=bar", *more) for at, more in enumerate(extras)]))
+    rows = [node(at, IN_ITALY, "amenity=bar", *more) for at, more in enumerate(extras)]
+    pois = find_pois(table(spark, "nodes", rows))
     rules = {(row.given_keys, row.suggested_key): row[3:] for row in key_rules(pois).collect()}
-    assert sorted(rules) == [("a", "amenity"), ("amenity", "a"), ("amenity|b", "a"), ("a|b", "amenity"), ("b", "a"), ("b", "amenity")]
+    given = {"amenity": ["a", "b", "a|b"], "a": ["amenity", "b", "amenity|b"]}
+    assert set(rules) == {(keys, suggested) for suggested in given for keys in given[suggested]}
     assert rules["b", "a"] == pytest.approx((20, 1.0, 60 / 41))

@@ -45,7 +45,7 @@ def test_searches_are_equi_joins(spark, data, name):
 
 
 def test_top_rows_are_cut_before_the_shuffle(spark):
-    assert re.search(r"row_number\(\), 5, Partial", plan_of(first_rows(crowd_on_one_spot(spark), ["latitude"], ["id"], 5)))
+    assert "row_number(), 5, Partial" in plan_of(first_rows(crowd_on_one_spot(spark), ["latitude"], ["id"], 5))
 
 
 @pytest.mark.parametrize("search", ["matches", "assign", "radius"])
@@ -54,7 +54,8 @@ def test_a_hot_spot_is_split_when_the_other_side_is_too_large_to_broadcast(spark
     if search == "radius":
         found = RadiusIndex(points(spark, [(at / 9, at / 9) for at in range(200)]).drop("id")).pairs(crowd, 100)
     else:
-        found = getattr(RegionIndex(regions(spark, {at: [[box(at, at, at + 1, at + 1)]] for at in range(25)})), search)(crowd)
+        index = RegionIndex(regions(spark, {at: [[box(at, at, at + 1, at + 1)]] for at in range(25)}))
+        found = getattr(index, search)(crowd)
     with settings(spark, EAGER_SKEW_SPLITS):
         assert found.toArrow().num_rows >= 45_000
     assert "skew=true" in plan_of(found)

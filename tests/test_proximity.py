@@ -78,7 +78,8 @@ def test_nearly_nearest_stays_within_its_allowance(spark, places):
 
 
 def test_a_hotel_without_a_hospital_at_home_keeps_its_row(spark):
-    rows = [(1, "hotel", "italy", 0, 0), (2, "hostel", "malta", 0, 3), (3, "hospital", "greece", 0, 1), (4, "hospital", "italy", 0, 2)]
+    rows = [(1, "hotel", "italy", 0, 0), (2, "hostel", "malta", 0, 3)]
+    rows += [(3, "hospital", "greece", 0, 1), (4, "hospital", "italy", 0, 2)]
     found = nearby.hospital_access(frame(spark, POIS, rows))
     expected = [(1, 3, "greece", 4), (2, 4, "italy", None)]
     assert bag(found, "id", "hospital_id", "hospital_country", "home_hospital_id") == Counter(expected)

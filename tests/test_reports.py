@@ -73,12 +73,14 @@ def test_copied_and_empty_towns_each_get_their_counts(spark, either_plan):
     towns = [(1, "A", 500, outline), (2, "A", 0, outline), (3, None, None, polygon(box(0, 0, 1, 1))), (4, "B", 9, None)]
     pois = find_pois(table(spark, "nodes", [node(1, IN_ITALY, BAR)] * 2 + [node(2, IN_ITALY, BAR)]))
     found = regions.count_pois_in_towns(pois, table(spark, "town_shapes", towns))
-    assert bag(found, "town_id", "bar", "pub", "pois_per_1000") == Counter([(1, 2, 0, 4), (2, 2, 0, None), (3, 0, 0, None)])
+    expected = [(1, 2, 0, 4), (2, 2, 0, None), (3, 0, 0, None)]
+    assert bag(found, "town_id", "bar", "pub", "pois_per_1000") == Counter(expected)
 
 
 def test_only_a_province_of_the_own_country_counts(spark):
     outline = polygon(box(0, 0, 20, 10))
-    provinces = table(spark, "province_shapes", [(7, 1, None, outline), (8, 3, "Abroad", outline), (9, None, "Lost", outline)])
+    rows = [(7, 1, None, outline), (8, 3, "Abroad", outline), (9, None, "Lost", outline)]
+    provinces = table(spark, "province_shapes", rows)
     pois = frame(spark, "geonameid long, latitude double, longitude double", [(1, *IN_ITALY), (2, *IN_GREECE)])
     found = regions.with_own_province(pois, provinces)
     assert bag(found, "geonameid", "province_id", "province") == Counter([(1, 7, None), (2, None, None)])

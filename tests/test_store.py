@@ -8,7 +8,8 @@ from placegrid import cli
 from placegrid.plans.catalog import jobs
 from placegrid.plans.store import read_borders
 from placegrid.sources import border_files, payloads, poi_store
-from placegrid.sources.poi_store import STORE_SCHEMA, read_selection, read_store, write_store
+from placegrid.sources.poi_store import STORE_SCHEMA, read_pois, read_selection
+from placegrid.sources.stores import write_store
 from tests.rows import AT_SEA, IN_GREECE, IN_ITALY, box, edit, frame, multipolygon, node, polygon, table
 from tests.support import bag, plan_of, settings
 
@@ -23,7 +24,9 @@ def border_options(tmp_path):
         f"geoJSON\tgeoNameId\n{multipolygon([box(10, 0, 20, 10)])}\t2\n{polygon(box(0, 0, 10, 10))}\t1\n"
         f'{{"type":\t3\n\t4\n{polygon(box(40, 40, 60, 60))}\t5\n{polygon(box(40, 40, 60, 60))}\tsix\n'
     )
-    info.write_text("ISO\tCountry\tGEONAMEID\nIT\tItaly\t1\nGB\tUnited Kingdom\t2\nMT\tMalta\t3\nAD\tAndorra\t4\n\tMu\t5\n")
+    info.write_text(
+        "ISO\tCountry\tGEONAMEID\nIT\tItaly\t1\nGB\tUnited Kingdom\t2\nMT\tMalta\t3\nAD\tAndorra\t4\n\tMu\t5\n"
+    )
     return ["--shapes", str(shapes), "--country-info", str(info)]
 
 
@@ -33,7 +36,8 @@ def printed_selection(capsys, store, country, category):
 
 
 def test_the_main_job_from_files_to_a_lookup(spark, tmp_path, border_options, capsys):
-    rows = [node(1, (5.0, 1.0), "tourism=hotel")] * 2 + [node(2, IN_GREECE, "amenity=pub"), node(3, AT_SEA, "amenity=pub")]
+    rows = [node(1, (5.0, 1.0), "tourism=hotel")] * 2
+    rows += [node(2, IN_GREECE, "amenity=pub"), node(3, AT_SEA, "amenity=pub")]
     table(spark, "nodes", rows).write.parquet(str(tmp_path / "nodes"))
     store = tmp_path / "store"
     cli.main(["build-store", "--nodes", str(tmp_path / "nodes"), *border_options, "--store", str(store)])
@@ -72,7 +76,8 @@ def test_border_files_survive_line_breaks_quotes_and_spaces(spark, tmp_path):
     border_files.write_shapes(table(spark, "country_shapes", [(at, indented) for at in range(1, 5)]), shapes_path)
     border_files.write_country_info(frame(spark, "geonameid long, country string", names), info_path)
     assert bag(border_files.read_country_info(spark, info_path)) == Counter(names)
-    assert bag(read_borders(spark, shapes_path, info_path), "geonameid", "country") == Counter([(1, "italy"), (4, "italy")])
+    listed = read_borders(spark, shapes_path, info_path)
+    assert bag(listed, "geonameid", "country") == Counter([(1, "italy"), (4, "italy")])
     with pytest.raises(ValueError, match="lacks geojson"):
         border_files.read_shapes(spark, info_path)
 
@@ -82,18 +87,29 @@ def test_a_new_store_replaces_stale_folders_even_in_dynamic_mode(spark, tmp_path
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         for rows in ([(1.0, 2.0, "malta", "bar")], [(3.0, 4.0, "italy", "pub")], []):
             write_store(frame(spark, STORE_SCHEMA, rows), path)
-            assert bag(read_store(spark, path)) == Counter(rows)
+            assert bag(read_pois(spark, path)) == Counter(rows)
     assert read_selection(spark, path, "italy", "pub").isEmpty()
 
 
+def test_only_a_store_is_ever_replaced(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("not a store")
+    for path in (tmp_path, notes):
+        with pytest.raises(ValueError, match="will not be replaced"):
+            write_store(frame(spark, STORE_SCHEMA, []), str(path))
+    assert notes.read_text() == "not a store"
+
+
 def test_lookups_are_literal_and_open_only_their_own_folder(spark, tmp_path):
     path = str(tmp_path / "a [strange] store")
-    write_store(frame(spark, STORE_SCHEMA, [(1.0, 2.0, name, kind) for name in ODD_NAMES for kind in ("bar", "pub")]), path)
+    rows = [(1.0, 2.0, name, kind) for name in ODD_NAMES for kind in ("bar", "pub")]
+    write_store(frame(spark, STORE_SCHEMA, rows), path)
     for name in ODD_NAMES:
         selection = read_selection(spark, path, name, "bar")
         assert bag(selection) == Counter([(1.0, 2.0, name, "bar")])
         assert len(selection.inputFiles()) == 1
-    for lookup in [("united*", "bar"), ("United Kingdom", "bar"), ("2024", "../condition=pub"), ("2024", "*"), ("", "")]:
+    near_misses = [("united*", "bar"), ("United Kingdom", "bar"), ("2024", "../condition=pub"), ("2024", "*")]
+    for lookup in [*near_misses, ("", "")]:
         assert read_selection(spark, path, *lookup).isEmpty()
     for lookup in [(None, "bar"), ("italy", None)]:
         with pytest.raises(ValueError):
@@ -116,7 +132,8 @@ def test_a_province_lookup_pushes_the_province_into_the_scan(spark, tmp_path):
 
 
 def test_large_answers_are_paged_and_come_back_exactly(spark, tmp_path, as_if_huge):
-    spots = sorted([[1e-7, -179.9999999], [0.1 + 0.2, 1 / 3]] + [[45.0, 9.0]] * 20 + [[at / 7, 2.0] for at in range(23)])
+    hard_to_print = [[1e-7, -179.9999999], [0.1 + 0.2, 1 / 3]]
+    spots = sorted(hard_to_print + [[45.0, 9.0]] * 20 + [[at / 7, 2.0] for at in range(23)])
     pois = frame(spark, STORE_SCHEMA, [(*spot, "san marino", "bar") for spot in spots])
     payloads.write_pages(payloads.render_pages(pois, pois_per_page=10), str(tmp_path))
     pages = payloads.read_pages(spark, str(tmp_path))

@@ -89,7 +89,8 @@ def test_a_late_position_corrects_a_provisional_crossing(site, countries):
 
     late, too_late = position(2, 10, 70, IN_GREECE), position(4, 15, 76, IN_ITALY)
     site.deliver(writer, user_positions=[late, late, too_late, position(5, 900, 900, AT_SEA)])
-    site.deliver(writer, user_positions=[position(6, 5000, 5000, IN_ITALY), position(7, 5000, 5000, IN_GREECE, device=2)])
+    days_later = [position(6, 5000, 5000, IN_ITALY), position(7, 5000, 5000, IN_GREECE, device=2)]
+    site.deliver(writer, user_positions=days_later)
     assert site.rows(positions.CROSSINGS, *columns) == Counter([(2, "italy", "greece"), (6, "greece", "italy")])
     assert site.rows(positions.TRACKS, "position_id") == Counter([(3,), (6,), (7,)])
 
@@ -106,7 +107,8 @@ def test_an_alert_goes_to_the_earliest_position_of_each_utc_day(spark, site):
 
 def test_requests_wait_for_a_lagging_feed_of_positions(spark, site):
     pois = frame(spark, POIS, [(8, "italy", "bar", 1.0, 1.0), (9, "italy", "bar", 9.0, 9.0)])
-    writer = lookups.answer_located_requests(site.feed("selection_requests"), site.feed("user_positions"), pois, site.root)
+    feeds = site.feed("selection_requests"), site.feed("user_positions")
+    writer = lookups.answer_located_requests(*feeds, pois, site.root)
     asked = [request(1, 10, 10), request(2, 20, 20), request(3, 31, 31), request(4, 20, 20, country="mu")]
     site.deliver(
         writer,

@@ -6,11 +6,12 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from placegrid.functions.kernels import vertex_importance
-from placegrid.operators import overviews, selections
+from placegrid.operators import overviews, range_counts, selections
 from placegrid.operators.balanced_cells import MAX_DEPTH, BalancedCells
 from placegrid.sources.cell_store import read_cell, write_cells
 from tests import brute_force
@@ -47,7 +48,10 @@ def test_requests_are_refused_or_matched_literally(spark):
     )
 
 
-def test_windows_include_their_sides_and_may_span_longitude_180(spark, either_plan):
+@pytest.mark.parametrize("points_for_tree", [0, 10_000])
+def test_windows_include_their_sides_and_may_span_longitude_180(spark, either_plan, monkeypatch, points_for_tree):
+    monkeypatch.setattr(range_counts, "MAX_POINTS_FOR_TREE", points_for_tree)
+    monkeypatch.setattr(range_counts, "ROWS_PER_SLAB", 100)
     chance = random.Random(1)
     longitudes, latitudes = range(-180, 181, 10), range(-90, 91, 5)
     spots = [(chance.choice(longitudes), chance.choice(latitudes)) for _ in range(2000)] + [(-0.0, 0.0)] * 1000
@@ -57,13 +61,14 @@ def test_windows_include_their_sides_and_may_span_longitude_180(spark, either_pl
     ] + [(-90, -180, 90, 180), (0, 0, 0, 0)]
     others = [(-1, "mu", "bar", 0, 0, 1, 1), (-2, None, None, 0, 0, 1, 1)]
     unusable = [(-3, "italy", "bar", None, 0, 1, 1), (-4, "italy", "bar", 0, 0, float("nan"), 1)]
-    requests = frame(spark, REQUESTS, [(at, "italy", "bar", *window) for at, window in enumerate(windows)] + others + unusable)
+    asked = [(at, "italy", "bar", *window) for at, window in enumerate(windows)]
+    found = selections.count_in_windows(frame(spark, REQUESTS, asked + others + unusable), bars(spark, spots))
 
     def visible(south, west, north, east):
         return sum(south <= y <= north and (west <= x <= east or west > east and not east < x < west) for x, y in spots)
 
     expected = [(at, len(spots), visible(*window)) for at, window in enumerate(windows) if window[0] <= window[2]]
-    assert bag(selections.count_in_windows(requests, bars(spark, spots))) == Counter([*expected, (-1, 0, 0), (-2, 0, 0)])
+    assert bag(found) == Counter([*expected, (-1, 0, 0), (-2, 0, 0)])
 
 
 def test_a_sample_does_not_depend_on_row_order(spark):
@@ -87,7 +92,8 @@ def test_the_rim_of_the_map_falls_into_the_outermost_tiles(spark):
 
 def test_centres_on_a_lattice_full_of_ties(spark, as_if_huge):
     spots = [(float(x), float(y)) for x, y in itertools.product(range(7), range(5))] + [(3.0, 3.0)] * 20
-    found = overviews.centres(bars(spark, spots), passes=3).orderBy("center_no").select("center_lon", "center_lat", "pois")
+    centres = overviews.centres(bars(spark, spots), passes=3)
+    found = centres.orderBy("center_no").select("center_lon", "center_lat", "pois")
     np.testing.assert_allclose(found.collect(), brute_force.k_means(spots, passes=3))
 
 
