@@ -1,19 +1,14 @@
-"""Ways to number the map: quadtree cells, the Hilbert curve through them, and web map tiles."""
+"""Ways to number the map: quadtree cells and web map tiles."""
 
 from __future__ import annotations
 
 import math
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from placegrid.functions.arrays import bind
-
 MERCATOR_LATITUDE_LIMIT = 85.0511
 
-_CURVE_DEPTH = 30
-
 
 def _cell_number(share: Column, depth: int) -> Column:
     return F.least(F.greatest(F.floor(share * float(2**depth)), F.lit(0)), F.lit(2**depth - 1))
@@ -35,38 +30,3 @@ def web_tile(longitude: Column, latitude: Column, zoom: int) -> tuple[Column, Co
     """Column and row of the web map tile at ``zoom``."""
     east, south = mercator(longitude, latitude)
     return _cell_number(east, zoom).cast("int"), _cell_number(south, zoom).cast("int")
-
-
-def _hilbert_step(orientation: int, east: int, north: int) -> int:
-    """A quadrant's place along the curve, times four, plus the curve's orientation inside that quadrant.
-
-    An orientation has two bits: 1 swaps the axes and 2 reverses both.
-    """
-    if orientation & 2:
-        east, north = 1 - east, 1 - north
-    if orientation & 1:
-        east, north = north, east
-    place = (3 * east) ^ north
-    return 4 * place + (orientation ^ {0: 1, 3: 3}.get(place, 0))
-
-
-@cache
-def hilbert_position(longitude: str, latitude: str) -> Column:
-    """The distance along a Hilbert curve over the map. Rows that are close on it are close on the ground."""
-    steps = ", ".join(
-        str(_hilbert_step(orientation, east, north))
-        for orientation in range(4)
-        for east in (0, 1)
-        for north in (0, 1)
-    )
-
-    def walk(cell: Column) -> Column:
-        def descend(state: Column, bit: Column) -> Column:
-            orientation = state.bitwiseAND(3)
-            entry = orientation * 4 + F.getbit(cell[0], bit) * 2 + F.getbit(cell[1], bit)
-            return (state - orientation) * 4 + F.get(F.expr(f"array({steps})"), entry.cast("int"))
-
-        bits = F.sequence(F.lit(_CURVE_DEPTH - 1), F.lit(0))
-        return F.shiftright(F.aggregate(bits, F.lit(0).cast("long"), descend), 2)
-
-    return bind(F.array(*quad_cell(F.col(longitude), F.col(latitude), _CURVE_DEPTH)), walk)

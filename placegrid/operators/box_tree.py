@@ -19,8 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placegrid.functions.grids import hilbert_position
 from placegrid.functions.plane import ranges_overlap
+from placegrid.operators.hilbert import with_curve
 from placegrid.operators.ordering import sorted_slices
 from placegrid.runtime import join_side, materialize, row_bytes, with_column_once
 
@@ -79,7 +79,7 @@ class BoxTree:
 
     def curve_neighbours(self, probes: DataFrame) -> DataFrame:
         """Pair each probe with the one run of items among which it would be sorted, numbered by ``item_no``."""
-        placed = with_column_once(probes, "curve", hilbert_position("longitude", "latitude"))
+        placed = with_curve(probes, F.col("longitude"), F.col("latitude"))
         own_run = (F.col("curve_from") <= F.col("curve")) & (F.col("curve") < F.col("curve_until"))
         return self._descend(placed, own_run).join(self.items, [*self.keys, "parent"]).drop("parent", "curve")
 
@@ -144,10 +144,8 @@ def build_box_tree(
     it defaults to the middle of axes ``x`` and ``y``.
     """
     centre = centre or tuple((axes[axis][0] + axes[axis][1]) / 2 for axis in "xy")
-    placed = items.withColumns(dict(zip(("centre_x", "centre_y"), centre)))
-    on_curve = placed.select(*items.columns, hilbert_position("centre_x", "centre_y").alias("curve"))
     # The hash lets the sort divide items that share one spot between tasks.
-    ordered = sorted_slices(on_curve, [*keys, "curve", F.xxhash64(*items.columns)])
+    ordered = sorted_slices(with_curve(items, *centre), [*keys, "curve", *centre, F.xxhash64(*items.columns)])
     by_key = ordered.groupBy(*keys).agg(
         F.count("*").alias("rows"),
         F.sum(row_bytes(ordered)).alias("bytes"),

@@ -83,6 +83,11 @@ class _Method:
         """The x and y of a row's point, moved."""
         return self.move_point(F.col("longitude")), self.move_point(F.col("latitude"))
 
+    @cached_property
+    def cell(self) -> Column:
+        """The cell of a row's point on the grid of its ``grid_level``; null without valid coordinates."""
+        return F.when(valid_coordinates(), cell_of(*self.point, F.col("grid_level")))
+
     @cached_property
     def holders(self) -> Column:
         """The regions among a row's ``pieces`` that hold its point."""
@@ -134,20 +139,20 @@ class RegionIndex:
         if self._method.move_vertex is not _unchanged:
             outlines = outlines.withColumn("polygons", map_ordinates(F.col("polygons"), self._method.move_vertex))
 
-        measures = [F.col(name) for name in ("vertices", "area", "length")]
         measured = outlines.select("region", "polygons", *outline_measures())
         # Only even levels are used, because a point has to look once on each level.
-        self._outlines = materialize(measured).withColumn("level", grid_level(*measures).bitwiseAND(-2))
+        self._outlines = materialize(measured).withColumn("level", grid_level(F.col).bitwiseAND(-2))
         self._summary = self._outlines.agg(
             F.count("*").alias("regions"),
             F.coalesce(F.sum("vertices"), F.lit(0)).alias("vertices"),
-            grid_level(*map(F.sum, measures)).alias("shared_level"),
+            grid_level(F.sum).alias("shared_level"),
             F.collect_set("level").alias("own_levels"),
         ).first()
         self._tasks = task_count(outlines.sparkSession, self._summary.vertices, _VERTICES_PER_TASK)
+        self._shared_grid = self._build_shared_grid()
+        self._own_grids = self._build_own_grids() if self._shared_grid is None else None
 
-    @cached_property
-    def _shared_grid(self) -> DataFrame | None:
+    def _build_shared_grid(self) -> DataFrame | None:
         """One broadcast row per cell, or None if the regions are too many or the grid too large for that."""
         spark, least_bytes = self._outlines.sparkSession, self._summary.vertices * _EDGE_BYTES
         if self._summary.regions > MAX_REGIONS_ON_ONE_GRID or not fits_broadcast(spark, least_bytes):
@@ -161,8 +166,7 @@ class RegionIndex:
         )
         return F.broadcast(grid) if fits_broadcast(spark, size_in_bytes(grid)) else None
 
-    @cached_property
-    def _own_grids(self) -> DataFrame:
+    def _build_own_grids(self) -> DataFrame:
         """One row per cell and region, with that region's ``pieces``."""
         return lookup_table(
             ring_pieces(self._outlines, self._tasks)
@@ -172,8 +176,11 @@ class RegionIndex:
         )
 
     def _on_shared_grid(self, points: DataFrame) -> tuple[DataFrame, Column]:
-        cell = F.when(valid_coordinates(), cell_of(*self._method.point, F.lit(self._summary.shared_level)))
-        placed = points.withColumn("cell", cell).join(self._shared_grid, "cell", "left")
+        placed = (
+            points.withColumn("grid_level", F.lit(self._summary.shared_level))
+            .withColumn("cell", self._method.cell)
+            .join(self._shared_grid, "cell", "left")
+        )
         return placed, F.coalesce("settled", self._method.holders)
 
     def matches(self, points: DataFrame) -> DataFrame:
@@ -185,7 +192,7 @@ class RegionIndex:
         return (
             points.where(valid_coordinates())
             .withColumn("grid_level", F.explode(levels))
-            .withColumn("cell", cell_of(*self._method.point, F.col("grid_level")))
+            .withColumn("cell", self._method.cell)
             .join(self._own_grids, "cell")
             .select(*points.columns, F.explode(self._method.holders).alias("region"))
         )

@@ -5,14 +5,16 @@ An extract's own borders are those whose ``country`` equals its ``extract_name``
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placegrid.functions.sphere import valid_coordinates
-from placegrid.operators.containment import SPOT, RegionIndex
+from placegrid.operators.containment import INDEXED_METHODS, SPOT, RegionIndex
 from placegrid.operators.countries import country_regions
 from placegrid.operators.diagonal_ray import diagonal_ray_matches
-from placegrid.runtime import materialize
+from placegrid.runtime import materialize, side_by_side
 
 COMPARED_METHODS = ("angle_sum", "crossing", "diagonal_ray", "snapped")
 
@@ -39,11 +41,16 @@ def verdicts_by_method(extract_nodes: DataFrame, borders: DataFrame) -> DataFram
     wanted = points.select(F.col("extract_name").alias("country")).distinct()
     outlines = materialize(country_regions(borders.join(wanted, "country", "semi")))
 
-    by_ray = diagonal_ray_matches(points, outlines).where(F.col("region.country") == F.col("extract_name"))
-    flagged = points.join(by_ray.select(*key, F.lit(True).alias("diagonal_ray")).distinct(), key, "left")
-    for method in ("angle_sum", "crossing", "snapped"):
-        held = RegionIndex(outlines, method).with_regions(flagged)
-        flagged = held.withColumn(method, _in_own_border()).drop("regions")
+    indexed = [method for method in COMPARED_METHODS if method in INDEXED_METHODS]
+    by_ray, *indexes = side_by_side(
+        points.sparkSession,
+        partial(diagonal_ray_matches, points, outlines),
+        *(partial(RegionIndex, outlines, method) for method in indexed),
+    )
+    own_by_ray = by_ray.where(F.col("region.country") == F.col("extract_name")).select(key).distinct()
+    flagged = points.join(own_by_ray.withColumn("diagonal_ray", F.lit(True)), key, "left")
+    for method, index in zip(indexed, indexes):
+        flagged = index.with_regions(flagged).withColumn(method, _in_own_border()).drop("regions")
     return flagged.fillna(False, ["diagonal_ray"]).select(*points.columns, *COMPARED_METHODS)
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placegrid.functions.geojson import parsed_geometry
@@ -28,10 +29,14 @@ def outline_rings(outlines: DataFrame) -> DataFrame:
     return parts.select("*", F.posexplode("part").alias("ring_no", "ring")).drop("part")
 
 
+@cache
+def _numbered_edges() -> Column:
+    return F.posexplode(ring_segments(F.col("ring"))).alias("edge_no", "edge")
+
+
 def ring_edges(rings: DataFrame) -> DataFrame:
     """Replace ``ring`` by one row per edge, with ``edge_no``, ``x1``, ``y1``, ``x2`` and ``y2``."""
-    edges = rings.select("*", F.posexplode(ring_segments(F.col("ring"))).alias("edge_no", "edge"))
-    return edges.select("*", "edge.*").drop("ring", "edge")
+    return rings.select("*", _numbered_edges()).select("*", "edge.*").drop("ring", "edge")
 
 
 def with_envelopes(rings: DataFrame) -> DataFrame:

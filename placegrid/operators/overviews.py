@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placegrid.functions.arrays import collect_in_order
 from placegrid.functions.grids import web_tile
 from placegrid.operators.ordering import first_rows, with_position
 from placegrid.runtime import materialize
@@ -83,18 +86,30 @@ def _nearest_centre(count: int) -> Column:
         return F.sqrt(east * east + north * north)
 
     distances = [distance(number) for number in range(count)]
-    tie_limit = F.array_min(F.array(*distances)) + _CENTRE_TIE_DEGREES
-    return F.array_position(F.array(*(d <= tie_limit for d in distances)), True) - 1
-
+    tie_limit = F.least(*distances, F.lit(math.inf)) + _CENTRE_TIE_DEGREES
+    return F.coalesce(*(F.when(distance <= tie_limit, number) for number, distance in enumerate(distances)))
 
-def _totals_by_centre(count: int) -> Column:
-    """For each centre, the number of POIs nearest to it and the sums of their coordinates."""
 
-    def totals(number: int) -> Column:
-        weight = F.when(F.col("nearest") == number, F.col("pois"))
-        return F.struct(*(F.sum(weight * F.col(axis)).alias(axis) for axis in "xy"), F.sum(weight).alias("pois"))
-
-    return F.array(*(totals(number) for number in range(count)))
+def _moved_centres(spots: DataFrame, current: DataFrame, nearest: Column) -> DataFrame:
+    """One pass: each centre moves to the mean of the POIs nearest to it, or stays if there are none."""
+    centre = [*SELECTION, "center_no"]
+    means = (
+        spots.join(F.broadcast(current), list(SELECTION))
+        .groupBy(*SELECTION, nearest.alias("center_no"))
+        .agg(
+            *((F.sum(F.col(axis) * F.col("pois")) / F.sum("pois")).alias(axis) for axis in "xy"),
+            F.sum("pois").alias("pois"),
+        )
+    )
+    unmoved = current.select(*SELECTION, F.posexplode("centres").alias("center_no", "old"))
+    return (
+        means.union(unmoved.select(*centre, "old.x", "old.y", F.lit(0)))
+        .repartition(*SELECTION)
+        .groupBy(centre)
+        .agg(F.max_by(F.struct("x", "y", "pois"), "pois").alias("centre"))
+        .groupBy(*SELECTION)
+        .agg(collect_in_order(F.col("centre"), "center_no").alias("centres"))
+    )
 
 
 def centres(pois: DataFrame, count: int = 8, passes: int = 10) -> DataFrame:
@@ -103,25 +118,11 @@ def centres(pois: DataFrame, count: int = 8, passes: int = 10) -> DataFrame:
     The centres are one row per selection, which the lists of countries and categories bound, so they are
     broadcast; a pass reads the spots once and shuffles only partial sums.
     """
-    spots = materialize(
-        pois.groupBy(*SELECTION, F.col("longitude").alias("x"), F.col("latitude").alias("y")).agg(
-            F.count("*").alias("pois")
-        )
-    )
-
-    def move(centre: Column, total: Column) -> Column:
-        position = (F.coalesce(total[axis] / total["pois"], centre[axis]).alias(axis) for axis in "xy")
-        return F.struct(*position, F.coalesce(total["pois"], F.lit(0)).alias("pois"))
-
-    nearest, totals = _nearest_centre(count), _totals_by_centre(count)
-    moved = F.transform("centres", lambda centre, number: move(centre, F.col("totals")[number]))
-    current = materialize(_first_centres(spots, count))
+    by_spot = pois.groupBy(*SELECTION, F.col("longitude").alias("x"), F.col("latitude").alias("y"))
+    spots = materialize(by_spot.agg(F.count("*").alias("pois")))
+    nearest, current = _nearest_centre(count), materialize(_first_centres(spots, count))
     for _ in range(passes):
-        assigned = spots.join(F.broadcast(current), list(SELECTION)).withColumn("nearest", nearest)
-        summed = assigned.groupBy(*SELECTION).agg(totals.alias("totals"))
-        current = materialize(
-            summed.join(F.broadcast(current), list(SELECTION)).select(*SELECTION, moved.alias("centres"))
-        )
+        current = materialize(_moved_centres(spots, current, nearest))
     return current.select(*SELECTION, F.posexplode("centres").alias("center_no", "centre")).select(
         *SELECTION,
         "center_no",

@@ -91,7 +91,8 @@ def _sums_by_corners(rectangles: DataFrame, points: DataFrame, keys: Sequence[st
     around = [(west, south), (east, south), (east, north), (west, north)]
     corners = F.array(*(F.struct(x.alias("x"), y.alias("y")) for x, y in around))
     numbered = materialize(rectangles.withColumn("rectangle", F.monotonically_increasing_id()))
-    asking = numbered.select(*keys, "rectangle", F.posexplode(corners)).select(
+    with_points = numbered.join(lookup_table(points.select(*keys).distinct()), list(keys), "semi")
+    asking = with_points.select(*keys, "rectangle", F.posexplode(corners)).select(
         *keys, (F.col("rectangle") * 4 + F.col("pos")).alias("row_id"), "col.*", F.lit(0).alias("weight")
     )
     counted = points.select(*keys, F.lit(-1), place("longitude", 0), place("latitude", 0), "weight")
@@ -101,7 +102,7 @@ def _sums_by_corners(rectangles: DataFrame, points: DataFrame, keys: Sequence[st
         .groupBy(F.expr("row_id div 4").alias("rectangle"))
         .agg(F.sum(F.expr("if(row_id % 2 = 0, total, -total)")).alias("weight"))
     )
-    return numbered.join(sums, "rectangle").drop("rectangle")
+    return numbered.join(sums, "rectangle", "left").fillna(0, ["weight"]).drop("rectangle")
 
 
 def weight_in_rectangles(rectangles: DataFrame, points: DataFrame, keys: Sequence[str]) -> DataFrame:

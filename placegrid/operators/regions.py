@@ -21,11 +21,6 @@ def index_shapes(shapes: DataFrame, id_column: str) -> RegionIndex:
     return RegionIndex(valid_outlines(spread(winners, "region")))
 
 
-def with_shape_id(points: DataFrame, shapes: DataFrame, id_column: str) -> DataFrame:
-    """Add ``id_column``: the highest id among the usable shapes that hold the point, or null."""
-    return index_shapes(shapes, id_column).assign(points).withColumnRenamed("region", id_column)
-
-
 def with_own_province(pois: DataFrame, provinces: DataFrame) -> DataFrame:
     """Add ``province_id`` and ``province``: the highest province that holds a POI and has the POI's ``geonameid``."""
     region = F.struct("province_id", "geonameid", F.col("name").alias("province"))

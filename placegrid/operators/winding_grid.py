@@ -47,8 +47,13 @@ def outline_measures() -> tuple[Column, ...]:
     )
 
 
-def grid_level(vertices: Column, area: Column, length: Column) -> Column:
-    """The finest level at which the grid stays proportional to the number of vertices, whatever the shape."""
+@cache
+def grid_level(measure: Callable[[str], Column]) -> Column:
+    """The finest level at which the grid stays proportional to the number of vertices, whatever the shape.
+
+    ``measure`` is ``col`` for one outline's own level, or ``sum`` for a level that all outlines share.
+    """
+    vertices, area, length = map(measure, ("vertices", "area", "length"))
     budget = vertices * float(CELLS_PER_VERTEX)
     side = F.greatest(F.sqrt(area / budget), 2 * length / vertices, F.lit(2.0**-_FINEST_LEVEL))
     return F.greatest(F.floor(-F.log2(side)), F.lit(_COARSEST_LEVEL)).cast("int")
@@ -124,13 +129,13 @@ def ring_pieces(outlines: DataFrame, tasks: int) -> DataFrame:
 
     ``outlines`` needs ``region``, ``polygons`` and a grid ``level``. Pieces sort by region, part and ring.
     """
-    ring_row = ["region", "level", "part_no", "ring_no", "row"]
+    ring_row = ["region", "part_no", "ring_no", "row"]
     cell = _cell_key(F.col("level"), F.col("row"), F.col("column"))
     return (
         ring_edges(outline_rings(outlines.select("region", "level", "polygons")))
         .withColumn("row", F.explode(F.sequence(*_rows_of_ends())))
         .repartition(tasks, *ring_row)
-        .groupBy(*ring_row)
+        .groupBy(*ring_row, "level")
         .agg(F.collect_list(_passage()).alias("passages"))
         .withColumn("column", F.explode(F.sequence(F.array_min("passages.first"), F.array_max("passages.last"))))
         .select(cell.alias("cell"), "region", F.explode(F.array(_piece())).alias("piece"))

@@ -11,9 +11,10 @@ from placegrid.operators.containment import SPOT, containment_join
 from placegrid.operators.countries import country_regions, with_country
 from placegrid.operators.outline_checks import RING_KEY
 from placegrid.operators.outlines import valid_outlines, with_envelopes
-from placegrid.operators.regions import with_shape_id
+from placegrid.operators.regions import index_shapes
 from placegrid.operators.scanlines import assign_by_scanline
 from placegrid.plans import inputs
+from placegrid.runtime import side_by_side
 from placegrid.sources.tables import read_table
 
 
@@ -93,7 +94,12 @@ def method_disagreement(spark: SparkSession, tables: str) -> DataFrame:
 def locate_positions(spark: SparkSession, tables: str) -> DataFrame:
     """The country, the province and the town of every user position, each found on its own."""
     positions = read_table(spark, tables, "user_positions").select("position_id", *SPOT).distinct()
-    positions = with_shape_id(positions, read_table(spark, tables, "town_shapes"), "town_id")
-    positions = with_shape_id(positions, read_table(spark, tables, "province_shapes"), "province_id")
-    located = with_country(positions, inputs.countries(spark, tables))
+    towns, provinces, countries = side_by_side(
+        spark,
+        lambda: index_shapes(read_table(spark, tables, "town_shapes"), "town_id"),
+        lambda: index_shapes(read_table(spark, tables, "province_shapes"), "province_id"),
+        lambda: inputs.countries(spark, tables),
+    )
+    in_towns = towns.assign(positions).withColumnRenamed("region", "town_id")
+    located = with_country(provinces.assign(in_towns).withColumnRenamed("region", "province_id"), countries)
     return located.select("position_id", "country", "province_id", "town_id")

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from placegrid.runtime import empty_frame
@@ -37,7 +38,8 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions into which ``rows`` fall."""
-        return {tuple(map(str, row)) for row in rows.select(*self.partition_by).distinct().collect()}
+        as_text = rows.select(*(F.col(column).cast("string") for column in self.partition_by))
+        return set(map(tuple, as_text.distinct().collect()))
 
 
 def _partition_of(folder: str) -> Partition:

@@ -40,13 +40,15 @@ def without_repeats(stream: DataFrame, id_column: str) -> DataFrame:
 
     Repeats are first dropped per input partition, so that a flood of one row does not reach a single task.
     """
-    key = [id_column, "received_at"]
+    key = [id_column, "arrival"]
+    # The first watermark is the start of 1970, which would make a row with a zeroed clock late.
     return (
-        stream.withWatermark("received_at", f"{ARRIVAL_DISORDER.seconds} seconds")
+        stream.withColumn("arrival", F.greatest("received_at", F.timestamp_seconds(F.lit(1))))
+        .withWatermark("arrival", f"{ARRIVAL_DISORDER.seconds} seconds")
         .withColumn("input_partition", F.spark_partition_id())
         .dropDuplicates([*key, "input_partition"])
-        .drop("input_partition")
         .dropDuplicates(key)
+        .drop("arrival", "input_partition")
     )
 
 

@@ -5,8 +5,8 @@ from collections import Counter
 
 import pytest
 
-from placegrid.functions.grids import hilbert_position
 from placegrid.operators import box_tree
+from placegrid.operators.hilbert import with_curve
 from placegrid.operators.outline_checks import outline_overlaps, ring_faults
 from placegrid.operators.plane_joins import bbox_join, edges_near, segment_intersection_join
 from tests.brute_force import segments_meet
@@ -19,7 +19,8 @@ SEGMENTS = "id long, kind string, x1 double, y1 double, x2 double, y2 double"
 def test_the_hilbert_curve_only_steps_between_neighbouring_cells(spark):
     cells = list(itertools.product(range(16), repeat=2))
     centres = points(spark, [((x + 0.5) * 22.5 - 180, (y + 0.5) * 11.25 - 90) for x, y in cells])
-    walk = [cells[row.id] for row in centres.orderBy(hilbert_position("longitude", "latitude")).collect()]
+    along_curve = with_curve(centres, centres.longitude, centres.latitude).orderBy("curve")
+    walk = [cells[row.id] for row in along_curve.collect()]
     assert {math.dist(a, b) for a, b in itertools.pairwise(walk)} == {1}
 
 
