@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placegrid.functions.kernels import local_leaders
-from placegrid.runtime import join_side, materialize, size_in_bytes
+from placegrid.runtime import join_side, materialize, size_in_bytes, written_table
 
 LINKS_AT_ONCE = 1_000_000
 
@@ -38,7 +38,7 @@ def _relabel(frame: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From links between ids ``a`` and ``b`` to each linked ``node`` and the smallest id of its ``component``."""
-    links = materialize(links.select(F.col("a").cast("long"), F.col("b").cast("long")).distinct())
+    links = written_table(links.select(F.col("a").cast("long"), F.col("b").cast("long")).distinct())
     merges = []
     for seed in itertools.count():
         leaders = materialize(_merge_into_leaders(links, seed))
@@ -46,7 +46,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         merges.append((leaders, size))
         for end in "ab":
             links = _relabel(links, end, join_side(leaders, size))
-        links = materialize(links.where(F.col("a") != F.col("b")).distinct())
+        links = written_table(links.where(F.col("a") != F.col("b")).distinct())
         if links.isEmpty():
             break
 

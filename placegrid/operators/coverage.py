@@ -22,7 +22,7 @@ from placegrid.operators.containment import RegionIndex
 from placegrid.operators.outlines import outline_rings, ring_edges
 from placegrid.operators.plane_joins import bbox_join
 from placegrid.operators.snap_rounding import snap_outlines
-from placegrid.runtime import lookup_table, materialize
+from placegrid.runtime import lookup_table, materialize, written_table
 
 _SIDE_COLUMNS = ("layer", "side", "owner", "neighbour", *SEGMENT_COLUMNS)
 
@@ -83,7 +83,7 @@ def _trace(sides: DataFrame, within: Sequence[str], turn_left: bool) -> DataFram
         .select(*_SIDE_COLUMNS, "next_side")
     )
     cycles = connected_components(linked.select(F.col("side").alias("a"), F.col("next_side").alias("b")))
-    return materialize(linked.join(cycles.toDF("side", "cycle"), "side"))
+    return written_table(linked.join(cycles.toDF("side", "cycle"), "side"))
 
 
 def _slivers(sides: DataFrame, max_width: Column) -> DataFrame:
@@ -188,7 +188,7 @@ def clean_coverage(outlines: DataFrame, sliver_width: Column) -> DataFrame:
     holes clockwise, and neighbours share their vertices exactly.
     """
     owner = ["layer", "owner"]
-    faces = _trace(_owned_sides(materialize(snap_outlines(outlines))), owner, turn_left=True)
+    faces = _trace(_owned_sides(written_table(snap_outlines(outlines))), owner, turn_left=True)
     boundaries = _trace(_without_slivers(faces, sliver_width), owner, turn_left=True)
     # A face's boundary can touch itself. Turning the other way there parts it into a shell and its holes.
     return _polygons(_trace(boundaries, ["cycle"], turn_left=False))

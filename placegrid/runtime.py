@@ -74,6 +74,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return stored
 
 
+def written_table(frame: DataFrame) -> DataFrame:
+    """Write ``frame`` as Parquet into the shared folder and read it back; for loops and long chains of joins.
+
+    A checkpoint inherits the optimizer's size estimate, which every join multiplies. After a few self-joins that
+    number has millions of digits and planning stalls. A written table starts again from its real size.
+    """
+    path = job_folder(frame.sparkSession, "step")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def _bytes_sql(value: str, kind: DataType) -> str:
     if isinstance(kind, (StringType, BinaryType)):
         return f"coalesce(octet_length({value}), 0) + {2 * _WORD_BYTES}L"

@@ -44,10 +44,10 @@ def bag(frame: DataFrame, *columns: str) -> Counter:
     return Counter(tuple(row) for row in frame.select(*columns or "*").collect())
 
 
-def plan_of(frame: DataFrame) -> str:
-    """The formatted physical plan; after an action on ``frame``, the one that really ran."""
+def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
+    """The plan as text; after an action on ``frame``, the one that really ran."""
     with redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
+        frame.explain(mode)
     return printed.getvalue()
 
 

@@ -1,5 +1,6 @@
 import itertools
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -13,7 +14,7 @@ from placegrid.operators.clustering import MEMBERS_TRIED_FIRST, chain_groups, de
 from placegrid.operators.components import connected_components
 from tests import brute_force
 from tests.rows import frame, points
-from tests.support import bag
+from tests.support import bag, plan_of
 
 METRE = 1 / 111_195
 NAMED = "id long, condition string, name string, longitude double, latitude double"
@@ -32,6 +33,8 @@ def test_long_chains_and_hubs_are_connected_across_tasks(spark, as_if_huge):
     links = [*itertools.pairwise(ids[:1500]), *((ids[1500], spoke) for spoke in ids[1501:2999]), (ids[-1], ids[-1])]
     found = connected_components(frame(spark, "a long, b long", links + links[:10]))
     assert bag(found) == Counter(brute_force.smallest_connected(ids, links).items())
+    estimated_powers_of_ten = map(int, re.findall(r"sizeInBytes=[\d.]+E\+(\d+)", plan_of(found, "cost")))
+    assert max(estimated_powers_of_ten, default=0) < 200
 
 
 def test_crowds_are_linked_by_members_that_are_not_tried_first(spark):
