@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from placegrid.functions.plane import ranges_overlap
 from placegrid.operators.hilbert import with_curve
 from placegrid.operators.ordering import sorted_slices
-from placegrid.runtime import join_side, materialize, row_bytes, with_column_once
+from placegrid.runtime import join_side, materialize, reserve_columns, row_bytes, with_column_once
 
 MAX_CHILDREN = 64
 
@@ -55,6 +55,7 @@ class BoxTree:
 
     def at_root(self, probes: DataFrame) -> DataFrame:
         """Start a search."""
+        reserve_columns(probes, *{*self.items.columns, *self.levels[0].columns}.difference(self.keys))
         return with_column_once(probes, "parent", F.lit(0).cast("long"))
 
     def children(self, frontier: DataFrame, level: DataFrame) -> DataFrame:

@@ -43,6 +43,7 @@ from placegrid.runtime import (
     fits_broadcast,
     lookup_table,
     materialize,
+    reserve_columns,
     size_in_bytes,
     spread,
     task_count,
@@ -54,6 +55,7 @@ MAX_REGIONS_ON_ONE_GRID = 1024
 
 _VERTICES_PER_TASK = 200_000
 _EDGE_BYTES = 48
+_WORKING_COLUMNS = ("grid_level", "cell", "pieces", "settled", "region")
 
 
 def _unchanged(value: Column) -> Column:
@@ -185,6 +187,7 @@ class RegionIndex:
 
     def matches(self, points: DataFrame) -> DataFrame:
         """One row per point and ``region`` that holds it."""
+        reserve_columns(points, *_WORKING_COLUMNS)
         if self._shared_grid is not None:
             placed, holders = self._on_shared_grid(points.where(valid_coordinates()))
             return placed.select(*points.columns, F.explode(holders).alias("region"))
@@ -211,6 +214,7 @@ class RegionIndex:
     def _with_answer(
         self, points: DataFrame, name: str, from_array: Callable[[Column], Column], from_rows: Column
     ) -> DataFrame:
+        reserve_columns(points, name, *_WORKING_COLUMNS)
         if self._shared_grid is not None:
             placed, holders = self._on_shared_grid(points)
             return with_column_once(placed, name, from_array(holders)).select(*points.columns, name)

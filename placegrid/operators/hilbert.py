@@ -39,7 +39,7 @@ def _step_sql(number: int) -> str:
 def with_curve(frame: DataFrame, longitude: Column, latitude: Column) -> DataFrame:
     """Add ``curve``, to a precision of a few centimetres.
 
-    Each step is a column of its own, which keeps the walk in generated code; as a fold it is twenty times slower.
+    Each step is a column of its own, which keeps the walk in generated code; as a fold it is ten times slower.
     """
     column, row = quad_cell(longitude, latitude, _STEPS * _BITS_PER_STEP)
     steps = ["0L as walk_0", *map(_step_sql, range(1, _STEPS + 1))]

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placegrid.runtime import lookup_table, materialize
+from placegrid.runtime import lookup_table, materialize, reserve_columns
 
 _ROWS_PER_PARTITION_ID = 2**33
 
@@ -47,6 +47,7 @@ def sorted_slices(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     The first checkpoint keeps the sampling of the sort from computing the input twice; the second keeps the
     places from changing if a task runs again.
     """
+    reserve_columns(frame, "slice", "offset")
     return materialize(
         materialize(frame)
         .repartitionByRange(*order)

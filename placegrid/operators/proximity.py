@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from placegrid.functions.sphere import SPACE_AXES, arc_over, chord_of, great_circle_m, position_in_space
 from placegrid.operators.box_tree import MAX_CHILDREN, BoxTree, box_range, build_box_tree
 from placegrid.operators.ordering import first_rows
-from placegrid.runtime import materialize, spread
+from placegrid.runtime import lookup_table, materialize, reserve_columns, spread, written_table
+
+MAX_VISITS_PAIRED_DIRECTLY = 1000
 
 _ROUNDING_MARGIN_M = 1e-6
+_SPACE_COLUMNS = (*SPACE_AXES, *(f"place_{axis}" for axis in SPACE_AXES))
 
 
 def _length(along: Callable[[str], Column]) -> Column:
@@ -65,6 +68,23 @@ def _distance_to_place() -> Column:
     return great_circle_m("latitude", "longitude", "place_lat", "place_lon")
 
 
+def _in_space(probes: DataFrame) -> DataFrame:
+    reserve_columns(probes, *SPACE_AXES, "curve", "reach", "distance_m")
+    return probes.withColumns(position_in_space())
+
+
+def _within(candidates: DataFrame, reach: float) -> DataFrame:
+    near = candidates.where(_chord_to_place() <= reach)
+    return near.withColumn("distance_m", arc_over(_chord_to_place())).drop(*_SPACE_COLUMNS)
+
+
+def _until_covered(boxes: DataFrame, group: Sequence[str], turn: Column) -> DataFrame:
+    """The rows of each group up to the first one that ``covers`` its box."""
+    boxes = written_table(boxes)
+    covered = boxes.where("covers").groupBy(*group).agg(F.min(turn).alias("covered_at"))
+    return boxes.join(lookup_table(covered), list(group), "left").where(turn <= F.coalesce("covered_at", turn))
+
+
 def _tree_of(places: DataFrame, keys: Sequence[str], measures: Sequence[str] = ()) -> BoxTree:
     items = places.withColumns(position_in_space("place_"))
     return build_box_tree(
@@ -85,18 +105,35 @@ class RadiusIndex:
     def pairs(self, probes: DataFrame, radius_m: float) -> DataFrame:
         """One row per probe and place at most ``radius_m`` away, with ``distance_m``."""
         reach = chord_of(radius_m)
-        return (
-            self._tree.candidates(probes.withColumns(position_in_space()), _chord_to_near_side() <= reach)
-            .where(_chord_to_place() <= reach)
-            .withColumn("distance_m", arc_over(_chord_to_place()))
-            .drop(*SPACE_AXES, *(f"place_{axis}" for axis in SPACE_AXES))
-        )
+        return _within(self._tree.candidates(_in_space(probes), _chord_to_near_side() <= reach), reach)
+
+    def first_visits(
+        self, visits: DataFrame, visitor: Sequence[str], order: Sequence[str], radius_m: float
+    ) -> DataFrame:
+        """Per ``visitor`` and ``place_id``, the first visit by ``order`` within ``radius_m``, with ``distance_m``.
+
+        Once a visit reaches all of a box, the visitor's later visits have nothing to find there. Dropping them
+        costs a join per level, so it is done only if some visitor is busy enough to need it.
+        """
+        group, reach = [*visitor, *self._tree.keys], chord_of(radius_m)
+        visits = materialize(first_rows(visits, [*group, "latitude", "longitude"], order))
+        busiest = visits.groupBy(group).count().agg(F.max("count")).first()[0] or 0
+        probes = _in_space(spread(visits, *order))
+        frontier = self._tree.at_root(probes)
+        for level in self._tree.levels:
+            boxes = self._tree.children(frontier, level).where(_chord_to_near_side() <= reach)
+            if busiest > MAX_VISITS_PAIRED_DIRECTLY:
+                covering = boxes.select(*probes.columns, "box", (_chord_to_far_corner() <= reach).alias("covers"))
+                boxes = _until_covered(covering, [*group, "box"], F.struct(*order))
+            frontier = self._tree.enter(boxes, probes.columns)
+        reached = _within(self._tree.children(frontier, self._tree.items), reach)
+        return first_rows(reached, [*visitor, "place_id"], order)
 
     def totals(self, probes: DataFrame, radius_m: float) -> DataFrame:
         """Add to each distinct probe the sums of the measures within ``radius_m``, without listing the places."""
         reach = chord_of(radius_m)
         return self._tree.totals(
-            probes.withColumns(position_in_space()),
+            _in_space(probes),
             may_match=_chord_to_near_side() <= reach,
             all_match=_chord_to_far_corner() <= reach,
             matches=_chord_to_place() <= reach,
@@ -144,7 +181,7 @@ class NearestIndex:
         return first_rows(answers, by, ["distance_m", "place_id"]).drop(*SPACE_AXES)
 
     def _curve_neighbours(self, probes: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
-        placed = spread(probes, *by).withColumns(position_in_space())
+        placed = _in_space(spread(probes, *by))
         return self._tree.curve_neighbours(placed), placed.columns
 
     def _within_reach(self, probes: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -159,5 +196,5 @@ class NearestIndex:
         return self._tree.children(frontier, self._tree.items).where(_chord_to_place() <= reach)
 
     def _closest(self, found: DataFrame, by: Sequence[str]) -> DataFrame:
-        narrow = found.drop("reach", *SPACE_AXES, *(f"place_{axis}" for axis in SPACE_AXES))
+        narrow = found.drop("reach", *_SPACE_COLUMNS)
         return first_rows(narrow, by, ["distance_m", "place_id"], self._count, "nearness")

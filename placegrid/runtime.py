@@ -153,6 +153,12 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [step.result() for step in running]
 
 
+def reserve_columns(frame: DataFrame, *names: str) -> None:
+    """Refuse an input whose own columns an operator's working columns would silently replace."""
+    if taken := sorted(set(names).intersection(frame.columns)):
+        raise ValueError(f"Rename the input's {', '.join(taken)}: this operator uses such columns itself.")
+
+
 def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is computed once per row, however often later filters mention it.
 

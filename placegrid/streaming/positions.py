@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from placegrid.operators.containment import SPOT, RegionIndex
+from placegrid.operators.containment import RegionIndex
 from placegrid.operators.countries import in_countries
-from placegrid.operators.nearby import searching_positions
+from placegrid.operators.nearby import as_places, searching_positions
 from placegrid.operators.ordering import first_rows, with_last_before
 from placegrid.operators.proximity import RadiusIndex
-from placegrid.runtime import materialize, spread
+from placegrid.runtime import materialize
 from placegrid.sources.versioned import Table, VersionedTables
 from placegrid.streaming.incremental import advance_horizon, on_time, update_per_batch, utc_day, write_results
 
@@ -59,15 +59,15 @@ def alert_near_pois(positions: DataFrame, pois: DataFrame, root: str, radius_m:
 
     A position that was recorded earlier but arrives later takes the alert over, and a repeat changes nothing.
     """
-    index = RadiusIndex(pois.select(F.col("id").alias("poi_id"), "condition", *SPOT), ["condition"])
+    index = RadiusIndex(as_places(pois, "condition"), ["condition"])
 
     def add_batch(tables: VersionedTables, batch: DataFrame) -> None:
         searching = searching_positions(batch, "device_id", "recorded_at")
         dated = searching.withColumn("alert_day", utc_day(F.unix_micros("recorded_at")))
-        first_visits = first_rows(dated, ["device_id", "alert_day", "condition", *SPOT], _TRACK_ORDER)
+        first_visits = index.first_visits(dated, ["device_id", "alert_day"], _TRACK_ORDER, radius_m)
         days = ALERTS.partitions_of(dated)
         known = tables.read(ALERTS, days)
-        matches = index.pairs(spread(first_visits, "position_id"), radius_m).select(known.columns)
+        matches = first_visits.withColumnRenamed("place_id", "poi_id").select(known.columns)
         earliest = first_rows(known.union(matches), ["device_id", "alert_day", "poi_id"], _TRACK_ORDER)
         tables.replace(ALERTS, earliest.hint("rebalance", "alert_day"), days)
 

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from placegrid.operators import box_tree, nearby
+from placegrid.operators import box_tree, nearby, proximity
 from placegrid.operators.proximity import NearestIndex, RadiusIndex
 from tests.brute_force import distances_m
 from tests.rows import IN_ITALY, frame, node, points, table
@@ -49,6 +49,21 @@ def test_radius_pairs_and_totals(spark, places, either_plan):
     assert bag(index.totals(points(spark, PROBES), 900), "id", "weight") == Counter(enumerate(totals))
 
 
+def test_the_first_visits_of_busy_visitors(spark, places, either_plan, monkeypatch):
+    monkeypatch.setattr(proximity, "MAX_VISITS_PAIRED_DIRECTLY", 10)
+    visits = points(spark, PROBES).withColumn("visitor", F.col("id") % 2)
+    first = {(visit % 2, place): visit for visit, place in np.argwhere(DISTANCES <= 900)[::-1]}
+    found = RadiusIndex(places).first_visits(visits, ["visitor"], ["id"], 900)
+    assert bag(found, "visitor", "place_id", "id") == Counter((*key, visit) for key, visit in first.items())
+
+
+def test_columns_that_a_search_would_overwrite_are_refused(spark, places, countries):
+    with pytest.raises(ValueError, match="Rename the input's parent"):
+        RadiusIndex(places).pairs(points(spark, PROBES).withColumn("parent", F.lit(1)), 10)
+    with pytest.raises(ValueError, match="Rename the input's cell"):
+        countries.assign(places.withColumn("cell", F.lit(1)))
+
+
 @pytest.mark.parametrize(("count", "within_m"), [(1, np.inf), (5, np.inf), (70, 400)])
 def test_nearest_places_with_ties_to_the_smaller_id(spark, places, either_plan, count, within_m):
     found = NearestIndex(places, count).nearest(points(spark, PROBES), ["id"], within_m)
