@@ -32,9 +32,10 @@ def summarise_within(positions: DataFrame, pois: DataFrame, radius_m: float = 10
     search = ["condition", *SPOT]
     positions = materialize(searching_positions(positions))
     index = RadiusIndex(pois.groupBy(search).agg(F.count("*").alias("weight")), ["condition"])
+    spots = materialize(positions.select(search).distinct().withColumn("spot_no", F.monotonically_increasing_id()))
     summaries = (
-        index.pairs(spread(positions.select(search).distinct(), *search), radius_m)
-        .groupBy(search)
+        index.pairs(spread(spots, "spot_no"), radius_m)
+        .groupBy("spot_no")
         .agg(
             F.sum("weight").alias("poi_count"),
             (F.sum(F.col("weight") * F.col("distance_m")) / F.sum("weight")).alias("mean_distance_m"),
@@ -44,8 +45,8 @@ def summarise_within(positions: DataFrame, pois: DataFrame, radius_m: float = 10
             F.max("place_lon").alias("max_lon"),
         )
     )
-    answered = positions.join(lookup_table(summaries), search, "left").fillna(0, ["poi_count"])
-    return answered.select("position_id", *summaries.drop(*SPOT).columns)
+    answered = positions.join(lookup_table(spots.join(summaries, "spot_no")), search, "left").fillna(0, ["poi_count"])
+    return answered.select("position_id", "condition", *summaries.drop("spot_no").columns)
 
 
 def nearest_wanted(positions: DataFrame, pois: DataFrame, count: int = 5) -> DataFrame:

@@ -24,7 +24,7 @@ def _replay(spark: SparkSession, tables: str, feeds: list[str], job: Callable[..
     inbox, writer = job_folder(spark, "inbox"), None
     for _ in deliver_in_order({name: read_table(spark, tables, name) for name in feeds}, inbox):
         writer = writer or job(*(read_feed(spark, inbox, name) for name in feeds))
-        catch_up(writer)
+        catch_up(spark, writer)
 
 
 def stream_poi_store(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,8 +7,9 @@ import math
 import tempfile
 import uuid
 import weakref
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -24,7 +25,7 @@ _WORD_BYTES = 8
 _materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
 
-def open_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def open_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session suited to these jobs. Without ``master``, ``spark-submit`` decides where it runs."""
     defaults = {
         "spark.ui.enabled": "false",
@@ -34,10 +35,26 @@ def open_session(master: str | None = None, settings: Mapping[str, str] | None =
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    builder = SparkSession.builder.appName("placegrid").config(map={**defaults, **(settings or {})})
+    builder = SparkSession.builder.appName("placegrid").config(map={**defaults, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @functools.cache
 def _single_machine_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="placegrid-", ignore_cleanup_errors=True)

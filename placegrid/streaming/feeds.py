@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from placegrid.runtime import settings
 from placegrid.sources.tables import SCHEMAS
 
 ARRIVAL_COLUMNS = {"node_changes": "published_at", "user_positions": "received_at", "selection_requests": "received_at"}
@@ -21,9 +22,19 @@ def read_feed(spark: SparkSession, inbox: str, name: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[name]).parquet(f"{inbox}/{name}")
 
 
-def catch_up(writer: DataStreamWriter) -> None:
-    """Process everything that has arrived since the stream last ran, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
+    """Process everything that has arrived since the stream last ran, then stop.
+
+    Every partition of a stream's state writes files in every batch, so a new stream gets one per core and not the
+    far larger number that suits batch shuffles. State expires with the next data, so empty batches are not run.
+    """
+    for_stream = {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+    with settings(spark, for_stream):
+        query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def deliver_in_order(feeds: Mapping[str, DataFrame], inbox: str, deliveries: int = 3) -> Iterator[int]:

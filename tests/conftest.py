@@ -9,9 +9,9 @@ from pyspark.sql import SparkSession
 
 from placegrid.operators.containment import RegionIndex
 from placegrid.operators.countries import index_countries
-from placegrid.runtime import open_session
+from placegrid.runtime import open_session, settings
 from tests.rows import two_countries
-from tests.support import AS_IF_HUGE, settings
+from tests.support import AS_IF_HUGE
 
 
 @pytest.fixture(scope="session")

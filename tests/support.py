@@ -1,18 +1,17 @@
-"""Comparing results, changing settings, and running the jobs' plain SQL."""
+"""Comparing results, reading plans, and running the jobs' plain SQL."""
 
 from __future__ import annotations
 
 import io
 from collections import Counter
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from placegrid.runtime import BROADCAST_LIMIT_SETTING
 
@@ -23,22 +22,6 @@ AS_IF_HUGE = {
 }
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def bag(frame: DataFrame, *columns: str) -> Counter:
     """The rows, or the given columns of them, as a multiset of tuples."""
     return Counter(tuple(row) for row in frame.select(*columns or "*").collect())

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from placegrid.functions.polygons import area_km2, element_counts
 from placegrid.operators.outlines import attach_geometry, outline_rings, ring_edges
+from placegrid.runtime import settings
 from tests.rows import box, frame, regions
-from tests.support import bag, settings
+from tests.support import bag
 
 RING = "[[0,0],[4,0],[4,4]]"
 POLYGON = f'{{"type":"Polygon","coordinates":[{RING}]}}'

@@ -11,8 +11,9 @@ from placegrid.operators.containment import RegionIndex
 from placegrid.operators.ordering import first_rows
 from placegrid.operators.proximity import RadiusIndex
 from placegrid.plans.catalog import jobs
+from placegrid.runtime import settings
 from tests.rows import box, frame, points, regions
-from tests.support import plan_of, settings
+from tests.support import plan_of
 
 EAGER_SKEW_SPLITS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",

@@ -7,11 +7,12 @@ import pytest
 from placegrid import cli
 from placegrid.plans.catalog import jobs
 from placegrid.plans.store import read_borders
+from placegrid.runtime import settings
 from placegrid.sources import border_files, payloads, poi_store
 from placegrid.sources.poi_store import STORE_SCHEMA, read_pois, read_selection
 from placegrid.sources.stores import write_store
 from tests.rows import AT_SEA, IN_GREECE, IN_ITALY, box, edit, frame, multipolygon, node, polygon, table
-from tests.support import bag, plan_of, settings
+from tests.support import bag, plan_of
 
 ODD_NAMES = ["united kingdom", "a/b", "100%", "x=y", "{brace}", "*", "2024", "ísland"]
 

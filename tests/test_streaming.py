@@ -4,12 +4,13 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from placegrid.runtime import settings
 from placegrid.sources import live_tables
 from placegrid.sources.versioned import VersionedTables, updating
 from placegrid.streaming import edits, lookups, positions
 from placegrid.streaming.feeds import catch_up, read_feed
 from tests.rows import AT_SEA, IN_GREECE, IN_ITALY, START, edit, frame, node, position, request, table
-from tests.support import bag, settings
+from tests.support import bag
 
 POIS = "id long, country string, condition string, latitude double, longitude double"
 
@@ -27,7 +28,7 @@ class Site:
     def deliver(self, writer, **feeds):
         for name, rows in feeds.items():
             table(self.spark, name, rows).write.mode("append").parquet(str(self.inbox / name))
-        catch_up(writer)
+        catch_up(self.spark, writer)
 
     def rows(self, stored, *columns):
         return bag(VersionedTables(self.spark, self.root).read(stored).selectExpr(*columns))
@@ -53,7 +54,7 @@ def test_a_batch_that_is_run_again_counts_once(site, countries, monkeypatch, sto
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
         patch.setattr(VersionedTables, "publish", stop)
         site.deliver(writer, node_changes=[edit(1, 1, IN_ITALY, "amenity=bar"), edit(1, 2, IN_ITALY), edit(2, 1, None)])
-    catch_up(writer)
+    site.deliver(writer)
     assert site.rows(edits.ACTIVITY, "*") == Counter(
         [(date(1970, 1, 1), "italy", 2, 0, 1, 2), (date(1970, 1, 1), "-", 1, 1, 0, 1)]
     )
