@@ -39,22 +39,12 @@ from placegrid.operators.winding_grid import (
     ring_pieces,
     winding_number,
 )
-from placegrid.runtime import (
-    fits_broadcast,
-    lookup_table,
-    materialize,
-    reserve_columns,
-    size_in_bytes,
-    spread,
-    task_count,
-    with_column_once,
-)
+from placegrid.runtime import lookup_table, materialize, reserve_columns, spread, task_count, with_column_once
 
 SPOT = ["latitude", "longitude"]
 MAX_REGIONS_ON_ONE_GRID = 1024
 
 _VERTICES_PER_TASK = 200_000
-_EDGE_BYTES = 48
 _WORKING_COLUMNS = ("grid_level", "cell", "pieces", "settled", "region")
 
 
@@ -129,9 +119,9 @@ METHODS = (*INDEXED_METHODS, "diagonal_ray")
 class RegionIndex:
     """Outlines prepared for any number of point lookups.
 
-    A few regions, such as countries, share one grid with one row per cell. It is broadcast, so points are
-    answered where they are read, without a shuffle. Many regions, such as towns, or a grid that measures too
-    large for that, get a row per region and cell, on a grid that suits each region's own size.
+    A few regions, such as countries, share one grid with one row per cell, so that a single join answers a point.
+    Many regions, such as towns, get a row per region and cell, on a grid that suits each region's own size. Either
+    table is broadcast if it measures small enough, and the points then need no shuffle to meet it.
     """
 
     def __init__(self, outlines: DataFrame, method: str = "winding") -> None:
@@ -141,64 +131,28 @@ class RegionIndex:
         if self._method.move_vertex is not _unchanged:
             outlines = outlines.withColumn("polygons", map_ordinates(F.col("polygons"), self._method.move_vertex))
 
-        measured = outlines.select("region", "polygons", *outline_measures())
+        measured = materialize(outlines.select("region", "polygons", *outline_measures()))
         # Only even levels are used, because a point has to look once on each level.
-        self._outlines = materialize(measured).withColumn("level", grid_level(F.col).bitwiseAND(-2))
-        self._summary = self._outlines.agg(
+        own_level = grid_level(F.col).bitwiseAND(-2)
+        summary = measured.agg(
             F.count("*").alias("regions"),
             F.coalesce(F.sum("vertices"), F.lit(0)).alias("vertices"),
             grid_level(F.sum).alias("shared_level"),
-            F.collect_set("level").alias("own_levels"),
+            F.collect_set(own_level).alias("own_levels"),
         ).first()
-        self._tasks = task_count(outlines.sparkSession, self._summary.vertices, _VERTICES_PER_TASK)
-        self._shared_grid = self._build_shared_grid()
-        self._own_grids = self._build_own_grids() if self._shared_grid is None else None
-
-    def _build_shared_grid(self) -> DataFrame | None:
-        """One broadcast row per cell, or None if the regions are too many or the grid too large for that."""
-        spark, least_bytes = self._outlines.sparkSession, self._summary.vertices * _EDGE_BYTES
-        if self._summary.regions > MAX_REGIONS_ON_ONE_GRID or not fits_broadcast(spark, least_bytes):
-            return None
-        grid = materialize(
-            ring_pieces(self._outlines.withColumn("level", F.lit(self._summary.shared_level)), self._tasks)
-            .repartition(self._tasks, "cell")
-            .groupBy("cell")
-            .agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
-            .withColumns(self._method.cell_contents)
-        )
-        return F.broadcast(grid) if fits_broadcast(spark, size_in_bytes(grid)) else None
-
-    def _build_own_grids(self) -> DataFrame:
-        """One row per cell and region, with that region's ``pieces``."""
-        return lookup_table(
-            ring_pieces(self._outlines, self._tasks)
-            .repartition(self._tasks, "cell", "region")
-            .groupBy("cell", "region")
-            .agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
-        )
-
-    def _on_shared_grid(self, points: DataFrame) -> tuple[DataFrame, Column]:
-        placed = (
-            points.withColumn("grid_level", F.lit(self._summary.shared_level))
-            .withColumn("cell", self._method.cell)
-            .join(self._shared_grid, "cell", "left")
-        )
-        return placed, F.coalesce("settled", self._method.holders)
+        self._shared = summary.regions <= MAX_REGIONS_ON_ONE_GRID
+        self._levels = [summary.shared_level] if self._shared else sorted(summary.own_levels)
+
+        tasks = task_count(outlines.sparkSession, summary.vertices, _VERTICES_PER_TASK)
+        level, key = (F.lit(summary.shared_level), ["cell"]) if self._shared else (own_level, ["cell", "region"])
+        pieces = ring_pieces(measured.withColumn("level", level), tasks).repartition(tasks, *key)
+        grid = pieces.groupBy(key).agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
+        self._grid = lookup_table(grid.withColumns(self._method.cell_contents) if self._shared else grid)
 
     def matches(self, points: DataFrame) -> DataFrame:
         """One row per point and ``region`` that holds it."""
-        reserve_columns(points, *_WORKING_COLUMNS)
-        if self._shared_grid is not None:
-            placed, holders = self._on_shared_grid(points.where(valid_coordinates()))
-            return placed.select(*points.columns, F.explode(holders).alias("region"))
-        levels = F.lit(sorted(self._summary.own_levels)).cast("array<int>")
-        return (
-            points.where(valid_coordinates())
-            .withColumn("grid_level", F.explode(levels))
-            .withColumn("cell", self._method.cell)
-            .join(self._own_grids, "cell")
-            .select(*points.columns, F.explode(self._method.holders).alias("region"))
-        )
+        placed, holders = self._on_grid(points.where(valid_coordinates()), "inner")
+        return placed.select(*points.columns, F.explode(holders).alias("region"))
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add to every point the highest ``region`` that holds it, or null."""
@@ -211,12 +165,22 @@ class RegionIndex:
         """
         return self._with_answer(points, "regions", _unchanged, F.sort_array(F.collect_list("region")))
 
+    def _on_grid(self, points: DataFrame, how: str) -> tuple[DataFrame, Column]:
+        """The points joined to their cells, and the expression for the regions there that hold them."""
+        reserve_columns(points, *_WORKING_COLUMNS)
+        if self._shared:
+            level, holders = F.lit(self._levels[0]), F.coalesce("settled", self._method.holders)
+        else:
+            level, holders = F.explode(F.lit(self._levels).cast("array<int>")), self._method.holders
+        in_cells = points.withColumn("grid_level", level).withColumn("cell", self._method.cell)
+        return in_cells.join(self._grid, "cell", how), holders
+
     def _with_answer(
         self, points: DataFrame, name: str, from_array: Callable[[Column], Column], from_rows: Column
     ) -> DataFrame:
-        reserve_columns(points, name, *_WORKING_COLUMNS)
-        if self._shared_grid is not None:
-            placed, holders = self._on_shared_grid(points)
+        reserve_columns(points, name)
+        if self._shared:
+            placed, holders = self._on_grid(points, "left")
             return with_column_once(placed, name, from_array(holders)).select(*points.columns, name)
         answers = self.matches(distinct_spots(points)).groupBy(SPOT).agg(from_rows.alias(name))
         return points.join(lookup_table(answers), SPOT, "left").select(*points.columns, name)

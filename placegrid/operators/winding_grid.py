@@ -14,15 +14,16 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placegrid.functions.arrays import bind, sum_of
+from placegrid.functions.arrays import sum_of
 from placegrid.functions.plane import Segment, ring_segments
 from placegrid.operators.outlines import outline_rings, ring_edges
 
 CELLS_PER_VERTEX = 4
 
+_RING_ROW = ("region", "part_no", "ring_no", "row")
 _COARSEST_LEVEL, _FINEST_LEVEL = -8, 20
 _AXIS_CELLS = 2**29
 _ROUNDING_MARGIN = 1e-9
@@ -86,7 +87,6 @@ def _passage() -> Column:
     lower_x = F.when(horizontal, edge.x1).otherwise(edge.x_at(F.greatest(south, row / scale)))
     upper_x = F.when(horizontal, edge.x2).otherwise(edge.x_at(F.least(north, (row + 1) / scale)))
     return F.struct(
-        edge.as_struct().alias("edge"),
         F.floor((F.least(lower_x, upper_x) - _ROUNDING_MARGIN) * scale).alias("first"),
         F.floor((F.greatest(lower_x, upper_x) + _ROUNDING_MARGIN) * scale).alias("last"),
         ((start_row < row).cast("int") - (end_row < row).cast("int")).alias("rise"),
@@ -95,51 +95,63 @@ def _passage() -> Column:
     )
 
 
-def _cell_edges(local: Column, column: Column) -> Column:
-    """The edges through a cell, each continued due north from any end that lies farther east in the same row.
+@cache
+def _cell_edges() -> Column:
+    """An edge through the cell in ``column``, continued due north from any end that lies farther east in its row.
 
     ``beyond`` counts the eastern edges at the row's southern side. Higher up, their count changes only where
     they join an edge of this cell, and the continuations make exactly those changes.
     """
-    far = F.lit(_OFF_THE_MAP)
-    leaving = F.filter(local, lambda passage: passage["end_column"] > column)["edge"]
-    arriving = F.filter(local, lambda passage: passage["start_column"] > column)["edge"]
-    return F.concat(
-        local["edge"],
-        F.transform(leaving, lambda edge: Segment(far, edge["y2"], far, far).as_struct()),
-        F.transform(arriving, lambda edge: Segment(far, far, far, edge["y1"]).as_struct()),
+    edge, far, column = Segment.in_columns(), F.lit(_OFF_THE_MAP), F.col("column")
+    onward = F.when(F.col("passage.end_column") > column, Segment(far, edge.y2, far, far).as_struct())
+    leading_in = F.when(F.col("passage.start_column") > column, Segment(far, far, far, edge.y1).as_struct())
+    return F.array_compact(F.array(edge.as_struct(), onward, leading_in))
+
+
+def _cells_with_edges(outlines: DataFrame, tasks: int) -> DataFrame:
+    """Per ring and cell that it passes: its ``edges`` there, and the ``rise`` of those that reach no farther west."""
+    ends_here = F.col("passage.first") == F.col("column")
+    return (
+        ring_edges(outline_rings(outlines.select("region", "level", "polygons")))
+        .withColumn("row", F.explode(F.sequence(*_rows_of_ends())))
+        .repartition(tasks, *_RING_ROW)
+        .withColumn("passage", _passage())
+        .withColumn("column", F.explode(F.sequence("passage.first", "passage.last")))
+        .groupBy(*_RING_ROW, "level", "column")
+        .agg(
+            F.flatten(F.collect_list(_cell_edges())).alias("edges"),
+            F.sum(F.when(ends_here, F.col("passage.rise")).otherwise(0)).alias("rise"),
+        )
     )
 
 
 @cache
-def _piece() -> Column:
-    """What the cell in ``column`` keeps of a ring, from the ``passages`` of the ring's edges through its row."""
-    passages, column = F.col("passages"), F.col("column")
-    local = F.filter(passages, lambda passage: column.between(passage["first"], passage["last"]))
-    return F.struct(
+def _piece_columns() -> tuple[Column, ...]:
+    """The cell in ``filled_column``, which is either the one with the edges or one of the bare cells west of it."""
+    has_edges = F.col("filled_column") == F.col("column")
+    piece = F.struct(
         F.struct("region", "part_no").alias("part"),
         "ring_no",
-        sum_of(passages, lambda p: F.when(p["first"] > column, p["rise"]).otherwise(0), "int").alias("beyond"),
-        bind(local, lambda found: _cell_edges(found, column)).alias("edges"),
+        (F.col("to_west") - F.when(has_edges, F.col("rise")).otherwise(0)).cast("int").alias("beyond"),
+        F.when(has_edges, F.col("edges")).otherwise(F.array()).alias("edges"),
     )
+    cell = _cell_key(F.col("level"), F.col("row"), F.col("filled_column"))
+    return cell.alias("cell"), F.col("region"), piece.alias("piece")
 
 
 def ring_pieces(outlines: DataFrame, tasks: int) -> DataFrame:
     """One row of ``cell``, ``region`` and ``piece`` for each ring and each cell that it touches or surrounds.
 
-    ``outlines`` needs ``region``, ``polygons`` and a grid ``level``. Pieces sort by region, part and ring.
+    ``outlines`` needs ``region``, ``polygons`` and a grid ``level``. Pieces sort by region, part and ring. Summing
+    the rises along a row from the east gives the winding number of the bare cells between those with edges.
     """
-    ring_row = ["region", "part_no", "ring_no", "row"]
-    cell = _cell_key(F.col("level"), F.col("row"), F.col("column"))
+    from_east = Window.partitionBy(*_RING_ROW).orderBy(F.desc("column"))
+    first_filled = F.when(F.col("to_west") != 0, F.col("next_column") + 1).otherwise(F.col("column"))
     return (
-        ring_edges(outline_rings(outlines.select("region", "level", "polygons")))
-        .withColumn("row", F.explode(F.sequence(*_rows_of_ends())))
-        .repartition(tasks, *ring_row)
-        .groupBy(*ring_row, "level")
-        .agg(F.collect_list(_passage()).alias("passages"))
-        .withColumn("column", F.explode(F.sequence(F.array_min("passages.first"), F.array_max("passages.last"))))
-        .select(cell.alias("cell"), "region", F.explode(F.array(_piece())).alias("piece"))
-        .where((F.col("piece.beyond") != 0) | (F.size("piece.edges") > 0))
+        _cells_with_edges(outlines, tasks)
+        .withColumns({"to_west": F.sum("rise").over(from_east), "next_column": F.lead("column").over(from_east)})
+        .withColumn("filled_column", F.explode(F.sequence(first_filled, "column")))
+        .select(*_piece_columns())
     )
 
 

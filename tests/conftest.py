@@ -62,3 +62,12 @@ def either_plan(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator
     """Run a test with the plans for small data and with those for large data."""
     with settings(spark, AS_IF_HUGE if request.param == "shuffled" else {}):
         yield
+
+
+@pytest.fixture(params=["one grid, broadcast", "one grid, shuffled", "own grids, shuffled"])
+def any_grid(request: pytest.FixtureRequest, spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Run a test with the region index for few regions, small and large, and with that for many."""
+    if request.param.startswith("own grids"):
+        monkeypatch.setattr("placegrid.operators.containment.MAX_REGIONS_ON_ONE_GRID", -1)
+    with settings(spark, AS_IF_HUGE if request.param.endswith("shuffled") else {}):
+        yield

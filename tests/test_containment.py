@@ -57,7 +57,7 @@ def test_each_method_on_the_boundary_of_a_square(spark, method):
 
 
 @pytest.mark.parametrize("method", METHODS)
-def test_the_index_agrees_with_testing_every_edge(spark, either_plan, method):
+def test_the_index_agrees_with_testing_every_edge(spark, any_grid, method):
     shapes = tangled_shapes(METHODS.index(method))
     spots = [(x / 4, y / 4) for x in range(-14, 15) for y in range(-14, 15)] + [(0.25, 0.25)] * 3
     found = bag(containment_join(points(spark, spots), regions(spark, shapes), method), "id", "region")
@@ -66,7 +66,7 @@ def test_the_index_agrees_with_testing_every_edge(spark, either_plan, method):
             assert found[at, region] == shape_holds(parts, spot, method), (spot, region)
 
 
-def test_assigning_keeps_every_row_and_takes_the_highest_region(spark, either_plan):
+def test_assigning_keeps_every_row_and_takes_the_highest_region(spark, any_grid):
     hole = box(1, 1, 3, 3)
     shapes = {1: [[hole]], 2: [[SQUARE, hole]], 3: [[box(4, 0, 8, 4)]], 4: [[box(7, 0, 9, 1)]]}
     rows = points(spark, [(2, 1.5), (0.5, 0.5), (0.5, 0.5), (4, 2), (7.5, 0.5), (20, 20), *UNUSABLE])
@@ -91,14 +91,14 @@ def test_join_types_divide_the_points(spark):
     assert with_unmatched == Counter([(0, 1), (0, 2), (1, None), (2, None)])
 
 
-def test_shapes_at_the_rim_of_the_map_and_specks(spark, either_plan):
+def test_shapes_at_the_rim_of_the_map_and_specks(spark, any_grid):
     speck = box(10, 10, 10 + 1e-8, 10 + 1e-8)
     outlines = regions(spark, {1: [[box(-180, -90, 180, 90)]], 2: [[speck]], 3: [[[(3, 3)] * 3]]})
     rows = points(spark, [(-180, -90), (180, 0), (179.9999999, 89.9999999), (10 + 5e-9, 10 + 5e-9), (3, 3)])
     assert bag(RegionIndex(outlines).assign(rows), "id", "region") == Counter(enumerate([1, None, 1, 2, 1]))
 
 
-def test_without_outlines_nothing_is_held(spark, either_plan):
+def test_without_outlines_nothing_is_held(spark, any_grid):
     assert bag(RegionIndex(regions(spark, {})).assign(points(spark, [(1, 1)])), "region") == Counter([(None,)])
 
 

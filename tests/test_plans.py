@@ -49,19 +49,25 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
     assert "row_number(), 5, Partial" in plan_of(first_rows(crowd_on_one_spot(spark), ["latitude"], ["id"], 5))
 
 
-@pytest.mark.parametrize("search", ["matches", "assign", "radius"])
-def test_a_hot_spot_is_split_when_the_other_side_is_too_large_to_broadcast(spark, as_if_huge, search):
-    crowd = crowd_on_one_spot(spark)
-    if search == "radius":
-        found = RadiusIndex(points(spark, [(at / 9, at / 9) for at in range(200)]).drop("id")).pairs(crowd, 100)
-    else:
-        index = RegionIndex(regions(spark, {at: [[box(at, at, at + 1, at + 1)]] for at in range(25)}))
-        found = getattr(index, search)(crowd)
-    with settings(spark, EAGER_SKEW_SPLITS):
+def assert_hot_spot_is_split(found):
+    with settings(found.sparkSession, EAGER_SKEW_SPLITS):
         assert found.toArrow().num_rows >= 45_000
     assert "skew=true" in plan_of(found)
 
 
+@pytest.mark.parametrize("search", [RegionIndex.matches, RegionIndex.assign])
+@pytest.mark.parametrize("regions_on_one_grid", [0, 100])
+def test_a_shuffled_containment_join_splits_a_hot_spot(spark, as_if_huge, monkeypatch, search, regions_on_one_grid):
+    monkeypatch.setattr("placegrid.operators.containment.MAX_REGIONS_ON_ONE_GRID", regions_on_one_grid)
+    index = RegionIndex(regions(spark, {at: [[box(at, at, at + 1, at + 1)]] for at in range(25)}))
+    assert_hot_spot_is_split(search(index, crowd_on_one_spot(spark)))
+
+
+def test_a_shuffled_radius_search_splits_a_hot_spot(spark, as_if_huge):
+    index = RadiusIndex(points(spark, [(at / 9, at / 9) for at in range(200)]).drop("id"))
+    assert_hot_spot_is_split(index.pairs(crowd_on_one_spot(spark), 100))
+
+
 def test_a_table_is_broadcast_only_if_it_measures_small_enough(spark):
     def plan_with(text: str) -> str:
         side = frame(spark, "id long, notes array<struct<text:string>>", [(1, [(text,)] * 10), (2, None)])

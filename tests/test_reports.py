@@ -68,7 +68,7 @@ def test_repeated_keys_and_values_count_a_node_once(spark):
     assert bag(tag_reports.missed_values(nodes)) == Counter([("Bar; bar;CAFE", "bar", 1), ("Bar; bar;CAFE", "cafe", 1)])
 
 
-def test_copied_and_empty_towns_each_get_their_counts(spark, either_plan):
+def test_copied_and_empty_towns_each_get_their_counts(spark, any_grid):
     outline = polygon(box(4, 4, 6, 6))
     towns = [(1, "A", 500, outline), (2, "A", 0, outline), (3, None, None, polygon(box(0, 0, 1, 1))), (4, "B", 9, None)]
     pois = find_pois(table(spark, "nodes", [node(1, IN_ITALY, BAR)] * 2 + [node(2, IN_ITALY, BAR)]))
