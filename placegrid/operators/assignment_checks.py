@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placegrid.functions.plane import SEGMENT_COLUMNS
-from placegrid.functions.sphere import valid_coordinates
+from placegrid.functions.sphere import SPOT, valid_coordinates
 from placegrid.functions.tags import category, has_category, tag_count, tag_keys, tag_value
-from placegrid.operators.containment import SPOT, RegionIndex
+from placegrid.operators.containment import RegionIndex
 from placegrid.operators.countries import in_countries, index_countries, locate_pois, with_country
 from placegrid.operators.nodes import find_pois
 from placegrid.operators.outlines import outline_rings, ring_edges

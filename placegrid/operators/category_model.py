@@ -13,12 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placegrid.functions.names import clean_name
+from placegrid.functions.numbers import FOLDS, fold_of
 from placegrid.functions.tags import text_tags
 from placegrid.runtime import lookup_table, materialize
 from placegrid.vocabulary import CATEGORIES
 
-FOLDS = 5
-
 _PRIOR_CLUE = "prior"
 _PSEUDO_COUNT = 2.0
 _WEIGHT_UNIT = 1e6
@@ -36,8 +35,7 @@ def with_clues(pois: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataF
     visible = F.filter(text_tags(), lambda tag: tag["value"].isNull() | ~tag["value"].isin(*categories))
     found = F.coalesce(F.array_compact(F.flatten(F.transform(visible, clues_of))), F.array())
     clues = F.array_distinct(F.array_prepend(found, _PRIOR_CLUE))
-    fold = F.pmod("id", F.lit(FOLDS)).cast("int")
-    return pois.select("id", fold.alias("fold"), "condition", clues.alias("clues")).distinct()
+    return pois.select("id", fold_of("id"), "condition", clues.alias("clues")).distinct()
 
 
 def train_fold_models(examples: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:

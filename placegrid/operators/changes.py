@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placegrid.functions.sphere import great_circle_m
+from placegrid.functions.sphere import SPOT, great_circle_m
 from placegrid.functions.tags import category
-from placegrid.operators.containment import SPOT, RegionIndex
+from placegrid.operators.containment import RegionIndex
 from placegrid.operators.countries import locate_pois, with_country
 from placegrid.operators.ordering import first_rows, with_last_before
 from placegrid.runtime import lookup_table, materialize

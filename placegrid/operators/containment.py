@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from placegrid.functions.plane import Segment
 from placegrid.functions.polygons import map_ordinates, without_holes
-from placegrid.functions.sphere import valid_coordinates
+from placegrid.functions.sphere import SPOT, valid_coordinates
 from placegrid.operators.diagonal_ray import diagonal_ray_matches
 from placegrid.operators.winding_grid import (
     cell_of,
@@ -41,7 +41,6 @@ from placegrid.operators.winding_grid import (
 )
 from placegrid.runtime import lookup_table, materialize, reserve_columns, spread, task_count, with_column_once
 
-SPOT = ["latitude", "longitude"]
 MAX_REGIONS_ON_ONE_GRID = 1024
 
 _VERTICES_PER_TASK = 200_000

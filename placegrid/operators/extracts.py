@@ -10,8 +10,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placegrid.functions.sphere import valid_coordinates
-from placegrid.operators.containment import INDEXED_METHODS, SPOT, RegionIndex
+from placegrid.functions.sphere import SPOT, valid_coordinates
+from placegrid.operators.containment import INDEXED_METHODS, RegionIndex
 from placegrid.operators.countries import country_regions
 from placegrid.operators.diagonal_ray import diagonal_ray_matches
 from placegrid.runtime import materialize, side_by_side

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placegrid.functions.numbers import ratio
 from placegrid.functions.polygons import area_km2
 from placegrid.functions.tags import filled_keys, has_category
 from placegrid.operators.containment import RegionIndex
@@ -22,11 +23,6 @@ STALE_AFTER = timedelta(days=1825)
 _SKETCH_BITS = 15
 
 
-def ratio(scale: int, count: str, divisor: str) -> Column:
-    """``scale * count / divisor``, or null unless the divisor is positive."""
-    return F.when(F.col(divisor) > 0, scale * F.col(count) / F.col(divisor))
-
-
 def poi_density(pois: DataFrame, borders: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
     """Per border and category, zeros included: the POIs, and their number per area and per inhabitant."""
     counts = pois.groupBy("geonameid", "condition").agg(F.count_distinct("id").alias("pois"))

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placegrid.functions.sphere import valid_coordinates
+from placegrid.functions.sphere import SPOT, valid_coordinates
 from placegrid.functions.tags import tag_keys, tag_value
-from placegrid.operators.containment import SPOT
 from placegrid.operators.proximity import NearestIndex, RadiusIndex
 from placegrid.runtime import lookup_table, materialize, spread
 from placegrid.vocabulary import CATEGORIES, CATEGORY_GROUPS

@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placegrid.functions.numbers import ratio
 from placegrid.functions.polygons import area_km2
-from placegrid.operators.containment import SPOT, RegionIndex
-from placegrid.operators.mapping_reports import ratio
+from placegrid.functions.sphere import SPOT
+from placegrid.operators.containment import RegionIndex
 from placegrid.operators.outlines import valid_outlines
-from placegrid.runtime import lookup_table, materialize, spread
+from placegrid.runtime import lookup_table, materialize, spread, widen_scan
 from placegrid.vocabulary import CATEGORIES
 
 
@@ -24,7 +25,7 @@ def index_shapes(shapes: DataFrame, id_column: str) -> RegionIndex:
 def with_own_province(pois: DataFrame, provinces: DataFrame) -> DataFrame:
     """Add ``province_id`` and ``province``: the highest province that holds a POI and has the POI's ``geonameid``."""
     region = F.struct("province_id", "geonameid", F.col("name").alias("province"))
-    index = RegionIndex(valid_outlines(spread(provinces, "province_id")).withColumn("region", region))
+    index = RegionIndex(valid_outlines(widen_scan(provinces, "province_id")).withColumn("region", region))
     own = F.array_max(F.filter("regions", lambda province: province["geonameid"] == F.col("geonameid")))
     return index.with_regions(pois).withColumn("own", own).select(*pois.columns, "own.province_id", "own.province")
 

@@ -12,11 +12,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placegrid.functions.numbers import FOLDS, fold_of
 from placegrid.runtime import materialize
 from placegrid.vocabulary import CATEGORIES
 
-FOLDS = 5
-
 _TOWNS_PER_TASK = 250_000
 _RIDGE = 1e-3
 _SMALLEST_AREA_KM2 = 0.01
@@ -67,10 +66,10 @@ def _fit_without_each_fold(towns: DataFrame) -> list[list[float]]:
 def expected_pois(towns: DataFrame, min_expected: float = 5.0) -> DataFrame:
     """Per inhabited town, the POIs expected from its population and area, and whether it has under half of them.
 
-    Each town is judged by a model that has not seen its ``fold``.
+    Each town is assessed by a model that has not seen its ``fold``.
     """
-    fold = F.pmod("town_id", F.lit(FOLDS)).cast("int").alias("fold")
-    towns = materialize(towns.where(F.col("population") > 0).select("town_id", fold, "pois", "population", "area_km2"))
+    inhabited = towns.where(F.col("population") > 0)
+    towns = materialize(inhabited.select("town_id", fold_of("town_id"), "pois", "population", "area_km2"))
     slopes = F.array(*map(F.lit, _fit_without_each_fold(towns)))[F.col("fold")]
     logarithm = sum(slopes[at] * term for at, term in enumerate(_size_terms()))
     expected = F.expm1(F.least(F.greatest(logarithm, F.lit(0.0)), F.lit(math.log(2**63))))

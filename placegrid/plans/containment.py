@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placegrid.functions.sphere import coordinates_if_valid, valid_coordinates
+from placegrid.functions.sphere import SPOT, coordinates_if_valid, valid_coordinates
 from placegrid.operators import extracts, plane_joins
-from placegrid.operators.containment import SPOT, containment_join
+from placegrid.operators.containment import containment_join
 from placegrid.operators.countries import country_regions, with_country
 from placegrid.operators.outline_checks import RING_KEY
 from placegrid.operators.outlines import valid_outlines, with_envelopes

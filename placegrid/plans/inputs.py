@@ -7,12 +7,13 @@ import functools
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placegrid.operators.containment import SPOT, RegionIndex
+from placegrid.functions.sphere import SPOT
+from placegrid.operators.containment import RegionIndex
 from placegrid.operators.countries import index_countries, locate_pois
 from placegrid.operators.nodes import find_pois
 from placegrid.operators.outlines import country_borders, outline_rings, valid_outlines
 from placegrid.operators.regions import count_pois_in_towns
-from placegrid.runtime import spread
+from placegrid.runtime import widen_scan
 from placegrid.sources.tables import read_table
 
 LAYERS = {"country": "geonameid", "province": "province_id", "town": "town_id"}
@@ -34,14 +35,14 @@ def countries(spark: SparkSession, tables: str) -> RegionIndex:
 
 
 def shapes(spark: SparkSession, tables: str) -> DataFrame:
-    """The ``geojson`` text of all three layers by ``layer`` and ``shape_id``, spread out for parsing."""
+    """The ``geojson`` text of all three layers by ``layer`` and ``shape_id``."""
     layers = (
         read_table(spark, tables, f"{layer}_shapes").select(
             F.lit(layer).alias("layer"), F.col(id_column).alias("shape_id"), "geojson"
         )
         for layer, id_column in LAYERS.items()
     )
-    return spread(functools.reduce(DataFrame.union, layers), "layer", "shape_id")
+    return widen_scan(functools.reduce(DataFrame.union, layers), "layer", "shape_id")
 
 
 def rings(spark: SparkSession, tables: str) -> DataFrame:

@@ -14,7 +14,7 @@ from placegrid.operators.outline_checks import RING_KEY, meeting_edges, outline_
 from placegrid.operators.outlines import attach_geometry, ring_edges, valid_outlines
 from placegrid.operators.simplify import simplified_vertices
 from placegrid.plans import inputs
-from placegrid.runtime import spread
+from placegrid.runtime import spread, widen_scan
 from placegrid.sources.tables import read_table
 
 TOWN_TOLERANCE_DEGREES = 0.0005
@@ -69,7 +69,7 @@ def simplify_borders(spark: SparkSession, tables: str) -> DataFrame:
 
 def town_country_overlaps(spark: SparkSession, tables: str) -> DataFrame:
     """The countries that each town meets, and whether it lies wholly inside them."""
-    towns = spread(read_table(spark, tables, "town_shapes"), "town_id").withColumnRenamed("town_id", "region")
+    towns = widen_scan(read_table(spark, tables, "town_shapes"), "town_id").withColumnRenamed("town_id", "region")
     overlaps = outline_overlaps(valid_outlines(towns), country_regions(inputs.borders(spark, tables)))
     return overlaps.select(F.col("inner").alias("town_id"), "outer.geonameid", "outer.country", "wholly_inside")
 

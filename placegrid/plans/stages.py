@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from placegrid.functions import tags
 from placegrid.functions.geojson import geojson_text
 from placegrid.functions.polygons import element_counts
+from placegrid.functions.sphere import SPOT
 from placegrid.operators import countries, nodes, outlines
-from placegrid.operators.containment import SPOT
 from placegrid.plans import inputs
 from placegrid.runtime import job_folder
 from placegrid.sources import border_files

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from placegrid.functions.plane import envelope
 from placegrid.functions.polygons import all_vertices, element_counts
+from placegrid.functions.sphere import SPOT
 from placegrid.functions.tags import tag_count, tag_value
 from placegrid.operators.changes import VERSIONED_POI_COLUMNS
-from placegrid.operators.containment import SPOT
 from placegrid.operators.countries import (
     in_countries,
     index_countries,

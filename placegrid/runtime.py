@@ -162,6 +162,12 @@ def spread(frame: DataFrame, *columns: str) -> DataFrame:
     return frame.repartition(tasks, *columns, columns[-1])
 
 
+def widen_scan(scan: DataFrame, *columns: str) -> DataFrame:
+    """Spread a table that has fewer files than there are cores. A larger one is left where it is read."""
+    narrow = len(scan.inputFiles()) < scan.sparkSession.sparkContext.defaultParallelism
+    return spread(scan, *columns) if narrow else scan
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps that each start a chain of small Spark jobs, and return their results in order."""
     _set_checkpoint_folder(spark)

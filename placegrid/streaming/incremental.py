@@ -86,8 +86,8 @@ def update_per_batch(
     spark = stream.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # A stateful stream hands over batches in a session without adaptive execution, which the joins need
-        # against hot keys. The union moves the rows back into the job's own session.
+        # A stream may hand over batches in a session without adaptive execution, which the joins need against
+        # hot keys. The union moves the rows back into the job's own session.
         rows = empty_frame(spark, batch.schema).union(materialize(batch))
         with updating(spark, root) as tables:
             if batch_id > tables.notes.get("batch", -1) and not rows.isEmpty():

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from placegrid.functions.sphere import valid_coordinates
-from placegrid.operators.containment import SPOT
+from placegrid.functions.sphere import SPOT, valid_coordinates
 from placegrid.operators.nearby import as_places
 from placegrid.operators.ordering import with_last_before
 from placegrid.operators.proximity import NearestIndex
