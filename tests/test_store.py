@@ -124,6 +124,14 @@ def test_a_pile_of_equal_rows_is_written_by_many_tasks(spark, tmp_path):
     assert len(list(tmp_path.glob("country=malta/*/*.parquet"))) == 1
 
 
+def test_files_keep_their_sort_order_inside_the_folders(spark, tmp_path):
+    rows = [(at, ODD_NAMES[at % 3], at * 37 % 101, None, "bar", 0.0, 0.0) for at in range(900)]
+    write_store(frame(spark, poi_store.PROVINCE_STORE_SCHEMA, rows), str(tmp_path), sort_by=["province_id"])
+    files = [pq.ParquetFile(file).read()["province_id"].to_pylist() for file in tmp_path.rglob("*.parquet")]
+    assert sum(map(len, files)) == len(rows)
+    assert all(provinces == sorted(provinces) for provinces in files)
+
+
 def test_a_province_lookup_pushes_the_province_into_the_scan(spark, tmp_path):
     rows = [(at, "italy", province, "Same Name", "bar", 0.0, 0.0) for at, province in enumerate([7, 8, None])]
     write_store(frame(spark, poi_store.PROVINCE_STORE_SCHEMA, rows), str(tmp_path), sort_by=["province_id"])
