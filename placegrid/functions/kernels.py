@@ -17,7 +17,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _DISTANCE_TIE = 1e-12
 
 
-def _lowest_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def lowest_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each of ``count`` nodes, the lowest node that the links ``a``-``b`` connect it to."""
     root = np.arange(count)
     while (apart := root[a] != root[b]).any():
@@ -41,7 +41,7 @@ def local_leaders(batches: Iterator[pa.RecordBatch], links_at_once: int) -> Iter
         ranks = np.concatenate([links["rank_a"].to_numpy(), links["rank_b"].to_numpy()])[first]
         by_rank = np.argsort(ranks, kind="stable")
         nodes, ranks = nodes[by_rank], ranks[by_rank]
-        root = _lowest_connected(len(nodes), *np.split(np.argsort(by_rank)[inverse], 2))
+        root = lowest_connected(len(nodes), *np.split(np.argsort(by_rank)[inverse], 2))
         return pa.record_batch({"node": nodes, "rank": ranks[root], "leader": nodes[root]})
 
     held, rows = [], 0

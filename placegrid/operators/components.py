@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placegrid.functions.kernels import local_leaders
-from placegrid.runtime import join_side, materialize, size_in_bytes, written_table
+from placegrid.runtime import join_side, materialize, release, size_in_bytes, written_table
 
 LINKS_AT_ONCE = 1_000_000
 
@@ -44,11 +44,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         leaders = materialize(_merge_into_leaders(links, seed))
         size = size_in_bytes(leaders)
         merges.append((leaders, size))
+        merged = earlier = links
         for end in "ab":
-            links = _relabel(links, end, join_side(leaders, size))
-        links = written_table(links.where(F.col("a") != F.col("b")).distinct())
+            merged = _relabel(merged, end, join_side(leaders, size))
+        links = written_table(merged.where(F.col("a") != F.col("b")).distinct())
+        release(earlier)
         if links.isEmpty():
             break
+    release(links)
 
     final, size = merges.pop()
     for leaders, next_size in reversed(merges):

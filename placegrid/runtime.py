@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import functools
 import math
-import tempfile
+import re
 import uuid
 import weakref
 from collections.abc import Callable, Iterator, Mapping
@@ -17,12 +16,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from placegrid.sources.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_SETTING = "spark.placegrid.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 96 * 2**20
 
 _WORD_BYTES = 8
 _materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+_step_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+_single_machine_folder: str | None = None
 
 
 def open_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
@@ -55,20 +58,21 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
-@functools.cache
-def _single_machine_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="placegrid-", ignore_cleanup_errors=True)
+def set_single_machine_folder(path: str) -> None:
+    """Name the folder for local sessions that were started without a shared one. A cluster never uses it."""
+    global _single_machine_folder
+    _single_machine_folder = path
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a single-machine session may leave it unset."""
+    """The folder that all executors can reach."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not folder and re.fullmatch(r"local(\[.*\])?", context.master):
+        folder = _single_machine_folder
+    if not folder:
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can read and write.")
-    return _single_machine_folder().name
+    return folder.rstrip("/")
 
 
 def job_folder(spark: SparkSession, job: str) -> str:
@@ -99,7 +103,16 @@ def written_table(frame: DataFrame) -> DataFrame:
     """
     path = job_folder(frame.sparkSession, "step")
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _step_folders[stored] = path
+    _materialized.add(stored)
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files behind results of ``written_table`` that no plan will read again."""
+    for table in tables:
+        Folder(table.sparkSession, _step_folders.pop(table)).remove()
 
 
 def _bytes_sql(value: str, kind: DataType) -> str:
@@ -182,6 +195,14 @@ def reserve_columns(frame: DataFrame, *names: str) -> None:
         raise ValueError(f"Rename the input's {', '.join(taken)}: this operator uses such columns itself.")
 
 
+def unused_name(frame: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the input's own columns has."""
+    taken = {name.lower() for name in frame.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
+
+
 def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is computed once per row, however often later filters mention it.
 

@@ -38,6 +38,10 @@ class Folder:
         depth = pattern.count("/") + 1
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in statuses or ())
 
+    def remove(self) -> None:
+        """Delete the folder with all that it holds. Only for folders that this process has made itself."""
+        self._files.delete(self._to_path(self.path), True)
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._to_path(f"{self.path}/{name}"))
