@@ -47,7 +47,7 @@ def refresh_poi_store(spark: SparkSession, tables: str, output: str | None = Non
     for releases in _earlier_and_later(_changes(spark, tables)):
         with updating(spark, root) as stored:
             live_tables.apply_releases(stored, releases, countries)
-    return VersionedTables(spark, root).read(live_tables.POIS)
+    return live_tables.current_pois(VersionedTables(spark, root))
 
 
 def poi_release_diff(spark: SparkSession, tables: str) -> DataFrame:

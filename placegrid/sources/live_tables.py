@@ -6,32 +6,51 @@ together or not at all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placegrid.operators.changes import edited_ids, latest_versions, versioned_pois, winning_edits
+from placegrid.operators.changes import (
+    VERSIONED_POI_COLUMNS,
+    edited_ids,
+    latest_versions,
+    versioned_pois,
+    winning_edits,
+)
 from placegrid.operators.containment import RegionIndex
-from placegrid.operators.selections import viewports
 from placegrid.runtime import materialize
 from placegrid.sources.poi_store import check_lookup
 from placegrid.sources.stores import cluster_rows
 from placegrid.sources.tables import NODE_SCHEMA
-from placegrid.sources.versioned import Table, VersionedTables
+from placegrid.sources.versioned import Partition, Table, VersionedTables
 from placegrid.vocabulary import SELECTION
 
+MERGES_PER_COMPACTION = 16
+MAX_TOMBSTONE_SHARE = 0.25
+
 SNAPSHOT = Table("snapshot", f"{NODE_SCHEMA}, visible boolean")
 EDITS = Table("edits", SNAPSHOT.schema)
 
+# A row that is ``removed`` is a tombstone: it cancels the row with the same id and version.
 POIS = Table(
-    "pois", "id long, version int, latitude double, longitude double, country string, condition string", SELECTION
+    "pois",
+    "id long, version int, latitude double, longitude double, removed boolean, country string, condition string",
+    SELECTION,
 )
 VERSIONS = Table("versions", "id long, version int")
+# The sums are decimals, so that taking a POI out undoes exactly what putting it in did.
 VIEWPORTS = Table(
     "viewports",
     "country string, condition string, poi_count long, center_lat double, center_lon double, "
-    "min_lat double, max_lat double, min_lon double, max_lon double",
+    "min_lat double, max_lat double, min_lon double, max_lon double, "
+    "sum_lat decimal(38,15), sum_lon decimal(38,15), tombstones long",
 )
 
+_AXES = {"lat": "latitude", "lon": "longitude"}
+_SUMS = ("poi_count", "sum_lat", "sum_lon", "tombstones")
+_BOUNDS = {"min_lat": F.min, "max_lat": F.max, "min_lon": F.min, "max_lon": F.max}
+
 
 def load_nodes(tables: VersionedTables, nodes: DataFrame) -> None:
     """Start the node table from a snapshot, unless it has been started before."""
@@ -43,10 +62,12 @@ def merge_changes(tables: VersionedTables, changes: DataFrame) -> None:
     """Merge edits into the node table.
 
     Edits fall all over the id range, so merging them into the snapshot's files would rewrite all of them. The
-    winning edits are kept beside the snapshot instead, until ``compact_nodes``. Deletes stay on record, so that
-    a late, older edit cannot bring a node back.
+    winning edits are kept beside the snapshot instead, and folded into it every ``MERGES_PER_COMPACTION`` merges.
+    Deletes stay on record, so that a late, older edit cannot bring a node back.
     """
     tables.append(EDITS, winning_edits(changes, tables.read(SNAPSHOT).union(tables.read(EDITS))))
+    if len(tables.folders(EDITS)) >= MERGES_PER_COMPACTION:
+        compact_nodes(tables)
 
 
 def _latest_rows(tables: VersionedTables) -> DataFrame:
@@ -65,6 +86,44 @@ def current_nodes(tables: VersionedTables) -> DataFrame:
     return _latest_rows(tables).where("visible").drop("visible")
 
 
+def current_pois(tables: VersionedTables, selections: Collection[Partition] | None = None) -> DataFrame:
+    """The POIs that the store holds now, or those of the given selections."""
+    rows = tables.read(POIS, selections)
+    return rows.where(~F.col("removed")).join(rows.where("removed"), ["id", "version"], "anti").drop("removed")
+
+
+def _as_rows(pois: DataFrame, removed: bool = False) -> DataFrame:
+    return pois.withColumn("removed", F.lit(removed))
+
+
+def _contributions(rows: DataFrame) -> DataFrame:
+    """What each row of ``POIS`` adds to the sums and bounds of its selection."""
+    removed = F.col("removed")
+    sign = F.when(removed, -1).otherwise(1)
+    return rows.select(
+        *SELECTION,
+        sign.alias("poi_count"),
+        *((sign * F.col(column)).cast("decimal(18,15)").alias(f"sum_{axis}") for axis, column in _AXES.items()),
+        removed.cast("long").alias("tombstones"),
+        *(F.when(~removed, _coordinate(bound)).alias(bound) for bound in _BOUNDS),
+    )
+
+
+def _coordinate(bound: str) -> Column:
+    return F.col(_AXES[bound.partition("_")[2]])
+
+
+def _viewports(contributions: DataFrame) -> DataFrame:
+    folds = {**dict.fromkeys(_SUMS, F.sum), **_BOUNDS}
+    totals = contributions.groupBy(*SELECTION).agg(*(fold(name).alias(name) for name, fold in folds.items()))
+    centre = {f"center_{axis}": F.try_divide(F.col(f"sum_{axis}").cast("double"), "poi_count") for axis in _AXES}
+    return totals.withColumns(centre)
+
+
+def _highest_versions(versions: DataFrame) -> DataFrame:
+    return versions.groupBy("id").agg(F.max("version").alias("version"))
+
+
 def load_store(tables: VersionedTables, nodes: DataFrame, countries: RegionIndex) -> None:
     """Start the POI store from a snapshot, unless it has been started before.
 
@@ -72,25 +131,45 @@ def load_store(tables: VersionedTables, nodes: DataFrame, countries: RegionIndex
     that has no category or has been deleted.
     """
     if not tables.folders(VERSIONS):
-        pois = materialize(versioned_pois(nodes, countries))
-        tables.replace(POIS, cluster_rows(pois, SELECTION))
-        tables.replace(VIEWPORTS, viewports(pois))
+        rows = materialize(_as_rows(versioned_pois(nodes, countries)))
+        tables.replace(POIS, cluster_rows(rows, SELECTION))
+        tables.replace(VIEWPORTS, _viewports(_contributions(rows)))
         tables.replace(VERSIONS, nodes.select("id", "version"))
 
 
+def _settle_selections(tables: VersionedTables, appended: DataFrame) -> None:
+    """Update the viewports by the difference that the ``appended`` rows make, and compact where that is due.
+
+    A selection is read only if an outermost POI has left it, or to rewrite it once its tombstones exceed
+    ``MAX_TOMBSTONE_SHARE`` of its POIs. An emptied one thereby ceases to exist.
+    """
+    before, added = tables.read(VIEWPORTS), _contributions(appended)
+    views = materialize(_viewports(before.select(added.columns).union(added)))
+    on_rim = F.greatest(*(_coordinate(bound) == F.col(bound) for bound in _BOUNDS))
+    shrunk = POIS.partitions_of(appended.where("removed").join(F.broadcast(before), list(SELECTION)).where(on_rim))
+    is_due = F.col("tombstones") > MAX_TOMBSTONE_SHARE * F.col("poi_count")
+    if due := POIS.partitions_of(views.where(is_due)):
+        tables.replace(POIS, cluster_rows(_as_rows(current_pois(tables, due)), SELECTION), due)
+    measured = current_pois(tables, shrunk).groupBy(*SELECTION)
+    bounds = measured.agg(*(fold(_coordinate(bound)).alias(f"new_{bound}") for bound, fold in _BOUNDS.items()))
+    settled = views.join(F.broadcast(bounds), list(SELECTION), "left").withColumns({
+        **{bound: F.coalesce(f"new_{bound}", bound) for bound in _BOUNDS},
+        "tombstones": F.when(is_due, 0).otherwise(F.col("tombstones")),
+    })
+    tables.replace(VIEWPORTS, settled.where(F.col("poi_count") > 0))
+
+
 def refresh_store(tables: VersionedTables, changes: DataFrame, countries: RegionIndex) -> None:
-    """Apply edits to the POI store, rewriting only the selections that a POI leaves, enters or changes in."""
+    """Apply edits to the POI store by appending: a row for each POI that comes, a tombstone for each that goes."""
     winners = winning_edits(changes, tables.read(VERSIONS))
-    edited = edited_ids(winners)
-    arriving = materialize(versioned_pois(winners.where("visible"), countries))
-    leaving = tables.read(POIS).join(edited, "id", "semi")
-    selections = materialize(leaving.unionByName(arriving).select(*SELECTION).distinct())
-    if touched := POIS.partitions_of(selections):
-        rewritten = materialize(tables.read(POIS, touched).join(edited, "id", "anti").unionByName(arriving))
-        tables.replace(POIS, cluster_rows(rewritten, SELECTION), touched)
-        unchanged = tables.read(VIEWPORTS).join(selections, list(SELECTION), "anti")
-        tables.replace(VIEWPORTS, unchanged.unionByName(viewports(rewritten)).hint("rebalance"))
-    tables.append(VERSIONS, winners.select("id", "version"))
+    edited = tables.read(POIS).join(edited_ids(winners), "id", "semi")
+    uncancelled = edited.groupBy(*VERSIONED_POI_COLUMNS).count().where(F.col("count") == 1).drop("count")
+    arriving = versioned_pois(winners.where("visible"), countries)
+    appended = materialize(_as_rows(uncancelled, removed=True).union(_as_rows(arriving)))
+    if not appended.isEmpty():
+        tables.append(POIS, cluster_rows(appended, SELECTION))
+        _settle_selections(tables, appended)
+    tables.append(VERSIONS, winners.select("id", "version"), merge=_highest_versions)
 
 
 def apply_releases(tables: VersionedTables, changes: DataFrame, countries: RegionIndex) -> None:
@@ -103,6 +182,6 @@ def apply_releases(tables: VersionedTables, changes: DataFrame, countries: Regio
 
 
 def current_selection(tables: VersionedTables, country: str | None, category: str | None) -> DataFrame:
-    """The lookup in a refreshable store, which reads one folder."""
+    """The lookup in a refreshable store, which reads only the folders of its selection."""
     check_lookup(country, category)
-    return tables.read(POIS, [(country, category)])
+    return current_pois(tables, [(country, category)])

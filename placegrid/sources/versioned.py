@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterator
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -27,6 +28,8 @@ from placegrid.sources.folders import Folder, literal_path, partition_value
 
 Partition = tuple[str, ...]
 
+MAX_FOLDERS_PER_PARTITION = 32
+
 
 @dataclass(frozen=True)
 class Table:
@@ -78,9 +81,14 @@ class VersionedTables:
         reader = self._spark.read.schema(schema).option("basePath", f"{self._root}/{table.name}")
         return reader.parquet(*map(literal_path, folders)).select(schema.names)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows`` to the table."""
+    def append(self, table: Table, rows: DataFrame, merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Add ``rows`` to the table. A partition that has got too many folders is rewritten, through ``merge``."""
         self.replace(table, rows, partitions=())
+        folders = Counter(map(_partition_of, self._folders[table.name]))
+        if crowded := {partition for partition, count in folders.items() if count > MAX_FOLDERS_PER_PARTITION}:
+            together = self.read(table, crowded)
+            merged = merge(together) if merge else together
+            self.replace(table, merged.hint("rebalance", *table.partition_by), crowded)
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
         """Put ``rows`` in place of the table, or of the given partitions. One left without rows ceases to exist."""

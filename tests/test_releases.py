@@ -4,7 +4,7 @@ import pytest
 
 from placegrid.operators.changes import release_diff, selection_periods
 from placegrid.sources import live_tables
-from placegrid.sources.live_tables import POIS, VIEWPORTS
+from placegrid.sources.live_tables import EDITS, POIS, VERSIONS, VIEWPORTS
 from placegrid.sources.versioned import Table, VersionedTables, updating
 from tests.rows import AT_SEA, IN_GREECE, IN_ITALY, edit, frame, node, table
 from tests.support import bag
@@ -66,7 +66,7 @@ def test_a_refresh_rewrites_only_the_selections_that_change(spark, root, countri
             live_tables.apply_releases(after, table(spark, "node_changes", changes), countries)
 
     assert (after.version, after.notes) == (3, {"releases": [1, 2]})
-    assert bag(after.read(POIS), "id", "country") == Counter([(1, "italy"), (2, "greece"), (3, "italy")])
+    assert bag(live_tables.current_pois(after), "id", "country") == Counter([(1, "italy"), (2, "greece"), (3, "italy")])
     assert after.folders(POIS, [("italy", "hotel")]) == before.folders(POIS, [("italy", "hotel")])
     assert after.folders(POIS, [("italy", "bar")]) == []
     assert bag(after.read(VIEWPORTS), "condition", "poi_count", "max_lat", "max_lon") == Counter(
@@ -74,6 +74,34 @@ def test_a_refresh_rewrites_only_the_selections_that_change(spark, root, countri
     )
 
 
+def test_the_rows_written_follow_the_edits_and_not_the_selection(spark, root, countries):
+    snapshot = table(spark, "nodes", [node(at, (1 + at / 128, 5.0), BAR) for at in range(1001)])
+    with updating(spark, root) as before:
+        live_tables.load_store(before, snapshot, countries)
+    for change in (edit(1000, 2, (1.0, 6.0), BAR), edit(1000, 3, None)):
+        with updating(spark, root) as after:
+            live_tables.refresh_store(after, table(spark, "node_changes", [change]), countries)
+    assert set(before.folders(POIS)) < set(after.folders(POIS)) and after.read(POIS).count() == 1001 + 3
+    assert bag(live_tables.current_selection(after, "italy", "bar"), "id") == Counter((at,) for at in range(1000))
+    view = ("poi_count", "center_lat", "center_lon", "min_lat", "max_lat", "max_lon")
+    assert bag(after.read(VIEWPORTS), *view) == Counter([(1000, 1 + 999 / 256, 5.0, 1.0, 1 + 999 / 128, 5.0)])
+
+
+def test_the_jobs_compact_what_they_append(spark, root, countries, monkeypatch):
+    monkeypatch.setattr("placegrid.sources.versioned.MAX_FOLDERS_PER_PARTITION", 2)
+    monkeypatch.setattr(live_tables, "MERGES_PER_COMPACTION", 2)
+    snapshot = table(spark, "nodes", [node(1, IN_ITALY)])
+    with updating(spark, root) as tables:
+        live_tables.load_nodes(tables, snapshot)
+        live_tables.load_store(tables, snapshot, countries)
+        for version in (2, 3):
+            changes = table(spark, "node_changes", [edit(1, version, AT_SEA)])
+            live_tables.merge_changes(tables, changes)
+            live_tables.refresh_store(tables, changes, countries)
+    assert tables.read(EDITS).isEmpty() and len(tables.folders(VERSIONS)) == 1
+    assert bag(tables.read(VERSIONS)) == bag(live_tables.current_nodes(tables), "id", "version") == Counter([(1, 3)])
+
+
 def test_the_diff_names_the_first_change_that_applies(spark, countries):
     snapshot = table(spark, "nodes", [node(at, IN_ITALY, BAR) for at in range(1, 7)])
     changes = [
