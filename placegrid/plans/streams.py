@@ -1,7 +1,8 @@
 """Backfills: the streaming jobs run over the stored logs.
 
 The logs are delivered to a feed folder in several parts, in order of arrival. After each part the stream is
-started from its checkpoint, catches up and stops, just as a scheduled run would.
+started from its checkpoint, catches up and stops, just as a scheduled run would. A job that is given the
+``output`` of an earlier run resumes there, and rows that it has already seen change nothing.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from placegrid.operators.selections import VIEW_COLUMNS
 from placegrid.plans import inputs
 from placegrid.runtime import job_folder
 from placegrid.sources import live_tables
@@ -18,59 +20,64 @@ from placegrid.sources.tables import read_table
 from placegrid.sources.versioned import VersionedTables, updating
 from placegrid.streaming import edits, lookups, positions
 from placegrid.streaming.feeds import catch_up, deliver_in_order, read_feed
+from placegrid.vocabulary import SELECTION
 
 
-def _replay(spark: SparkSession, tables: str, feeds: list[str], job: Callable[..., DataStreamWriter]) -> None:
-    inbox, writer = job_folder(spark, "inbox"), None
+def _replay(spark: SparkSession, tables: str, root: str, job: Callable[..., DataStreamWriter], *feeds: str) -> None:
+    inbox, writer = f"{root}/inbox", None
     for _ in deliver_in_order({name: read_table(spark, tables, name) for name in feeds}, inbox):
         writer = writer or job(*(read_feed(spark, inbox, name) for name in feeds))
-        catch_up(spark, writer)
+        catch_up(writer)
 
 
-def stream_poi_store(spark: SparkSession, tables: str) -> DataFrame:
+def stream_poi_store(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Keep the store current while the releases arrive, and return the final map view of every selection."""
-    root, countries = job_folder(spark, "live-store"), inputs.countries(spark, tables)
+    root, countries = output or job_folder(spark, "live-store"), inputs.countries(spark, tables)
     with updating(spark, root) as stored:
         live_tables.load_store(stored, inputs.nodes(spark, tables), countries)
-    _replay(spark, tables, ["node_changes"], lambda feed: edits.keep_store_current(feed, countries, root))
-    return VersionedTables(spark, root).read(live_tables.VIEWPORTS)
+    _replay(spark, tables, root, lambda feed: edits.keep_store_current(feed, countries, root), "node_changes")
+    return VersionedTables(spark, root).read(live_tables.VIEWPORTS).select(*SELECTION, "poi_count", *VIEW_COLUMNS)
 
 
-def stream_edit_activity(spark: SparkSession, tables: str) -> DataFrame:
+def stream_edit_activity(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Count arriving edits by day and country, with how many delete, touch POIs or come late."""
-    root, countries = job_folder(spark, "edit-activity"), inputs.countries(spark, tables)
-    _replay(spark, tables, ["node_changes"], lambda feed: edits.track_edit_activity(feed, countries, root))
+    root, countries = output or job_folder(spark, "edit-activity"), inputs.countries(spark, tables)
+    _replay(spark, tables, root, lambda feed: edits.track_edit_activity(feed, countries, root), "node_changes")
     return VersionedTables(spark, root).read(edits.ACTIVITY)
 
 
-def stream_selection_demand(spark: SparkSession, tables: str) -> DataFrame:
+def stream_selection_demand(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Track over sliding hours which selections users ask for."""
-    root = job_folder(spark, "selection-demand")
-    _replay(spark, tables, ["selection_requests"], lambda feed: lookups.track_demand(feed, root))
+    root = output or job_folder(spark, "selection-demand")
+    _replay(spark, tables, root, lambda feed: lookups.track_demand(feed, root), "selection_requests")
     return VersionedTables(spark, root).read(lookups.DEMAND).drop("window_day")
 
 
-def stream_border_crossings(spark: SparkSession, tables: str) -> DataFrame:
+def stream_border_crossings(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Report each time that a moving user enters another country."""
-    root, countries = job_folder(spark, "border-crossings"), inputs.countries(spark, tables)
-    _replay(spark, tables, ["user_positions"], lambda feed: positions.report_border_crossings(feed, countries, root))
-    return VersionedTables(spark, root).read(positions.CROSSINGS).drop("stage")
+    root, countries = output or job_folder(spark, "border-crossings"), inputs.countries(spark, tables)
+    _replay(
+        spark, tables, root, lambda feed: positions.report_border_crossings(feed, countries, root), "user_positions"
+    )
+    return VersionedTables(spark, root).read(positions.CROSSINGS).drop("opens_day", "day")
 
 
-def stream_nearby_alerts(spark: SparkSession, tables: str) -> DataFrame:
+def stream_nearby_alerts(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Alert moving users, once per place and day, when they come within 200 metres of a POI that they want."""
-    root, pois = job_folder(spark, "nearby-alerts"), inputs.pois(spark, tables)
-    _replay(spark, tables, ["user_positions"], lambda feed: positions.alert_near_pois(feed, pois, root))
+    root, pois = output or job_folder(spark, "nearby-alerts"), inputs.pois(spark, tables)
+    _replay(spark, tables, root, lambda feed: positions.alert_near_pois(feed, pois, root), "user_positions")
     return VersionedTables(spark, root).read(positions.ALERTS).drop("recorded_at")
 
 
-def stream_located_requests(spark: SparkSession, tables: str) -> DataFrame:
+def stream_located_requests(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Answer each live lookup with the POI of its selection that is nearest to the device's latest position."""
-    root, pois = job_folder(spark, "located-requests"), inputs.store_pois(spark, tables)
+    root, pois = output or job_folder(spark, "located-requests"), inputs.store_pois(spark, tables)
     _replay(
         spark,
         tables,
-        ["selection_requests", "user_positions"],
+        root,
         lambda asked, reported: lookups.answer_located_requests(asked, reported, pois, root),
+        "selection_requests",
+        "user_positions",
     )
-    return VersionedTables(spark, root).read(lookups.ANSWERS).drop("stage")
+    return VersionedTables(spark, root).read(lookups.ANSWERS).drop("device_id", "hour", "day")

@@ -11,10 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from placegrid.functions.tags import has_category
 from placegrid.operators.containment import RegionIndex
 from placegrid.operators.countries import with_country
-from placegrid.runtime import materialize
 from placegrid.sources.live_tables import refresh_store
 from placegrid.sources.versioned import Table, VersionedTables
-from placegrid.streaming.incremental import micros, update_per_batch, utc_day
+from placegrid.streaming.incremental import first_arrivals, micros, update_per_batch, utc_day
 
 LATE_AFTER = timedelta(hours=48)
 NO_COUNTRY = "-"
@@ -31,9 +30,7 @@ def keep_store_current(changes: DataFrame, countries: RegionIndex, root: str) ->
 def track_edit_activity(changes: DataFrame, countries: RegionIndex, root: str) -> DataStreamWriter:
     """Keep table ``ACTIVITY`` at ``root``: edits by day and country, with late edits correcting past days.
 
-    An edit may be repeated at any time and in any order, so no watermark could ever let its key expire. Keys are
-    therefore kept in a table by day of publication, and a batch reads only the days that occur in it.
-    ``ACTIVITY`` has one row per day and country, and is simply rewritten.
+    An edit counts once, whenever it is repeated. ``ACTIVITY`` has one row per day and country, and is simply rewritten.
     """
     edited_at, published_at = F.col("timestamp") * 1000, F.unix_micros("published_at")
     counts = {
@@ -53,11 +50,9 @@ def track_edit_activity(changes: DataFrame, countries: RegionIndex, root: str) -
             F.coalesce("country", F.lit(NO_COUNTRY)).alias("country"),
             *(F.when(applies, 1).otherwise(0).alias(name) for name, applies in counts.items()),
         )
-        counted = tables.read(COUNTED_EDITS, COUNTED_EDITS.partitions_of(dated))
-        new = materialize(described.distinct().join(counted, ["id", "version"], "anti"))
+        new = first_arrivals(tables, COUNTED_EDITS, described, ["id", "version"])
         so_far = tables.read(ACTIVITY)
         by_day = so_far.union(new.select(so_far.columns)).groupBy("edit_day", "country")
         tables.replace(ACTIVITY, by_day.agg(*(F.sum(name).alias(name) for name in counts)))
-        tables.append(COUNTED_EDITS, new.hint("rebalance", "published_day"))
 
     return update_per_batch(changes, root, add_batch)

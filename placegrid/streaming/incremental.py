@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,6 @@ from placegrid.runtime import empty_frame, materialize
 from placegrid.sources.versioned import Table, VersionedTables, updating
 
 MAX_DELAY = timedelta(hours=1)
-ARRIVAL_DISORDER = timedelta(minutes=10)
 
 
 def micros(span: timedelta) -> int:
@@ -35,44 +34,15 @@ def on_time(rows: DataFrame, own_time: str) -> DataFrame:
     return rows.where(F.unix_micros("received_at") - F.unix_micros(own_time) <= micros(MAX_DELAY))
 
 
-def without_repeats(stream: DataFrame, id_column: str) -> DataFrame:
-    """Pass each id on once. Repeats have the same ``received_at``, so a watermark on it lets the state expire.
+def first_arrivals(tables: VersionedTables, seen: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose ``key`` is not yet in table ``seen``, each once. They are added to that table.
 
-    Repeats are first dropped per input partition, so that a flood of one row does not reach a single task.
+    A row may be delayed or sent again at any time, so no watermark could ever let its key expire. ``seen`` is
+    partitioned by a day that the row itself carries, and a batch reads only the days that occur in it.
     """
-    key = [id_column, "arrival"]
-    # The first watermark is the start of 1970, which would make a row with a zeroed clock late.
-    return (
-        stream.withColumn("arrival", F.greatest("received_at", F.timestamp_seconds(F.lit(1))))
-        .withWatermark("arrival", f"{ARRIVAL_DISORDER.seconds} seconds")
-        .withColumn("input_partition", F.spark_partition_id())
-        .dropDuplicates([*key, "input_partition"])
-        .dropDuplicates(key)
-        .drop("arrival", "input_partition")
-    )
-
-
-def advance_horizon(tables: VersionedTables, feed: str, rows: DataFrame) -> int:
-    """The own time, in microseconds, before which no row of ``feed`` can still come on time.
-
-    A feed delivers rows in order of ``received_at``, give or take ``ARRIVAL_DISORDER``. The horizon follows that
-    clock and not the devices' own, so one device with a wrong clock cannot push it ahead.
-    """
-    horizons = tables.notes.setdefault("horizons", {})
-    horizons.setdefault(feed, -(2**62))
-    latest = rows.agg(F.max(F.unix_micros("received_at"))).first()[0]
-    if latest is not None:
-        horizons[feed] = max(horizons[feed], latest - micros(MAX_DELAY + ARRIVAL_DISORDER))
-    return horizons[feed]
-
-
-def write_results(tables: VersionedTables, table: Table, rows: DataFrame, settled: Column) -> None:
-    """Add the ``settled`` rows for good, and put the others in place of the last batch's provisional rows.
-
-    The table, which is partitioned by ``stage``, is thus complete after every batch, the last one included.
-    """
-    staged = rows.withColumn("stage", F.when(settled, "settled").otherwise("provisional"))
-    tables.replace(table, staged.hint("rebalance", "stage"), [("provisional",)])
+    new = materialize(rows.distinct().join(tables.read(seen, seen.partitions_of(rows)), list(key), "anti"))
+    tables.append(seen, new.hint("rebalance", *seen.partition_by))
+    return new
 
 
 def update_per_batch(

@@ -12,17 +12,9 @@ from placegrid.functions.sphere import SPOT, valid_coordinates
 from placegrid.operators.nearby import as_places
 from placegrid.operators.ordering import with_last_before
 from placegrid.operators.proximity import NearestIndex
-from placegrid.runtime import materialize
+from placegrid.runtime import lookup_table, materialize
 from placegrid.sources.versioned import Table, VersionedTables
-from placegrid.streaming.incremental import (
-    advance_horizon,
-    micros,
-    on_time,
-    update_per_batch,
-    utc_day,
-    without_repeats,
-    write_results,
-)
+from placegrid.streaming.incremental import first_arrivals, micros, on_time, update_per_batch, utc_day
 from placegrid.vocabulary import NO_CATEGORY_PICKED, SELECTION
 
 POSITION_MAX_AGE = timedelta(minutes=10)
@@ -30,16 +22,23 @@ POSITION_MAX_AGE = timedelta(minutes=10)
 _WINDOW_COLUMNS = "window_day date, window_start timestamp, country string, param string"
 DEMAND = Table("demand", f"{_WINDOW_COLUMNS}, requests long, devices long", ("window_day",))
 DEMAND_BY_DEVICE = Table("demand_by_device", f"{_WINDOW_COLUMNS}, device_id long, requests long", ("window_day",))
+COUNTED_REQUESTS = Table("counted_requests", "request_id long, day date", ("day",))
 
 ANSWERS = Table(
-    "answers", "request_id long, position_id long, poi_id long, distance_m double, stage string", ("stage",)
+    "answers",
+    "request_id long, position_id long, poi_id long, distance_m double, device_id long, hour long, day date",
+    ("day",),
 )
-RECENT_EVENTS = Table(
-    "recent_events",
-    "device_id long, at long, request struct<request_id:long,country:string,condition:string>, "
-    "position struct<position_id:long,at:long,latitude:double,longitude:double>",
+EVENTS = Table(
+    "events",
+    "device_id long, hour long, at long, is_request boolean, event_id long, "
+    "request struct<request_id:long,country:string,condition:string>, "
+    "position struct<position_id:long,at:long,latitude:double,longitude:double>, day date",
+    ("day",),
 )
 
+_DEVICE_HOUR = ["device_id", "hour"]
+
 
 def track_demand(requests: DataFrame, root: str, length: str = "1 hour", slide: str = "15 minutes") -> DataStreamWriter:
     """Keep table ``DEMAND`` at ``root``: requests and different devices per sliding window, country and parameter.
@@ -50,8 +49,10 @@ def track_demand(requests: DataFrame, root: str, length: str = "1 hour", slide:
     window = ["window_day", "window_start", "country", "param"]
 
     def add_batch(tables: VersionedTables, batch: DataFrame) -> None:
+        dated = batch.withColumn("day", utc_day(F.unix_micros("requested_at")))
         added = (
-            batch.withColumn("window_start", F.window("requested_at", length, slide)["start"])
+            first_arrivals(tables, COUNTED_REQUESTS, dated, ["request_id"])
+            .withColumn("window_start", F.window("requested_at", length, slide)["start"])
             .withColumn("window_day", utc_day(F.unix_micros("window_start")))
             .select(*window, "device_id", F.lit(1).alias("requests"))
         )
@@ -66,52 +67,63 @@ def track_demand(requests: DataFrame, root: str, length: str = "1 hour", slide:
     counted = on_time(requests, "requested_at").where(
         F.col("country").isNotNull() & (F.col("param") != NO_CATEGORY_PICKED)
     )
-    return update_per_batch(without_repeats(counted, "request_id"), root, add_batch)
+    needed = counted.select("request_id", "device_id", "requested_at", "country", "param")
+    return update_per_batch(needed, root, add_batch)
 
 
 def _device_events(requests: DataFrame, positions: DataFrame) -> DataFrame:
-    """Both streams as one, in which a row has either a ``request`` or a ``position``."""
+    """Both streams as one, in which a row has either a ``request`` or a ``position``.
+
+    A position is listed under each ``hour`` in which it may serve a request, so a device's hour needs no other.
+    """
     asked = on_time(requests.where(F.col("device_id").isNotNull()), "requested_at").select(
-        "received_at",
         "device_id",
         F.unix_micros("requested_at").alias("at"),
         F.struct("request_id", "country", F.col("param").alias("condition")).alias("request"),
     )
     recorded_at = F.unix_micros("recorded_at").alias("at")
     reported = on_time(positions.where(valid_coordinates()), "recorded_at").select(
-        "received_at", "device_id", recorded_at, F.struct("position_id", recorded_at, *SPOT).alias("position")
+        "device_id", recorded_at, F.struct("position_id", recorded_at, *SPOT).alias("position")
+    )
+    is_request, at = F.col("request").isNotNull(), F.col("at")
+    needed_until = F.when(is_request, at).otherwise(at + micros(POSITION_MAX_AGE))
+    hours = (time - F.pmod(time, F.lit(micros(timedelta(hours=1)))) for time in (at, needed_until))
+    return (
+        asked.unionByName(reported, allowMissingColumns=True)
+        .withColumns({"is_request": is_request, "event_id": F.coalesce("request.request_id", "position.position_id")})
+        .withColumn("hour", F.explode(F.array_distinct(F.array(*hours))))
+        .withColumn("day", utc_day(F.col("hour")))
     )
-    return asked.unionByName(reported, allowMissingColumns=True)
 
 
 def _with_latest_position(events: DataFrame) -> DataFrame:
     """The requests that have a recent position. Sorting finds it without pairing a request with every candidate."""
     order = ["at", "request.request_id", "position.position_id"]
-    joined = with_last_before(events, ["device_id"], order, "position", "latest")
+    joined = with_last_before(events, _DEVICE_HOUR, order, "position", "latest")
     recent = F.col("at") - F.col("latest.at") <= micros(POSITION_MAX_AGE)
     return joined.where(F.col("request").isNotNull() & recent).select(
-        "at", "request.*", "latest.position_id", "latest.latitude", "latest.longitude"
+        *_DEVICE_HOUR, "day", "request.*", "latest.position_id", "latest.latitude", "latest.longitude"
     )
 
 
 def answer_located_requests(requests: DataFrame, positions: DataFrame, pois: DataFrame, root: str) -> DataStreamWriter:
     """Keep table ``ANSWERS`` at ``root``: per request, its device's latest position and the selection's nearest POI.
 
-    An answer is provisional while a later position may still arrive. Only the events that can affect such answers
-    are kept between batches; if one feed lags, the other's events wait for it.
+    A batch works out again the hours of a device in which it has a new event, and nothing else. So either feed may
+    lag, fall silent or repeat itself for any length of time, and the table is right for all that has arrived.
     """
     index = NearestIndex(as_places(pois, *SELECTION), keys=SELECTION)
 
     def add_batch(tables: VersionedTables, batch: DataFrame) -> None:
-        horizon = min(
-            advance_horizon(tables, feed, batch.where(F.col(feed).isNotNull())) for feed in ("request", "position")
-        )
-        events = materialize(tables.read(RECENT_EVENTS).unionByName(batch.drop("received_at")).distinct())
-        located = materialize(_with_latest_position(events))
+        new = first_arrivals(tables, EVENTS, batch, ["is_request", "event_id"])
+        if not (days := EVENTS.partitions_of(new)):
+            return
+        affected = lookup_table(new.select(_DEVICE_HOUR).distinct())
+        located = materialize(_with_latest_position(tables.read(EVENTS, days).join(affected, _DEVICE_HOUR, "semi")))
         nearest = index.nearest(located.select("request_id", *SELECTION, *SPOT), ["request_id"])
         found = nearest.select("request_id", F.col("place_id").alias("poi_id"), "distance_m")
-        write_results(tables, ANSWERS, located.join(found, "request_id", "left"), F.col("at") < horizon)
-        needed_until = F.col("at") + F.when(F.col("position").isNotNull(), micros(POSITION_MAX_AGE)).otherwise(0)
-        tables.replace(RECENT_EVENTS, events.where(needed_until >= horizon))
+        unaffected = tables.read(ANSWERS, days).join(affected, _DEVICE_HOUR, "anti")
+        answers = unaffected.union(located.join(found, "request_id", "left").select(unaffected.columns))
+        tables.replace(ANSWERS, answers.hint("rebalance", "day"), days)
 
     return update_per_batch(_device_events(requests, positions), root, add_batch)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,16 +11,19 @@ from placegrid.operators.countries import in_countries
 from placegrid.operators.nearby import as_places, searching_positions
 from placegrid.operators.ordering import first_rows, with_last_before
 from placegrid.operators.proximity import RadiusIndex
-from placegrid.runtime import materialize
+from placegrid.runtime import lookup_table, materialize
 from placegrid.sources.versioned import Table, VersionedTables
-from placegrid.streaming.incremental import advance_horizon, on_time, update_per_batch, utc_day, write_results
+from placegrid.streaming.incremental import first_arrivals, on_time, update_per_batch, utc_day
 
 CROSSINGS = Table(
     "crossings",
-    "position_id long, device_id long, crossed_at timestamp, from_country string, to_country string, stage string",
-    ("stage",),
+    "position_id long, device_id long, crossed_at timestamp, from_country string, to_country string, "
+    "opens_day boolean, day date",
+    ("day",),
 )
-TRACKS = Table("tracks", "device_id long, recorded_at timestamp, position_id long, country string")
+TRACKS = Table("tracks", "device_id long, recorded_at timestamp, position_id long, country string, day date", ("day",))
+_SIGHTING = "struct<recorded_at:timestamp,position_id:long,country:string>"
+DAY_ENDS = Table("day_ends", f"device_id long, day date, earliest {_SIGHTING}, latest {_SIGHTING}")
 ALERTS = Table(
     "alerts",
     "device_id long, alert_day date, poi_id long, position_id long, distance_m double, recorded_at timestamp",
@@ -28,28 +31,54 @@ ALERTS = Table(
 )
 
 _TRACK_ORDER = ("recorded_at", "position_id")
+_DEVICE_DAY = ["device_id", "day"]
+
+
+def _merge_day_ends(ends: DataFrame) -> DataFrame:
+    return ends.groupBy(_DEVICE_DAY).agg(F.min("earliest").alias("earliest"), F.max("latest").alias("latest"))
+
+
+def _day_openings(ends: DataFrame, affected: DataFrame) -> DataFrame:
+    """The first position, with the country before it, of each affected day and of the device's next day."""
+    own = _merge_day_ends(ends.join(affected, "device_id", "semi"))
+    by_day = Window.partitionBy("device_id").orderBy("day")
+    compared = own.join(affected.withColumn("changed", F.lit(True)), _DEVICE_DAY, "left").withColumns({
+        "from_country": F.lag("latest.country").over(by_day),
+        "changed": F.col("changed") | F.lag("changed").over(by_day),
+    })
+    return compared.where("changed").select(*_DEVICE_DAY, "earliest.*", "from_country", F.lit(True).alias("opens_day"))
 
 
 def report_border_crossings(positions: DataFrame, countries: RegionIndex, root: str) -> DataStreamWriter:
     """Keep table ``CROSSINGS`` at ``root``: the positions at which a device is in another country than before.
 
-    A crossing is provisional while an earlier position may still arrive. Between batches, ``TRACKS`` keeps each
-    device's last settled position and the ones after it. It is a table and not per-key stream state, so that a
-    device with a large share of all positions is still spread over many tasks.
+    Files may come in any order and any number of times. A batch sorts only the days of a device in which it has a new
+    position, and links them to the device's other days through ``DAY_ENDS``. The tracks are a table and not per-key
+    stream state, so that a device with a large share of all positions is still spread over many tasks.
     """
+    as_ends = dict.fromkeys(["earliest", "latest"], F.struct(*_TRACK_ORDER, "country"))
 
     def add_batch(tables: VersionedTables, batch: DataFrame) -> None:
-        settled = F.unix_micros("recorded_at") < advance_horizon(tables, "position", batch)
-        located = in_countries(batch, countries).select("device_id", *_TRACK_ORDER, "country")
-        tracks = materialize(tables.read(TRACKS).unionByName(located).distinct())
-        crossings = (
-            with_last_before(tracks, ["device_id"], _TRACK_ORDER, "country", "from_country")
+        day = utc_day(F.unix_micros("recorded_at")).alias("day")
+        located = in_countries(batch, countries).select("device_id", *_TRACK_ORDER, "country", day)
+        new = first_arrivals(tables, TRACKS, located, ["position_id"])
+        if not (new_days := TRACKS.partitions_of(new)):
+            return
+        tables.append(DAY_ENDS, _merge_day_ends(new.withColumns(as_ends)), merge=_merge_day_ends)
+        affected = lookup_table(new.select(_DEVICE_DAY).distinct())
+        openings = lookup_table(_day_openings(tables.read(DAY_ENDS), affected))
+        tracks = tables.read(TRACKS, new_days).join(affected, _DEVICE_DAY, "semi")
+        found = (
+            with_last_before(tracks, _DEVICE_DAY, _TRACK_ORDER, "country", "from_country")
+            .withColumn("opens_day", F.lit(False))
+            .unionByName(openings)
             .where(F.col("from_country") != F.col("country"))
-            .withColumns({"crossed_at": F.col("recorded_at"), "to_country": F.col("country")})
+            .withColumnsRenamed({"recorded_at": "crossed_at", "country": "to_country"})
         )
-        write_results(tables, CROSSINGS, crossings, settled)
-        last_settled = first_rows(tracks.where(settled), ["device_id"], [F.desc(name) for name in _TRACK_ORDER])
-        tables.replace(TRACKS, last_settled.unionByName(tracks.where(~settled)))
+        days = CROSSINGS.partitions_of(openings)
+        kept = tables.read(CROSSINGS, days).join(affected, _DEVICE_DAY, "anti")
+        kept = kept.join(openings, [*_DEVICE_DAY, "opens_day"], "anti")
+        tables.replace(CROSSINGS, kept.unionByName(found).hint("rebalance", "day"), days)
 
     return update_per_batch(on_time(positions, "recorded_at"), root, add_batch)
 

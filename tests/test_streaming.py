@@ -4,6 +4,8 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from placegrid.operators.ordering import with_last_before
+from placegrid.plans.streams import stream_selection_demand
 from placegrid.runtime import settings
 from placegrid.sources import live_tables
 from placegrid.sources.versioned import VersionedTables, updating
@@ -28,7 +30,7 @@ class Site:
     def deliver(self, writer, **feeds):
         for name, rows in feeds.items():
             table(self.spark, name, rows).write.mode("append").parquet(str(self.inbox / name))
-        catch_up(self.spark, writer)
+        catch_up(writer)
 
     def rows(self, stored, *columns):
         return bag(VersionedTables(self.spark, self.root).read(stored).selectExpr(*columns))
@@ -40,6 +42,20 @@ def site(spark, tmp_path):
         yield Site(spark, tmp_path)
 
 
+@pytest.fixture
+def sorted_rows(monkeypatch):
+    """How many rows each batch has put in order."""
+    counts = []
+
+    def counting(rows, *arguments):
+        counts.append(rows.count())
+        return with_last_before(rows, *arguments)
+
+    for module in (lookups, positions):
+        monkeypatch.setattr(module, "with_last_before", counting)
+    return counts
+
+
 @pytest.mark.parametrize("stops_after_publishing", [False, True])
 def test_a_batch_that_is_run_again_counts_once(site, countries, monkeypatch, stops_after_publishing):
     writer = edits.track_edit_activity(site.feed("node_changes"), countries, site.root)
@@ -93,7 +109,34 @@ def test_a_late_position_corrects_a_provisional_crossing(site, countries):
     days_later = [position(6, 5000, 5000, IN_ITALY), position(7, 5000, 5000, IN_GREECE, device=2)]
     site.deliver(writer, user_positions=days_later)
     assert site.rows(positions.CROSSINGS, *columns) == Counter([(2, "italy", "greece"), (6, "greece", "italy")])
-    assert site.rows(positions.TRACKS, "position_id") == Counter([(3,), (6,), (7,)])
+
+
+def test_resent_and_long_delayed_files_give_the_crossings_of_the_true_order(site, countries, sorted_rows):
+    writer = positions.report_border_crossings(site.feed("user_positions"), countries, site.root)
+    first = position(1, 0, 0, IN_ITALY)
+    greek = [position(at, at, at, IN_GREECE) for at in (10, 20, 200, 9000)]
+    site.deliver(writer, user_positions=[first, *greek, position(2, 4000, 4000, IN_ITALY, device=2)])
+    site.deliver(writer, user_positions=[first])
+    assert site.rows(positions.CROSSINGS, "position_id") == Counter([(10,)])
+    site.deliver(writer, user_positions=[position(4000, 4000, 4000, IN_ITALY)])
+    assert site.rows(positions.CROSSINGS, "position_id") == Counter([(10,), (4000,), (9000,)])
+    site.deliver(writer, user_positions=[position(4001, 4001, 4001, IN_GREECE)])
+    assert site.rows(positions.CROSSINGS, "position_id") == Counter([(10,), (4000,), (4001,)])
+    assert sorted_rows == [6, 1, 2]
+
+
+def test_demand_counts_a_request_whose_file_is_delayed(site):
+    writer = lookups.track_demand(site.feed("selection_requests"), site.root)
+    for at in (30, 31, 15, 30):
+        site.deliver(writer, selection_requests=[request(at, at, at)])
+    assert site.rows(lookups.DEMAND, "max(requests)", "sum(requests)") == Counter([(3, 12)])
+
+
+def test_a_job_resumes_from_its_output(spark, tmp_path):
+    log, output = str(tmp_path / "selection_requests.parquet"), str(tmp_path / "demand")
+    for at, counted in ((30, 4), (15, 8)):
+        table(spark, "selection_requests", [request(at, at, at)]).write.mode("append").parquet(log)
+        assert bag(stream_selection_demand(spark, str(tmp_path), output).groupBy().sum("requests")) == {(counted,): 1}
 
 
 def test_an_alert_goes_to_the_earliest_position_of_each_utc_day(spark, site):
@@ -121,4 +164,14 @@ def test_requests_wait_for_a_lagging_feed_of_positions(spark, site):
     assert site.rows(lookups.ANSWERS, "request_id", "position_id", "poi_id") == Counter(
         [(1, 1, 8), (2, 3, 9), (4, 3, None), (6, 5, 8)]
     )
-    assert site.rows(lookups.RECENT_EVENTS, "device_id").total() == 2
+
+
+def test_a_resent_request_is_answered_once_and_a_silent_feed_costs_nothing(spark, site, sorted_rows):
+    feeds = site.feed("selection_requests"), site.feed("user_positions")
+    writer = lookups.answer_located_requests(*feeds, frame(spark, POIS, [(8, "italy", "bar", 1.0, 1.0)]), site.root)
+    at_midnight = {"selection_requests": [request(1, 1442, 1442)], "user_positions": [position(1, 1438, 1438, AT_SEA)]}
+    site.deliver(writer, **at_midnight)
+    site.deliver(writer, selection_requests=[request(2, 2000, 2000)])
+    site.deliver(writer, **at_midnight)
+    assert site.rows(lookups.ANSWERS, "request_id", "position_id", "poi_id") == Counter([(1, 1, 8)])
+    assert sorted_rows == [3, 1]
