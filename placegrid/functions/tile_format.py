@@ -5,16 +5,18 @@ The module imports nothing from this package and is pickled by value, so executo
 
 from __future__ import annotations
 
-import itertools
 import sys
-from collections.abc import Iterable
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TILE_EXTENT = 4096
+PAGE_SCHEMA = "zoom int, tile_x int, tile_y int, layer string, features long, pois long, tile binary"
 
 # Field numbers, geometry types and drawing commands of the format.
 _TILE_LAYER = 3
@@ -25,63 +27,126 @@ _POINT, _LINE = 1, 2
 _MOVE_TO, _LINE_TO = 1, 2
 
 
-def _varints(numbers: Iterable[int]) -> bytes:
-    encoded = bytearray()
-    for number in numbers:
-        while number > 127:
-            encoded.append(number & 127 | 128)
-            number >>= 7
-        encoded.append(number)
-    return bytes(encoded)
+def _binary(offsets: np.ndarray, content: pa.Buffer) -> pa.BinaryArray:
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), content])
 
 
-def _field(number: int, value: int | bytes) -> bytes:
-    return _varints((number << 3, value)) if isinstance(value, int) else _varints((number << 3 | 2, len(value))) + value
-
-
-def _zigzag(number: int) -> int:
-    return 2 * number if number >= 0 else -2 * number - 1
-
-
-def _commands(ordinates: list[int]) -> list[int]:
-    """Drawing commands for one point, or for segments; those that follow on from each other form one line."""
-    lines = [ordinates[:2]]
-    for at in range(0, len(ordinates), 4):
-        if ordinates[at : at + 2] != lines[-1][-2:]:
-            lines.append(ordinates[at : at + 2])
-        lines[-1] += ordinates[at + 2 : at + 4]
-    commands, pen = [], [0, 0]
-    for line in lines:
-        steps = [_zigzag(to - start) for start, to in zip(pen + line, line)]
-        commands += [_MOVE_TO | 1 << 3, *steps[:2]]
-        if len(line) > 2:
-            commands += [_LINE_TO | (len(line) // 2 - 1) << 3, *steps[2:]]
-        pen = line[-2:]
-    return commands
-
-
-def _layer(name: str, key: str, features: Iterable[dict]) -> bytes:
-    values: dict[int, int] = {}
-    fields = [_field(_LAYER_VERSION, 2), _field(_LAYER_NAME, name.encode()), _field(_LAYER_EXTENT, TILE_EXTENT)]
-    for feature in features:
-        tags = _field(_FEATURE_TAGS, _varints((0, values.setdefault(feature["value"], len(values)))))
-        kind = _field(_FEATURE_TYPE, _POINT if len(feature["ordinates"]) == 2 else _LINE)
-        geometry = _field(_FEATURE_GEOMETRY, _varints(_commands(feature["ordinates"])))
-        fields.append(_field(_LAYER_FEATURE, tags + kind + geometry))
-    fields.append(_field(_LAYER_KEY, key.encode()))
-    fields += [_field(_LAYER_VALUE, _field(_VALUE_SIGNED, _zigzag(value))) for value in values]
-    return _field(_TILE_LAYER, b"".join(fields))
-
-
-def encode_tiles(tiles: pa.Array) -> pa.Array:
-    """Encode lists of features that are sorted by ``layer``.
-
-    A feature has one whole-number property, ``key`` and ``value``, and ``ordinates``: two for a point, or four
-    for each segment of a line.
-    """
-
-    def encode(features: list[dict]) -> bytes:
-        layers = itertools.groupby(features, lambda feature: (feature["layer"], feature["key"]))
-        return b"".join(_layer(name, key, members) for (name, key), members in layers)
-
-    return pa.array((encode(tile.values.to_pylist()) for tile in tiles), pa.binary())
+def _varints(*columns: np.ndarray | int, present: np.ndarray | bool = True) -> pa.BinaryArray:
+    """For each row, its ``present`` numbers in seven-bit groups, all but a number's last with the high bit set."""
+    numbers = np.column_stack(np.broadcast_arrays(*columns)).astype(np.uint64)
+    sizes = np.ones(numbers.shape, np.int32)
+    for bits in range(7, int(numbers.max()).bit_length(), 7):
+        sizes += numbers >= 2**bits
+    sizes = (sizes * present).ravel()
+    ends = np.cumsum(sizes)
+    content, left = np.empty(ends[-1], np.uint8), np.flatnonzero(sizes)
+    rest, places = numbers.ravel()[left], (ends - sizes)[left]
+    while len(rest):
+        more = rest > 127
+        content[places] = rest.astype(np.uint8) | (more.view(np.uint8) << 7)
+        rest, places = rest[more] >> np.uint64(7), places[more] + 1
+    return _binary(np.append(0, ends[len(columns) - 1 :: len(columns)]), pa.py_buffer(content))
+
+
+def _side_by_side(*parts: pa.BinaryArray | bytes) -> pa.BinaryArray:
+    return pc.binary_join_element_wise(*parts, b"")
+
+
+def _runs(rows: pa.BinaryArray, starts_run: np.ndarray) -> pa.BinaryArray:
+    """Join successive rows without copying them."""
+    _, offsets, content = rows.buffers()
+    return _binary(np.frombuffer(offsets, np.int32, len(rows) + 1)[np.append(starts_run, True)], content)
+
+
+def _fields(number: int, contents: pa.BinaryArray) -> pa.BinaryArray:
+    return _side_by_side(_varints(number << 3 | 2, pc.binary_length(contents).to_numpy()), contents)
+
+
+def _zigzag(numbers: np.ndarray) -> np.ndarray:
+    return (numbers << 1) ^ (numbers >> 63)
+
+
+def _changes(values: pa.Array) -> np.ndarray:
+    return np.append(True, np.asarray(pc.not_equal(values[1:], values[:-1]), bool))
+
+
+def _geometries(start: np.ndarray, end: np.ndarray, is_line: np.ndarray, opens_feature: np.ndarray) -> pa.BinaryArray:
+    """The drawing commands of each feature. Strokes that follow on from each other form one line."""
+    pen = np.roll(end, 1, axis=1) * ~opens_feature
+    moves = opens_feature | (start != pen).any(axis=0)
+    line = np.cumsum(moves) - 1
+    line_to = _LINE_TO | np.bincount(line)[line] << 3
+    present = np.column_stack([moves, moves, moves, moves & is_line, is_line, is_line])
+    commands = _varints(_MOVE_TO | 1 << 3, *_zigzag(start - pen), line_to, *_zigzag(end - start), present=present)
+    return _runs(commands, opens_feature)
+
+
+def _features(value_numbers: np.ndarray, drawings: pa.BinaryArray) -> pa.BinaryArray:
+    return _fields(_LAYER_FEATURE, _side_by_side(_fields(_FEATURE_TAGS, _varints(0, value_numbers)), drawings))
+
+
+def _encode(strokes: pa.RecordBatch) -> pa.RecordBatch:
+    start, end = (np.array([strokes[f"{axis}{n}"].to_numpy() for axis in "xy"], np.int64) for n in (1, 2))
+    value, is_line = strokes["value"].to_numpy(), (start != end).any(axis=0)
+    opens_page = _changes(strokes["tile_no"]) | _changes(strokes["layer"])
+    opens_value = opens_page | _changes(strokes["value"])
+    opens_feature = opens_value | ~is_line
+    values_so_far = np.cumsum(opens_value)
+    value_number = values_so_far - np.maximum.accumulate(values_so_far * opens_page)
+
+    kinds = _varints(_FEATURE_TYPE << 3, np.where(is_line[opens_feature], _LINE, _POINT))
+    drawings = _side_by_side(kinds, _fields(_FEATURE_GEOMETRY, _geometries(start, end, is_line, opens_feature)))
+    values = _fields(_LAYER_VALUE, _varints(_VALUE_SIGNED << 3, _zigzag(value[opens_value])))
+    pages, firsts = strokes.select(["zoom", "tile_x", "tile_y", "layer"]).filter(opens_page), np.flatnonzero(opens_page)
+    layers = _side_by_side(
+        _varints(_LAYER_VERSION << 3, 2, _LAYER_EXTENT << 3, TILE_EXTENT)[0].as_py(),
+        _fields(_LAYER_NAME, pages["layer"].cast(pa.binary())),
+        _fields(_LAYER_KEY, pa.array([b"pois", b"shape_id"])).take(is_line[firsts].view(np.int8)),
+        _runs(_features(value_number[opens_feature], drawings), opens_page[opens_feature]),
+        _runs(values, opens_page[opens_value]),
+    )
+    counts = [np.add.reduceat(amounts, firsts) for amounts in (opens_feature, value * ~is_line)]
+    names = [*pages.schema.names, "features", "pois", "tile"]
+    return pa.record_batch([*pages.columns, *counts, _fields(_TILE_LAYER, layers)], names)
+
+
+def encode_pages(batches: Iterator[pa.RecordBatch], strokes_per_page: int) -> Iterator[pa.RecordBatch]:
+    """Encode strokes that are sorted by ``tile_no``, ``layer`` and ``value`` as tiles of one layer each."""
+    for batch in batches:
+        for at in range(0, len(batch), strokes_per_page):
+            yield _encode(batch[at : at + strokes_per_page])
+
+
+def _read_varint(message: bytes, at: int) -> tuple[int, int]:
+    """A number, and the place after it."""
+    end = next(place for place in range(at, len(message)) if message[place] < 128) + 1
+    return sum((byte & 127) << 7 * step for step, byte in enumerate(message[at:end])), end
+
+
+def _read_fields(message: bytes) -> Iterator[tuple[int, bytes, bytes]]:
+    """Each field's number, its content, and all its bytes."""
+    at = 0
+    while at < len(message):
+        size, start = _read_varint(message, at + 1)
+        end = start + size if message[at] & 7 else start
+        yield message[at] >> 3, message[start:end], message[at:end]
+        at = end
+
+
+def merge_pages(pages: Sequence[bytes]) -> bytes:
+    """The pages of one layer as a single layer, since a tile must not have two of the same name."""
+    if len(pages) == 1:
+        return pages[0]
+    heading: dict[int, bytes] = {}
+    values: dict[bytes, int] = {}
+    value_numbers, drawings = [], []
+    for page in pages:
+        fields = list(_read_fields(next(_read_fields(page))[1]))
+        heading |= {number: whole for number, _, whole in fields if number not in (_LAYER_FEATURE, _LAYER_VALUE)}
+        renumbered = [values.setdefault(whole, len(values)) for number, _, whole in fields if number == _LAYER_VALUE]
+        for feature in (content for number, content, _ in fields if number == _LAYER_FEATURE):
+            _, tags, tag_field = next(_read_fields(feature))
+            value_numbers.append(renumbered[_read_varint(tags, 1)[0]])
+            drawings.append(feature[len(tag_field) :])
+    features = _features(np.array(value_numbers), pa.array(drawings)).to_pylist()
+    return _fields(_TILE_LAYER, pa.array([b"".join([*heading.values(), *features, *values])]))[0].as_py()

@@ -1,26 +1,26 @@
 """Cutting outlines and POIs into vector tiles.
 
-A tile has 4096 units a side, so those of zoom 14 are as sharp as screen pixels at zoom 18, and viewers enlarge
-them for the levels beyond. A feature is a row of ``zoom``, ``tile_x``, ``tile_y``, ``layer``, one property as
-``key`` and ``value``, and ``ordinates`` in the tile's units.
+What a tile shows is a table of strokes: ``zoom``, ``tile_x``, ``tile_y``, ``layer``, a ``value``, a ``stroke_no`` and
+the ends ``x1``, ``y1``, ``x2``, ``y2`` in the tile's 4096 units a side. A stroke without length is a marker, whose
+value is its number of POIs. The others are pieces of the outline whose shape id is their value.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placegrid.functions.arrays import collect_in_order
 from placegrid.functions.grids import mercator, web_tile
 from placegrid.functions.plane import Segment, vertex
-from placegrid.functions.tile_format import TILE_EXTENT, encode_tiles
-from placegrid.operators.ordering import with_blocks
+from placegrid.functions.tile_format import PAGE_SCHEMA, TILE_EXTENT, encode_pages
 from placegrid.operators.outlines import ring_edges
 from placegrid.operators.simplify import with_importance
 from placegrid.runtime import spread
 
-MAX_ZOOM = 14
-FEATURES_PER_PAGE = 5000
+MAX_ZOOM = 18
+STROKES_PER_PAGE = 10_000
 TILE = ("zoom", "tile_x", "tile_y")
 
 _EXTENT_BITS = TILE_EXTENT.bit_length() - 1
@@ -29,14 +29,14 @@ _BUFFER = 64 / TILE_EXTENT
 _MARKER_BITS = 6
 
 
-def _simplified_edges(rings: DataFrame, first_zoom: Column, max_zoom: int) -> DataFrame:
+def _simplified_edges(rings: DataFrame, max_zoom: int) -> DataFrame:
     """Per ``zoom``, the edges of each ring as simplified for it, measured in that zoom's tiles."""
     scale, tolerance = F.pow(2.0, "zoom"), _TOLERANCE_UNITS / TILE_EXTENT
     projected = rings.withColumn("ring", F.transform("ring", lambda v: vertex(*mercator(v["x"], v["y"]))))
     kept = F.filter("ring", lambda _, at: F.col("importance")[at] * scale > tolerance)
     return ring_edges(
-        with_importance(projected.where(first_zoom <= max_zoom), F.lit(tolerance / 2**max_zoom))
-        .withColumn("zoom", F.explode(F.sequence(first_zoom, F.lit(max_zoom))))
+        with_importance(projected, F.lit(tolerance / 2**max_zoom))
+        .withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(max_zoom))))
         .withColumn("ring", F.transform(kept, lambda v: vertex(v["x"] * scale, v["y"] * scale)))
         .drop("importance")
     )
@@ -57,35 +57,37 @@ def _cut_along(edges: DataFrame, axis: str) -> DataFrame:
     )
 
 
-def outline_features(rings: DataFrame, first_zoom: Column, max_zoom: int = MAX_ZOOM) -> DataFrame:
-    """One line feature per shape and tile that it passes, from zoom ``first_zoom`` on, simplified and clipped.
+def outline_strokes(rings: DataFrame, max_zoom: int = MAX_ZOOM) -> DataFrame:
+    """The outlines at every zoom, simplified and clipped. A ring is absent only where it shrinks to a point.
 
     Every edge is clipped on its own, so the work is spread however large a shape is.
     """
-    edges = _simplified_edges(rings, first_zoom, max_zoom).withColumns({"enter": F.lit(0.0), "leave": F.lit(1.0)})
+    ring_start = F.shiftleft(F.hash("part_no", "ring_no").cast("long"), 32)
+    numbered = _simplified_edges(rings, max_zoom).withColumn("stroke_no", ring_start + F.col("edge_no"))
+    edges = spread(numbered, "shape_id", "stroke_no").withColumns({"enter": F.lit(0.0), "leave": F.lit(1.0)})
 
     def in_units(axis: str, share: str) -> Column:
         start, end = F.col(f"{axis}1"), F.col(f"{axis}2")
         return F.rint((start + F.col(share) * (end - start) - F.col(f"tile_{axis}")) * TILE_EXTENT).cast("int")
 
-    clipped = Segment(*(in_units(axis, share) for share in ("enter", "leave") for axis in "xy"))
+    ends = (in_units(axis, share).alias(f"{axis}{n}") for n, share in ((1, "enter"), (2, "leave")) for axis in "xy")
+    stroke = Segment.in_columns()
     return (
         _cut_along(_cut_along(edges, "y"), "x")
-        .where(~clipped.ends_at(clipped.x1, clipped.y1))
-        .groupBy(*TILE, "layer", F.lit("shape_id").alias("key"), F.col("shape_id").alias("value"))
-        .agg(F.flatten(collect_in_order(F.array(*clipped), "part_no", "ring_no", "edge_no")).alias("ordinates"))
+        .select(*TILE, "layer", F.col("shape_id").alias("value"), "stroke_no", *ends)
+        .where(~stroke.ends_at(stroke.x1, stroke.y1))
     )
 
 
-def marker_features(pois: DataFrame, max_zoom: int = MAX_ZOOM) -> DataFrame:
-    """Point features for every zoom, in one layer per category, each with the number of ``pois`` it stands for.
+def marker_strokes(pois: DataFrame, max_zoom: int = MAX_ZOOM) -> DataFrame:
+    """Markers for every zoom, in one layer per category.
 
     POIs that would be drawn on top of each other share a marker, so every zoom accounts for all of them.
     """
     finest = dict(zip("xy", web_tile(F.col("longitude"), F.col("latitude"), max_zoom + _EXTENT_BITS)))
     units = {axis: F.expr(f"shiftright({axis}, {max_zoom} - zoom)") for axis in "xy"}
     patches = (F.expr(f"shiftright({axis}, if(zoom < {max_zoom}, {_MARKER_BITS}, 0))") for axis in "xy")
-    mean = (F.rint(F.sum(F.col(axis) % TILE_EXTENT * F.col("count")) / F.sum("count")).cast("int") for axis in "xy")
+    mean = [F.rint(F.sum(F.col(axis) % TILE_EXTENT * F.col("count")) / F.sum("count")).cast("int") for axis in "xy"]
     return (
         pois.withColumns(finest)
         .groupBy(F.col("condition").alias("layer"), "x", "y")
@@ -94,27 +96,20 @@ def marker_features(pois: DataFrame, max_zoom: int = MAX_ZOOM) -> DataFrame:
         .withColumns(units)
         .withColumns({f"tile_{axis}": F.shiftright(axis, _EXTENT_BITS) for axis in "xy"})
         .groupBy(*TILE, "layer", *patches)
-        .agg(F.sum("count").alias("value"), F.array(*mean).alias("ordinates"))
-        .select(*TILE, "layer", F.lit("pois").alias("key"), "value", "ordinates")
+        .agg(F.sum("count").alias("value"), mean[0].alias("x1"), mean[1].alias("y1"))
+        .select(*TILE, "layer", "value", "x1", "y1")
+        .withColumns({"x2": F.col("x1"), "y2": F.col("y1"), "stroke_no": F.col("x1") * TILE_EXTENT + F.col("y1")})
     )
 
 
-def encoded_tiles(features: DataFrame, features_per_page: int = FEATURES_PER_PAGE) -> DataFrame:
-    """One encoded ``tile`` per tile and ``page_no``, with its numbers of ``features`` and ``pois``.
+def encoded_tiles(strokes: DataFrame, strokes_per_page: int = STROKES_PER_PAGE) -> DataFrame:
+    """Encode each layer of each tile as a page, with its numbers of ``features`` and ``pois``, in order of tile.
 
-    Only a crowded tile has more than one page. Later pages add their number to their layers' names, so a tile's
-    pages can be sent one after the other as a single valid tile.
+    One range shuffle both gathers the tiles and sorts them for storing. It may cut a layer into several pages, so a
+    crowded tile burdens no single task; each page is a valid tile and has the layer's own name.
     """
-    page = F.col("page_no")
-    layer = F.when(page > 0, F.concat_ws(".", "layer", page)).otherwise(F.col("layer")).alias("layer")
-    paged = with_blocks(features, TILE, ["layer", "value", "ordinates"], features_per_page)
-    return (
-        spread(paged.withColumnRenamed("block", "page_no"), *TILE, "page_no")
-        .groupBy(*TILE, "page_no")
-        .agg(
-            F.count("*").alias("features"),
-            F.sum(F.when(F.col("key") == "pois", F.col("value")).otherwise(0)).alias("pois"),
-            collect_in_order(F.struct(layer, "key", "value", "ordinates")).alias("tile"),
-        )
-        .withColumn("tile", F.arrow_udf(encode_tiles, "binary")("tile"))
-    )
+    # One number sorts much faster than the three that it is made of.
+    tile_no = F.expr("shiftleft(bigint(zoom), 56) + shiftleft(bigint(tile_x), 28) + tile_y")
+    order = ("tile_no", "layer", "value", "stroke_no")
+    in_order = strokes.withColumn("tile_no", tile_no).repartitionByRange(*order).sortWithinPartitions(*order)
+    return in_order.mapInArrow(partial(encode_pages, strokes_per_page=strokes_per_page), PAGE_SCHEMA)

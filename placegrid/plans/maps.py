@@ -7,15 +7,12 @@ from pyspark.sql import functions as F
 
 from placegrid.operators import overviews, vector_tiles
 from placegrid.operators.balanced_cells import BalancedCells
-from placegrid.operators.changes import latest_versions
 from placegrid.plans import inputs
 from placegrid.runtime import job_folder
 from placegrid.sources.cell_store import write_cells
 from placegrid.sources.stores import read_store, write_store
 from placegrid.sources.tile_store import read_tiles, write_tiles
 
-FIRST_ZOOM = {"country": 0, "province": 4, "town": 8}
-
 
 def poi_tile_pyramid(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Count POIs per web map tile for zoom 4 to 18, stored with one folder per zoom."""
@@ -28,13 +25,13 @@ def poi_tile_pyramid(spark: SparkSession, tables: str, output: str | None = None
 def export_vector_tiles(
     spark: SparkSession, tables: str, output: str | None = None, max_zoom: int = vector_tiles.MAX_ZOOM
 ) -> DataFrame:
-    """Write vector tiles of the outlines and the POIs for every zoom level, and return what each tile holds."""
+    """Write vector tiles of the outlines and the POIs for every zoom level, and return what each level holds by layer."""
     path = output or job_folder(spark, "vector-tiles")
-    first_zoom = F.create_map(*(F.lit(item) for pair in FIRST_ZOOM.items() for item in pair))[F.col("layer")]
-    outlines = vector_tiles.outline_features(inputs.rings(spark, tables), first_zoom, max_zoom)
-    markers = vector_tiles.marker_features(inputs.store_pois(spark, tables), max_zoom)
+    outlines = vector_tiles.outline_strokes(inputs.rings(spark, tables), max_zoom)
+    markers = vector_tiles.marker_strokes(inputs.store_pois(spark, tables), max_zoom)
     write_tiles(vector_tiles.encoded_tiles(outlines.unionByName(markers)), path)
-    return read_tiles(spark, path).withColumn("tile_bytes", F.length("tile")).drop("tile")
+    totals = {"pages": F.lit(1), "features": F.col("features"), "pois": F.col("pois"), "bytes": F.length("tile")}
+    return read_tiles(spark, path).groupBy("zoom", "layer").agg(*(F.sum(of).alias(name) for name, of in totals.items()))
 
 
 def poi_hot_spots(spark: SparkSession, tables: str) -> DataFrame:
@@ -51,5 +48,5 @@ def balanced_spatial_cells(spark: SparkSession, tables: str, output: str | None
     """Lay the nodes out in quadtree cells of bounded load, one folder each, and return the cells' sizes."""
     nodes = inputs.nodes(spark, tables)
     cells = BalancedCells(nodes)
-    write_cells(latest_versions(nodes), cells, output or job_folder(spark, "node-cells"))
+    write_cells(nodes, cells, output or job_folder(spark, "node-cells"))
     return cells.loads()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placegrid.operators.balanced_cells import CELL_COLUMNS, BalancedCells
+from placegrid.operators.ordering import first_rows
 from placegrid.runtime import task_count
 from placegrid.sources.folders import literal_path
 from placegrid.sources.stores import write_folders
@@ -13,11 +14,24 @@ from placegrid.sources.stores import write_folders
 _NODES_PER_FILE = 2_000_000
 
 
+def lay_out(nodes: DataFrame, cells: BalancedCells) -> DataFrame:
+    """Each node once with the name of its ``cell``, dealt into tasks by the file that it belongs in.
+
+    Copies of a node share a cell and a file, so the one shuffle of the wide rows also brings them together.
+    """
+    files = cells.loads().select(*CELL_COLUMNS, F.ceil(F.col("node_count") / _NODES_PER_FILE).alias("cell_files"))
+    named = cells.place(nodes).join(F.broadcast(files), list(CELL_COLUMNS)).select(
+        *nodes.columns,
+        F.concat_ws("-", *CELL_COLUMNS).alias("cell"),
+        F.pmod(F.xxhash64("id"), "cell_files").alias("cell_file"),
+    )
+    dealt = named.repartition(task_count(nodes.sparkSession, cells.node_count, _NODES_PER_FILE), "cell", "cell_file")
+    return first_rows(dealt, ["cell", "cell_file", "id"], ["id"]).drop("cell_file")
+
+
 def write_cells(nodes: DataFrame, cells: BalancedCells, path: str) -> None:
-    """Write nodes, which have unique ids, into the folders of their cells, replacing any earlier layout."""
-    named = cells.place(nodes).withColumn("cell", F.concat_ws("-", *CELL_COLUMNS)).drop(*CELL_COLUMNS)
-    tasks = task_count(nodes.sparkSession, cells.node_count, _NODES_PER_FILE)
-    write_folders(named.repartitionByRange(tasks, "cell", "id"), path, ["cell"])
+    """Write each node once into the folder of its cell, replacing any earlier layout."""
+    write_folders(lay_out(nodes, cells), path, ["cell"])
 
 
 def read_cell(spark: SparkSession, path: str, depth: int, cell_x: int, cell_y: int) -> DataFrame:

@@ -5,30 +5,28 @@ There are far too many tiles for a file each. Sorted files let a reader find one
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placegrid.sources.stores import read_folder, read_store, write_store
+from placegrid.functions.tile_format import PAGE_SCHEMA, merge_pages
+from placegrid.sources.stores import read_folder, read_store, write_folders
 
-TILE_SCHEMA = "zoom int, tile_x int, tile_y int, page_no int, features long, pois long, tile binary"
 
-_TILES_PER_FILE = 100_000
-
-
-def write_tiles(tiles: DataFrame, path: str) -> None:
-    """Store encoded tiles, replacing any earlier ones."""
-    write_store(tiles, path, ["zoom"], sort_by=["tile_x", "tile_y"], rows_per_file=_TILES_PER_FILE)
+def write_tiles(pages: DataFrame, path: str) -> None:
+    """Store encoded pages, which come in ranges of tiles, in place of any earlier ones."""
+    write_folders(pages.sortWithinPartitions("zoom", "tile_x", "tile_y"), path, ["zoom"])
 
 
 def read_tiles(spark: SparkSession, path: str) -> DataFrame:
-    """All stored tiles."""
-    return read_store(spark, path, TILE_SCHEMA)
+    """All stored pages."""
+    return read_store(spark, path, PAGE_SCHEMA)
 
 
-def fetch_tile(spark: SparkSession, path: str, zoom: int, tile_x: int, tile_y: int) -> Iterator[bytes]:
-    """The bytes of one tile, page by page; nothing for a tile without features."""
-    level = read_folder(spark, path, TILE_SCHEMA, {"zoom": zoom})
-    pages = level.where((F.col("tile_x") == tile_x) & (F.col("tile_y") == tile_y)).orderBy("page_no")
-    return (bytes(page.tile) for page in pages.toLocalIterator())
+def fetch_tile(spark: SparkSession, path: str, zoom: int, tile_x: int, tile_y: int) -> bytes:
+    """One whole tile for the viewer, with each layer once; empty for a tile without features."""
+    level = read_folder(spark, path, PAGE_SCHEMA, {"zoom": zoom})
+    pages = level.where((F.col("tile_x") == tile_x) & (F.col("tile_y") == tile_y)).select("layer", "tile").collect()
+    layers = itertools.groupby(sorted(pages), lambda page: page.layer)
+    return b"".join(merge_pages([bytes(page.tile) for page in layer]) for _, layer in layers)

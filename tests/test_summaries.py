@@ -101,5 +101,5 @@ def test_a_pile_ends_in_one_deepest_cell_that_can_be_read_alone(spark, tmp_path)
     nodes = points(spark, [(180, 90)] * 30 + [(-100, -50)] * 10 + [(None, 0)])
     cells = BalancedCells(nodes.union(nodes), min_capacity=10)
     assert bag(cells.loads()) == Counter([(MAX_DEPTH, 2**MAX_DEPTH - 1, 2**MAX_DEPTH - 1, 30), (1, 0, 0, 10)])
-    write_cells(nodes, cells, str(tmp_path))
+    write_cells(nodes.union(nodes), cells, str(tmp_path))
     assert bag(read_cell(spark, str(tmp_path), 1, 0, 0)) == Counter((at, -100, -50) for at in range(30, 40))

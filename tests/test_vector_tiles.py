@@ -2,15 +2,13 @@ import itertools
 import math
 from collections import defaultdict
 
-from pyspark.sql import functions as F
-
 from placegrid.operators import vector_tiles
 from placegrid.operators.outlines import outline_rings
 from placegrid.plans.maps import export_vector_tiles
 from placegrid.plans.plain_sql import statement
-from placegrid.sources.tile_store import fetch_tile, write_tiles
+from placegrid.sources.tile_store import fetch_tile, read_tiles, write_tiles
 from tests.brute_force import distance_to_segment
-from tests.rows import frame, layer
+from tests.rows import box, frame, layer
 from tests.support import sql_rows
 
 
@@ -65,9 +63,9 @@ def in_units(longitude, latitude, zoom):
 
 def test_decoded_lines_follow_the_outline_through_every_tile_that_it_passes(spark):
     ring = [(-20, -10), (0, -10), (35, 3), (35, 50), (2, 20.3), (-20, -10)]
-    features = vector_tiles.outline_features(outline_rings(layer(spark, {-7: [[ring]]})), F.lit(2), max_zoom=6)
+    strokes = vector_tiles.outline_strokes(outline_rings(layer(spark, {-7: [[ring]]})), max_zoom=6)
     drawn = defaultdict(list)
-    for tile in vector_tiles.encoded_tiles(features).collect():
+    for tile in vector_tiles.encoded_tiles(strokes).collect():
         [(shape_id, lines)] = decode(tile.tile)["town"]
         assert shape_id == -7
         for line in lines:
@@ -75,7 +73,7 @@ def test_decoded_lines_follow_the_outline_through_every_tile_that_it_passes(spar
             on_map = [(tile.tile_x * 4096 + x, tile.tile_y * 4096 + y) for x, y in line]
             drawn[tile.zoom, tile.tile_x, tile.tile_y] += itertools.pairwise(on_map)
 
-    edges = {zoom: list(itertools.pairwise(in_units(*vertex, zoom) for vertex in ring)) for zoom in range(2, 7)}
+    edges = {zoom: list(itertools.pairwise(in_units(*vertex, zoom) for vertex in ring)) for zoom in range(7)}
     for (zoom, _, _), segments in drawn.items():
         assert all(min(distance_to_segment(end, *edge) for edge in edges[zoom]) < 1 for _, end in segments)
     for zoom in edges:
@@ -87,18 +85,31 @@ def test_decoded_lines_follow_the_outline_through_every_tile_that_it_passes(spar
 def test_the_pages_of_a_crowded_tile_form_one_tile_with_every_poi(spark, tmp_path):
     spots = [(at / 2, at / 3) for at in range(60)] + [(10.1, 10.1)] * 40
     pois = frame(spark, "condition string, longitude double, latitude double", [("bar", *spot) for spot in spots])
-    write_tiles(vector_tiles.encoded_tiles(vector_tiles.marker_features(pois, 0), features_per_page=20), str(tmp_path))
-    layers = decode(b"".join(fetch_tile(spark, str(tmp_path), 0, 0, 0)))
-    assert sorted(layers) == ["bar", "bar.1", "bar.2", "bar.3"]
+    write_tiles(vector_tiles.encoded_tiles(vector_tiles.marker_strokes(pois, 0), strokes_per_page=20), str(tmp_path))
+    assert [list(decode(page.tile)) for page in read_tiles(spark, str(tmp_path)).collect()] == [["bar"]] * 4
+    layers = decode(fetch_tile(spark, str(tmp_path), 0, 0, 0))
+    assert list(layers) == ["bar"]
     drawn = [point for features in layers.values() for count, [[point]] in features for _ in range(count)]
     assert sorted(drawn) == sorted(tuple(map(math.floor, in_units(*spot, 0))) for spot in spots)
-    assert list(fetch_tile(spark, str(tmp_path), 3, 0, 0)) == []
+    assert fetch_tile(spark, str(tmp_path), 3, 0, 0) == b""
+
+
+def test_a_shape_is_absent_only_where_it_shrinks_to_a_point(spark):
+    towns = layer(spark, {2**62: [[box(1, 1, 9, 9), box(3, 3, 5, 5)]], 2: [[box(20, 20, 20.05, 20.05)]]})
+    pages = vector_tiles.encoded_tiles(vector_tiles.outline_strokes(outline_rings(towns), max_zoom=4)).collect()
+    drawn = {(shape, page.zoom): len(lines) for page in pages for shape, lines in decode(page.tile)["town"]}
+    assert drawn == {**{(2**62, zoom): 2 for zoom in range(5)}, (2, 3): 1, (2, 4): 1}
 
 
 def test_every_zoom_of_the_sample_map_accounts_for_all_pois(spark, tables, tmp_path):
-    tiles = export_vector_tiles(spark, tables, str(tmp_path)).toPandas()
-    pois = sql_rows(tables, statement("store_pois")).num_rows
-    assert tiles.groupby("zoom").pois.sum().to_dict() == dict.fromkeys(range(15), pois)
-    world = decode(b"".join(fetch_tile(spark, str(tmp_path), 0, 0, 0)))
-    assert len(world.pop("country")) >= 40
-    assert sum(count for features in world.values() for count, _ in features) == pois
+    levels = export_vector_tiles(spark, tables, str(tmp_path)).toPandas()
+    pois = sql_rows(tables, statement("store_pois")).to_pylist()
+    assert levels.groupby("zoom").pois.sum().to_dict() == dict.fromkeys(range(19), len(pois))
+    assert set(levels[levels.zoom == 18].layer) >= {"country", "province", "town"}
+    world = decode(fetch_tile(spark, str(tmp_path), 0, 0, 0))
+    assert len(world["country"]) >= 40 and world["province"]
+    assert sum(count for name in {poi["condition"] for poi in pois} for count, _ in world[name]) == len(pois)
+
+    x, y = map(math.floor, in_units(pois[0]["longitude"], pois[0]["latitude"], 18))
+    street = decode(fetch_tile(spark, str(tmp_path), 18, x // 4096, y // 4096))
+    assert [[(x % 4096, y % 4096)]] in [lines for _, lines in street[pois[0]["condition"]]]
