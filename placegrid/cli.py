@@ -5,24 +5,30 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+
+from pyspark.sql import SparkSession
 
 from placegrid.operators.containment import INDEXED_METHODS
 from placegrid.operators.countries import index_countries
 from placegrid.plans.catalog import jobs
 from placegrid.plans.store import build_store, read_borders
-from placegrid.runtime import open_session
+from placegrid.runtime import SHARED_FOLDER_SETTING, open_session
 from placegrid.sources import live_tables
-from placegrid.sources.payloads import render_pages, stream_pages
+from placegrid.sources.payloads import fetch_payload, stream_selection
 from placegrid.sources.poi_store import read_selection
 from placegrid.sources.tables import SCHEMAS, read_nodes
 from placegrid.sources.versioned import VersionedTables, updating
 from placegrid.vocabulary import CATEGORIES, COUNTRIES
 
 
+def _session(options: argparse.Namespace) -> SparkSession:
+    return open_session(options.master, {SHARED_FOLDER_SETTING: options.scratch} if options.scratch else {})
+
+
 def _build_store(options: argparse.Namespace) -> None:
     build_store(
-        open_session(options.master),
+        _session(options),
         options.nodes,
         options.shapes,
         options.country_info,
@@ -35,7 +41,7 @@ def _build_store(options: argparse.Namespace) -> None:
 
 
 def _refresh_store(options: argparse.Namespace) -> None:
-    spark = open_session(options.master)
+    spark = _session(options)
     countries = index_countries(read_borders(spark, options.shapes, options.country_info, options.countries))
     with updating(spark, options.store) as tables:
         live_tables.load_store(tables, read_nodes(spark, options.nodes), countries)
@@ -44,14 +50,17 @@ def _refresh_store(options: argparse.Namespace) -> None:
         live_tables.apply_releases(tables, changes, countries)
 
 
+def _answer(options: argparse.Namespace) -> Iterator[str]:
+    spark, lookup = _session(options), (options.country, options.category)
+    if options.payloads:
+        return fetch_payload(spark, options.payloads, *lookup)
+    if (refreshed := VersionedTables(spark, options.store)).version:
+        return stream_selection(live_tables.current_selection(refreshed, *lookup))
+    return stream_selection(read_selection(spark, options.store, *lookup))
+
+
 def _select(options: argparse.Namespace) -> None:
-    spark = open_session(options.master)
-    refreshed = VersionedTables(spark, options.store)
-    if refreshed.version:
-        selection = live_tables.current_selection(refreshed, options.country, options.category)
-    else:
-        selection = read_selection(spark, options.store, options.country, options.category)
-    sys.stdout.writelines(stream_pages(render_pages(selection)))
+    sys.stdout.writelines(_answer(options))
     print()
 
 
@@ -65,7 +74,7 @@ def _run(options: argparse.Namespace) -> None:
     if options.output and "output" not in inspect.signature(job).parameters:
         raise ValueError(f"{options.job} stores nothing of its own; use --result to keep its rows.")
     location = {"output": options.output} if options.output else {}
-    result = job(open_session(options.master), options.tables, **location)
+    result = job(_session(options), options.tables, **location)
     if options.result:
         result.write.parquet(options.result)
     else:
@@ -83,6 +92,7 @@ def _add_store_inputs(command: argparse.ArgumentParser) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="placegrid", description="Point-of-interest analytics on Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit gives one")
+    parser.add_argument("--scratch", help=f"a folder that all executors share, unless {SHARED_FOLDER_SETTING} is set")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     build = commands.add_parser("build-store", help="build the POI store, replacing any earlier one")
@@ -98,7 +108,9 @@ def _parser() -> argparse.ArgumentParser:
     refresh.set_defaults(command=_refresh_store)
 
     select = commands.add_parser("select", help="print one selection as JSON: [[latitude, longitude], ...]")
-    select.add_argument("--store", required=True)
+    source = select.add_mutually_exclusive_group(required=True)
+    source.add_argument("--store", help="a plain or refreshable POI store")
+    source.add_argument("--payloads", help="ready-made answers, as export_selection_pages stores them")
     select.add_argument("country")
     select.add_argument("category")
     select.set_defaults(command=_select)

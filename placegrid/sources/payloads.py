@@ -8,35 +8,40 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placegrid.functions.arrays import collect_in_order
-from placegrid.operators.ordering import with_position
-from placegrid.sources.poi_store import read_selection
-from placegrid.sources.stores import read_store, write_store
+from placegrid.runtime import materialize
+from placegrid.sources.poi_store import check_lookup
+from placegrid.sources.stores import read_folder, read_store, write_folders
 from placegrid.vocabulary import SELECTION
 
 PAGE_SCHEMA = "country string, condition string, page_no long, poi_count long, payload string"
 POIS_PER_PAGE = 10_000
 
-_PAGES_PER_FILE = 200
-
 
 def render_pages(pois: DataFrame, pois_per_page: int = POIS_PER_PAGE) -> DataFrame:
-    """Cut each selection, from south to north, into full pages numbered from 0, and render each as JSON."""
-    rows = pois.select(*SELECTION, "latitude", "longitude", F.monotonically_increasing_id().alias("row_no"))
+    """Deal each selection into pages of about ``pois_per_page``, numbered from 0, and render each as JSON.
+
+    The page is a hash of the row's place in a checkpoint, which needs no sort and divides even a pile of equal rows.
+    """
+    rows = materialize(pois.select(*SELECTION, "latitude", "longitude"))
+    sizes = rows.groupBy(*SELECTION).agg(F.ceil(F.count("*") / pois_per_page).alias("pages"))
     pairs = F.sort_array(F.collect_list(F.array("latitude", "longitude")))
     return (
-        with_position(rows, SELECTION, ["latitude", "longitude", "row_no"], "position")
-        .groupBy(*SELECTION, F.expr(f"position div {pois_per_page}").alias("page_no"))
+        rows.withColumn("row_no", F.monotonically_increasing_id())
+        .join(F.broadcast(sizes), list(SELECTION))
+        .withColumn("page_no", F.pmod(F.xxhash64("row_no"), "pages"))
+        .repartition(*SELECTION, "page_no")
+        .groupBy(*SELECTION, "page_no")
         .agg(F.count("*").alias("poi_count"), F.to_json(pairs).alias("payload"))
     )
 
 
 def write_pages(pages: DataFrame, path: str) -> None:
-    """Store rendered pages in folders by country and category, replacing any earlier ones."""
-    write_store(pages, path, sort_by=["page_no"], rows_per_file=_PAGES_PER_FILE)
+    """Store rendered pages in a folder per country and in files sorted by category, replacing any earlier ones."""
+    write_folders(pages.hint("rebalance", "country").sortWithinPartitions(*SELECTION, "page_no"), path, ["country"])
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
@@ -44,17 +49,28 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     return read_store(spark, path, PAGE_SCHEMA)
 
 
-def stream_pages(pages: DataFrame) -> Iterator[str]:
-    """The text of one selection's answer, in pieces, holding only a few pages in memory at a time."""
+def _as_one_array(items: DataFrame) -> Iterator[str]:
+    """The texts of a table's only column as a JSON array, in pieces, holding one partition in memory at a time."""
     yield "["
-    for page in pages.select("page_no", "payload").orderBy("page_no").toLocalIterator():
-        yield ("," if page.page_no else "") + page.payload[1:-1]
+    for number, (item,) in enumerate(items.toLocalIterator()):
+        yield f",{item}" if number else item
     yield "]"
 
 
+def _without_brackets() -> Column:
+    return F.substr("payload", F.lit(2), F.length("payload") - 2)
+
+
+def stream_selection(selection: DataFrame) -> Iterator[str]:
+    """The answer for the POIs of one selection, in pieces. Nothing is shuffled or written."""
+    return _as_one_array(selection.select(F.to_json(F.array("latitude", "longitude"))))
+
+
 def fetch_payload(spark: SparkSession, path: str, country: str, category: str) -> Iterator[str]:
     """The stored answer for one country and category, in pieces; ``[]`` if there is none."""
-    return stream_pages(read_selection(spark, path, country, category, PAGE_SCHEMA))
+    check_lookup(country, category)
+    pages = read_folder(spark, path, PAGE_SCHEMA, {"country": country}).where(F.col("condition") == category)
+    return _as_one_array(pages.select(_without_brackets()))
 
 
 def whole_payloads(pages: DataFrame) -> DataFrame:
@@ -62,8 +78,7 @@ def whole_payloads(pages: DataFrame) -> DataFrame:
 
     Spark cannot hold a value over 2 GB, which is about 80 million POIs. Larger selections have to stay in pages.
     """
-    pairs = F.substr("payload", F.lit(2), F.length("payload") - 2)
-    in_order = collect_in_order(pairs, "page_no")
+    in_order = collect_in_order(_without_brackets(), "page_no")
     return pages.groupBy(*SELECTION).agg(
         F.sum("poi_count").alias("poi_count"),
         F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("payload"),

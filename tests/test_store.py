@@ -146,6 +146,17 @@ def test_large_answers_are_paged_and_come_back_exactly(spark, tmp_path, as_if_hu
     pois = frame(spark, STORE_SCHEMA, [(*spot, "san marino", "bar") for spot in spots])
     payloads.write_pages(payloads.render_pages(pois, pois_per_page=10), str(tmp_path))
     pages = payloads.read_pages(spark, str(tmp_path))
-    assert bag(pages, "page_no", "poi_count") == Counter(enumerate([10, 10, 10, 10, 5]))
-    assert json.loads("".join(payloads.fetch_payload(spark, str(tmp_path), "san marino", "bar"))) == spots
-    assert json.loads(payloads.whole_payloads(pages).first().payload) == spots
+    sizes = dict(pages.select("page_no", "poi_count").collect())
+    assert sorted(sizes) == list(range(5)) and max(sizes.values()) < 20
+    assert sorted(json.loads("".join(payloads.fetch_payload(spark, str(tmp_path), "san marino", "bar")))) == spots
+    assert sorted(json.loads(payloads.whole_payloads(pages).first().payload)) == spots
+    assert "".join(payloads.fetch_payload(spark, str(tmp_path), "san marino", "pub")) == "[]"
+    assert "rangepartitioning" not in plan_of(payloads.render_pages(pois))
+
+
+def test_a_lookup_from_the_command_line_needs_no_shared_folder(spark, tmp_path, capsys, monkeypatch):
+    write_store(frame(spark, STORE_SCHEMA, [(1.0, 2.0, "italy", "bar")] * 2), str(tmp_path))
+    monkeypatch.delattr("placegrid.runtime.shared_folder")
+    monkeypatch.delattr("placegrid.runtime._set_checkpoint_folder")
+    cli.main(["select", "--store", str(tmp_path), "italy", "bar"])
+    assert capsys.readouterr().out == "[[1.0,2.0],[1.0,2.0]]\n"
