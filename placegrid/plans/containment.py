@@ -10,6 +10,7 @@ from placegrid.operators import extracts, plane_joins
 from placegrid.operators.containment import containment_join
 from placegrid.operators.countries import country_regions, with_country
 from placegrid.operators.outline_checks import RING_KEY
+from placegrid.operators.diagonal_ray import diagonal_ray_matches
 from placegrid.operators.outlines import valid_outlines, with_envelopes
 from placegrid.operators.regions import index_shapes
 from placegrid.operators.scanlines import assign_by_scanline
@@ -22,9 +23,13 @@ def _points(spark: SparkSession, tables: str) -> DataFrame:
     return inputs.nodes(spark, tables).where(valid_coordinates()).select("id", *SPOT).distinct()
 
 
+def _country_shapes(spark: SparkSession, tables: str) -> DataFrame:
+    return valid_outlines(read_table(spark, tables, "country_shapes")).withColumnRenamed("geonameid", "region")
+
+
 def _in_country_shapes(spark: SparkSession, tables: str, method: str) -> DataFrame:
-    outlines = valid_outlines(read_table(spark, tables, "country_shapes")).withColumnRenamed("geonameid", "region")
-    return containment_join(_points(spark, tables), outlines, method).select("id", F.col("region").alias("geonameid"))
+    matches = containment_join(_points(spark, tables), _country_shapes(spark, tables), method)
+    return matches.select("id", F.col("region").alias("geonameid"))
 
 
 def _verdicts(spark: SparkSession, tables: str) -> DataFrame:
@@ -55,7 +60,8 @@ def contains_crossing(spark: SparkSession, tables: str) -> DataFrame:
 
 def contains_diagonal_ray(spark: SparkSession, tables: str) -> DataFrame:
     """Join nodes to all country shapes that contain them by box test, vertex hit and a slanted ray."""
-    return _in_country_shapes(spark, tables, "diagonal_ray")
+    matches = diagonal_ray_matches(_points(spark, tables), _country_shapes(spark, tables))
+    return matches.select("id", F.col("region").alias("geonameid"))
 
 
 def contains_snapped(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,18 +1,22 @@
 """The properties of the physical plans that large inputs depend on."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from placegrid import runtime
+from placegrid.operators.balanced_cells import BalancedCells
+from placegrid.operators.components import connected_components
 from placegrid.operators.containment import RegionIndex
 from placegrid.operators.ordering import first_rows
 from placegrid.operators.proximity import RadiusIndex
 from placegrid.plans.catalog import jobs
 from placegrid.runtime import settings
-from tests.rows import box, frame, points, regions
+from placegrid.sources.cell_store import lay_out
+from tests.rows import box, frame, node, points, regions, table
 from tests.support import plan_of
 
 EAGER_SKEW_SPLITS = {
@@ -45,6 +49,24 @@ def test_searches_are_equi_joins(spark, data, name):
     assert not re.search("NestedLoop|Cartesian|Python", plan_of(jobs()[name](spark, str(data / "sf0.001"))))
 
 
+def test_the_slanted_ray_reads_the_nodes_once_and_does_not_join_back_on_coordinates(spark, tables):
+    plan = plan_of(jobs()["contains_diagonal_ray"](spark, tables))
+    assert plan.count("nodes.parquet") == 1 and not re.search(r"(Left|Right) keys.*latitude#\d+\)*,", plan)
+
+
+def test_the_cell_layout_shuffles_the_wide_rows_once(spark):
+    nodes = table(spark, "nodes", [node(at % 7, (at % 7, 1.0), "amenity=bar") for at in range(20)])
+    laid_out = lay_out(nodes, BalancedCells(nodes, min_capacity=2))
+    assert len(re.findall(r"\) Exchange\nInput.*tags", plan_of(laid_out))) == 1 and laid_out.count() == 7
+
+
+def test_a_loop_leaves_no_step_table_behind(spark):
+    shared = Path(spark.conf.get(runtime.SHARED_FOLDER_SETTING))
+    before = set(shared.glob("step-*"))
+    assert connected_components(spark.range(50).selectExpr("id AS a", "id + 1 AS b")).count() == 51
+    assert set(shared.glob("step-*")) == before
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     assert "row_number(), 5, Partial" in plan_of(first_rows(crowd_on_one_spot(spark), ["latitude"], ["id"], 5))
 
@@ -85,7 +107,9 @@ def test_checkpoints_and_outputs_go_to_the_shared_folder(spark):
     assert runtime.job_folder(spark, "job").startswith(shared)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+@pytest.mark.parametrize(("master", "offered"), [("yarn", "here"), ("local-cluster[2,1,9]", "here"), ("local", None)])
+def test_a_session_without_a_folder_that_it_may_use_is_refused(monkeypatch, master, offered):
+    monkeypatch.setattr(runtime, "_single_machine_folder", offered)
+    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=runtime.SHARED_FOLDER_SETTING):
-        runtime.shared_folder(cluster)
+        runtime.shared_folder(session)
