@@ -9,10 +9,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-PORTION_BYTES = 4 * 2**20
+PORTION_BYTES = 2 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -108,6 +110,23 @@ def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice
     return portions(pc.binary_length(texts).to_numpy(), limit)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Have Spark send small batches, unless the session sets their size itself.
+
+    By default a batch of texts reaches 64 MB, and both the JVM and the worker keep several buffers of that size.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(PORTION_BYTES))
+
+
+def map_batches(
+    rows: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """Pass each partition of wide rows through ``kernel`` in small batches."""
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(kernel, schema)
+
+
 def per_text(
     kernel: Callable[..., pa.Array],
     result_type: str,
@@ -121,6 +140,7 @@ def per_text(
         parts = text_portions(columns[0], limit)
         return pa.concat_arrays([kernel(*(values[rows] for values in columns)) for rows in parts])
 
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(in_portions, result_type)(whole_text(column), *beside)
 
 

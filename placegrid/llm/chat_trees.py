@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from placegrid.functions.arrays import collect_in_order
-from placegrid.llm.batches import Ragged, as_batches, ranges, whole_text
+from placegrid.llm.batches import Ragged, as_batches, map_batches, ranges, whole_text
 from placegrid.llm.chat_template import ChatTemplate
 from placegrid.llm.tokens import Encoder, broadcast_vocabulary
 
@@ -166,7 +166,7 @@ def prefix_trees(
         trees = _grow_trees(conversations, template, Encoder(file.value), max_tokens)
         return as_batches((tree.as_row() for tree in trees), _TREES, lambda row: row["input_ids"].nbytes)
 
-    return _depth_first(rows, max_turns).mapInArrow(build, from_arrow_schema(_TREES))
+    return map_batches(_depth_first(rows, max_turns), build, from_arrow_schema(_TREES))
 
 
 def read_trees(trees: DataFrame, template: ChatTemplate = ChatTemplate(), vocabulary: str | None = None) -> DataFrame:
@@ -192,4 +192,4 @@ def read_trees(trees: DataFrame, template: ChatTemplate = ChatTemplate(), vocabu
         rows = (row for batch in batches for row in conversations_of(batch, encoder))
         return as_batches(rows, _READ_BACK, lambda row: row["formatted_chars"])
 
-    return trees.drop("position_ids").mapInArrow(read, from_arrow_schema(_READ_BACK))
+    return map_batches(trees.drop("position_ids"), read, from_arrow_schema(_READ_BACK))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from placegrid.llm.batches import map_batches
 from placegrid.llm.warc import split_records
 from placegrid.runtime import empty_frame, lookup_table
 from placegrid.sources.folders import literal_path
@@ -91,7 +92,7 @@ class FixityTree:
 def build_tree(archives: DataFrame, location: str) -> FixityTree:
     """Hash files (``archive``, ``content``) into a tree at a new location. Null and empty files count as absent."""
     files = archives.select("archive", "content").dropna()
-    files.mapInArrow(_hash_archives, from_arrow_schema(_NODES)).write.partitionBy("depth").parquet(location)
+    map_batches(files, _hash_archives, from_arrow_schema(_NODES)).write.partitionBy("depth").parquet(location)
     tree = FixityTree(archives.sparkSession, location)
     listing = F.array_join(F.sort_array(F.collect_list(F.concat_ws(" ", "path", F.hex("digest")))), "\n")
     for depth in reversed(range(ARCHIVE_DEPTH)):

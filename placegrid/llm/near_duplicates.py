@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placegrid.llm.batches import per_text, whole_text
+from placegrid.llm.batches import map_batches, per_text, whole_text
 from placegrid.llm.minhash import SKETCH, MinHashScheme, screen_tiles, verify_clusters
 from placegrid.operators.components import connected_components
 from placegrid.operators.ordering import first_rows
@@ -80,9 +80,9 @@ def _remaining_tiles(members: DataFrame, suspects: DataFrame) -> DataFrame:
 
 def _confirmed_links(tiles: DataFrame, suspects: DataFrame, scheme: MinHashScheme) -> DataFrame:
     signed = tiles.join(suspects.drop("text"), "member").repartition("tile").sortWithinPartitions("tile")
-    clusters = signed.mapInArrow(partial(screen_tiles, scheme=scheme), "cluster long, member long").distinct()
+    clusters = map_batches(signed, partial(screen_tiles, scheme=scheme), "cluster long, member long").distinct()
     texts = clusters.join(suspects, "member").repartition("cluster").sortWithinPartitions("cluster", "member")
-    return texts.mapInArrow(partial(verify_clusters, scheme=scheme), "a long, b long")
+    return map_batches(texts, partial(verify_clusters, scheme=scheme), "a long, b long")
 
 
 def _with_component(rows: DataFrame, components: DataFrame, name: str) -> DataFrame:

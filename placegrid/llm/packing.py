@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placegrid.functions.arrays import collect_in_order
-from placegrid.llm.batches import Ragged, offsets_of, ranges, text_portions, whole_text
+from placegrid.llm.batches import Ragged, map_batches, offsets_of, ranges, text_portions, whole_text
 from placegrid.llm.packing_plan import Slots, plan_sequences
 from placegrid.llm.tokens import TOKEN_TYPE, Encoder, broadcast_vocabulary
 from placegrid.runtime import lookup_table, materialize, unused_name, written_table
@@ -56,7 +56,7 @@ def cut_into_pieces(
                 yield _pieces_of(batch["doc_id"][rows], tokens, max_tokens)
 
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def place_pieces(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS) -> DataFrame:

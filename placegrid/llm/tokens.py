@@ -59,19 +59,25 @@ class Encoder:
 
     def __init__(self, vocabulary: str) -> None:
         file = json.loads(vocabulary)
-        self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._vocabulary, self._loaded = vocabulary, None
         self._added = [token["content"] for token in file["added_tokens"]]
         self._ranks = _as_ranks(file, self._added) if _is_plain_byte_bpe(file) else None
 
+    def _tokenizer(self) -> Tokenizer:
+        """Loaded on first use, because most tasks never need it and it is large."""
+        if self._loaded is None:
+            self._loaded = Tokenizer.from_str(self._vocabulary)
+            self._loaded.no_truncation()
+            self._loaded.no_padding()
+        return self._loaded
+
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text."""
         unusual = any(token in text for token in self._added) or (len(text) > _LONG_TEXT and _LONG_SPACE.search(text))
         if unusual or not self._ranks:
-            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_TYPE)
+            return np.array(self._tokenizer().encode(text, add_special_tokens=False).ids, TOKEN_TYPE)
         return self._ranks.encode_to_numpy(text, disallowed_special=())
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids, none of which is an added token."""
-        return (self._ranks or self._tokenizer).decode(ids.tolist())
+        return (self._ranks or self._tokenizer()).decode(ids.tolist())

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placegrid.llm.batches import whole_text
+from placegrid.llm.batches import map_batches, whole_text
 from placegrid.sources.folders import literal_path
 
 ARCHIVE_BYTES = 64 * 2**20
@@ -79,7 +79,7 @@ def to_archives(pages: DataFrame, date: str, archive_bytes: int = ARCHIVE_BYTES)
             yield pa.record_batch({"archive": [name], "content": [content]})
 
     columns = pages.select("page_id", whole_text("url").alias("url"), whole_text("html").alias("html"))
-    return columns.mapInArrow(name_files, "archive string, content binary")
+    return map_batches(columns, name_files, "archive string, content binary")
 
 
 def write_archives(archives: DataFrame, root: str) -> None:
