@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from placegrid.llm.batches import per_text, whole_text
 from placegrid.llm.pii_examples import KINDS, invent_examples, passes_luhn
 from placegrid.llm.semi_markov import Entity, SpanModel, fit_span_model
+from placegrid.llm.tables import thinned
 
 SPANS = "array<struct<kind:string,start:long,end:long,by_pattern:boolean>>"
 EXCERPT_CHARS = 300
@@ -102,7 +103,8 @@ def fit_pii_model(
     text, draw = whole_text(), F.xxhash64("text")
     start = F.pmod(draw, F.greatest(F.length(text) - EXCERPT_CHARS, F.lit(1))).cast("int") + 1
     excerpts = documents.select(draw.alias("draw"), F.substring(text, start, EXCERPT_CHARS).alias("excerpt"))
-    sample = [row.excerpt for row in excerpts.orderBy("draw").limit(max_excerpts).collect()]
+    lowest = thinned(excerpts, F.col("draw"), max_excerpts).distinct().orderBy("draw").limit(max_excerpts)
+    sample = [row.excerpt for row in lowest.collect()]
     return fit_span_model([*invent_examples(sample, invented), *annotated], KINDS)
 
 

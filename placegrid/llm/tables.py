@@ -33,14 +33,24 @@ def training_labels(spark: SparkSession, tables: str) -> DataFrame:
     return labels.where(~is_held_out()).select("doc_id", F.col("quality").alias("label"))
 
 
+def thinned(rows: DataFrame, draw: Column, wanted: int) -> DataFrame:
+    """The rows with the lowest 64-bit hashes ``draw``: about twice as many as ``wanted``, or all.
+
+    Without this, a top-n would take its n rows from every partition of a large table.
+    """
+    share = 2 * wanted / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share)
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, features: Column) -> DataFrame:
     """The ``label`` and ``features`` of at most ``max_rows`` labelled documents, in a random but repeatable order.
 
     Null ids and labels other than 0 and 1 are ignored, and so is an id that has both labels.
     """
     label = unused_name(documents, "label")
+    usable = labels.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
     chosen = (
-        labels.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
+        thinned(usable, F.xxhash64("doc_id"), max_rows)
         .groupBy("doc_id")
         .agg(F.avg("label").alias(label))
         .where(F.col(label).isin(0, 1))
