@@ -99,7 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_store_inputs(build)
     build.add_argument("--categories", nargs="+", default=CATEGORIES, metavar="VALUE")
     build.add_argument("--method", choices=INDEXED_METHODS, default="winding", help="the containment method")
-    build.add_argument("--holes", choices=("subtract", "fill"), default="subtract")
+    build.add_argument("--holes", choices=("subtract", "fill", "join"), default="subtract")
     build.set_defaults(command=_build_store)
 
     refresh = commands.add_parser("refresh-store", help="start a refreshable store, or apply new releases to it")

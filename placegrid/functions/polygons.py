@@ -41,6 +41,11 @@ def without_holes(polygons: Column) -> Column:
     return F.transform(polygons, lambda part: F.slice(part, 1, 1))
 
 
+def as_one_ring(polygons: Column) -> Column:
+    """All rings strung together. It winds around a hole only if the hole runs in the same direction as its shell."""
+    return bind(all_vertices(polygons), lambda path: F.array(F.array(F.concat(path, F.slice(path, 1, 1)))))
+
+
 def area_km2(polygons: Column) -> Column:
     """Shells minus holes, measured in the cylindrical equal-area projection."""
     radius_km = EARTH_RADIUS_M / 1000

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from placegrid.operators.containment import METHODS, RegionIndex, containment_join, with_hole_rule
+from placegrid.operators.countries import in_countries, index_countries
 from placegrid.operators.scanlines import assign_by_scanline
 from tests.brute_force import lies_on, shape_holds
-from tests.rows import box, points, regions
+from tests.rows import borders, box, multipolygon, points, polygon, regions
 from tests.support import bag
 
 SQUARE = box(0, 0, 4, 4)
@@ -118,3 +119,14 @@ def test_scanlines_answer_for_a_point_within_the_tolerance(spark):
         on_centre_line = (x, (y * 4 // 1 + 0.5) / 4)
         holders = [region for region, parts in shapes.items() if shape_holds(parts, on_centre_line)]
         assert found[at] == max(holders, default=None)
+
+
+def test_joined_rings_exclude_only_a_plain_polygons_hole_that_runs_against_its_shell(spark):
+    shapes = [
+        (1, "Italy", polygon(box(0, 0, 9, 9), box(3, 3, 6, 6)[::-1])),
+        (2, "Greece", polygon(box(10, 0, 19, 9), box(13, 3, 16, 6))),
+        (3, "Malta", multipolygon([box(20, 0, 29, 9), box(23, 3, 26, 6)[::-1]])),
+    ]
+    index = index_countries(borders(spark, shapes), "angle_sum", holes="join")
+    located = in_countries(points(spark, [(1, 7), (4, 5), (14, 5), (24, 5)]), index)
+    assert bag(located, "id", "country") == Counter([(0, "italy"), (2, "greece"), (3, "malta")])
