@@ -22,7 +22,7 @@ from placegrid.operators.containment import RegionIndex
 from placegrid.operators.outlines import outline_rings, ring_edges
 from placegrid.operators.plane_joins import bbox_join
 from placegrid.operators.snap_rounding import snap_outlines
-from placegrid.runtime import lookup_table, materialize, written_table
+from placegrid.runtime import lookup_table, materialize, release, written_table
 
 _SIDE_COLUMNS = ("layer", "side", "owner", "neighbour", *SEGMENT_COLUMNS)
 
@@ -188,7 +188,10 @@ def clean_coverage(outlines: DataFrame, sliver_width: Column) -> DataFrame:
     holes clockwise, and neighbours share their vertices exactly.
     """
     owner = ["layer", "owner"]
-    faces = _trace(_owned_sides(written_table(snap_outlines(outlines))), owner, turn_left=True)
+    snapped = written_table(snap_outlines(outlines))
+    faces = _trace(_owned_sides(snapped), owner, turn_left=True)
     boundaries = _trace(_without_slivers(faces, sliver_width), owner, turn_left=True)
     # A face's boundary can touch itself. Turning the other way there parts it into a shell and its holes.
-    return _polygons(_trace(boundaries, ["cycle"], turn_left=False))
+    rings = _trace(boundaries, ["cycle"], turn_left=False)
+    release(snapped, faces, boundaries)
+    return _polygons(rings)
