@@ -42,7 +42,8 @@ ODD_DOCUMENTS = [
     (905, prose(60, 905)),
     (905, prose(60, 905)),
     (None, prose(60, 906)),
-    (907, prose(60_000, 1907)),
+    # So many random words include a title, which would rightly make the next word a name.
+    (907, prose(60_000, 907).replace(" mrs.", ".")),
     (908, "x" * 150_000),
 ]
 
