@@ -25,7 +25,7 @@ def poi_tile_pyramid(spark: SparkSession, tables: str, output: str | None = None
 def export_vector_tiles(
     spark: SparkSession, tables: str, output: str | None = None, max_zoom: int = vector_tiles.MAX_ZOOM
 ) -> DataFrame:
-    """Write vector tiles of the outlines and the POIs for every zoom level, and return what each level holds by layer."""
+    """Write vector tiles of the outlines and the POIs for every zoom level, and return totals by zoom and layer."""
     path = output or job_folder(spark, "vector-tiles")
     outlines = vector_tiles.outline_strokes(inputs.rings(spark, tables), max_zoom)
     markers = vector_tiles.marker_strokes(inputs.store_pois(spark, tables), max_zoom)
