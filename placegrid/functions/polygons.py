@@ -41,6 +41,20 @@ def without_holes(polygons: Column) -> Column:
     return F.transform(polygons, lambda part: F.slice(part, 1, 1))
 
 
+def rings_as_parts(polygons: Column) -> Column:
+    """Every ring as a shell of its own, so that the shape holds whatever any ring does."""
+    return F.transform(F.flatten(polygons), lambda ring: F.array(ring))
+
+
+def as_written(polygons: Column, open_rings: Column) -> Column:
+    """The rings without the vertex that was added to close the open ones."""
+
+    def reopened(ring: Column, was_open: Column) -> Column:
+        return F.slice(ring, 1, F.size(ring) - was_open.cast("int"))
+
+    return F.zip_with(polygons, open_rings, lambda part, were_open: F.zip_with(part, were_open, reopened))
+
+
 def as_one_ring(polygons: Column) -> Column:
     """All rings strung together. It winds around a hole only if the hole runs in the same direction as its shell."""
     return bind(all_vertices(polygons), lambda path: F.array(F.array(F.concat(path, F.slice(path, 1, 1)))))

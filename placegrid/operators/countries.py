@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placegrid.functions.polygons import as_one_ring
+from placegrid.functions.polygons import as_one_ring, as_written, rings_as_parts
 from placegrid.operators.containment import RegionIndex, with_hole_rule
 from placegrid.operators.nodes import filter_coordinates, filter_tagged, find_pois
 from placegrid.vocabulary import CATEGORIES
@@ -22,11 +22,13 @@ def index_countries(borders: DataFrame, method: str = "winding", holes: str = "s
     """Prepare the border table for the functions below.
 
     Besides ``subtract`` and ``fill``, ``holes`` may be ``join``, to match stores that were built by that rule: the
-    rings of a plain Polygon are strung into one, and the holes of a MultiPolygon are filled.
+    rings of a plain Polygon are strung into one as they were written, and a MultiPolygon holds whatever any of its
+    rings does.
     """
     if holes == "join":
-        strung = F.when(F.col("border_type") == "Polygon", as_one_ring(F.col("polygons")))
-        borders, holes = borders.withColumn("polygons", F.coalesce(strung, "polygons")), "fill"
+        polygons = F.col("polygons")
+        strung = F.when(F.col("border_type") == "Polygon", as_one_ring(as_written(polygons, F.col("open_rings"))))
+        borders, holes = borders.withColumn("polygons", strung.otherwise(rings_as_parts(polygons))), "fill"
     return RegionIndex(with_hole_rule(country_regions(borders), holes), method)
 
 
