@@ -10,6 +10,7 @@ from placegrid.functions.plane import envelope
 from placegrid.functions.polygons import area_km2, element_counts
 from placegrid.operators.countries import country_regions
 from placegrid.operators.coverage import clean_coverage
+from placegrid.operators.neighbours import region_neighbours
 from placegrid.operators.outline_checks import RING_KEY, meeting_edges, outline_overlaps, ring_faults
 from placegrid.operators.outlines import attach_geometry, ring_edges, valid_outlines
 from placegrid.operators.simplify import simplified_vertices
@@ -74,6 +75,17 @@ def town_country_overlaps(spark: SparkSession, tables: str) -> DataFrame:
     return overlaps.select(F.col("inner").alias("town_id"), "outer.geonameid", "outer.country", "wholly_inside")
 
 
+def country_neighbours(spark: SparkSession, tables: str) -> DataFrame:
+    """Each country's neighbours with the length of the border that they share, for offering them in the viewer."""
+    return region_neighbours(country_regions(inputs.borders(spark, tables))).select(
+        "region.geonameid",
+        F.col("neighbour.geonameid").alias("neighbour_id"),
+        "region.country",
+        F.col("neighbour.country").alias("neighbour"),
+        "shared_km",
+    )
+
+
 def repair_border_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """Repair each layer into outlines without self-crossings, overlaps or slivers; overlaps go to the highest id."""
     without_copies = inputs.shapes(spark, tables).groupBy("layer", "geojson").agg(F.max("shape_id").alias("shape_id"))
