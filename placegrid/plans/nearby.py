@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placegrid.functions.tags import tag_value
-from placegrid.operators import clustering, duplicates, nearby
+from placegrid.operators import clustering, duplicates, nearby, stays
 from placegrid.plans import inputs
 from placegrid.sources.tables import read_table
 from placegrid.vocabulary import CATEGORY_GROUPS
@@ -26,6 +26,11 @@ def nearest_pois(spark: SparkSession, tables: str) -> DataFrame:
     return nearby.nearest_wanted(read_table(spark, tables, "user_positions"), inputs.pois(spark, tables))
 
 
+def poi_visits(spark: SparkSession, tables: str) -> DataFrame:
+    """Count the stops of five minutes or more that users made at each POI, to show popular places first."""
+    return stays.count_visits(stays.find_stays(read_table(spark, tables, "user_positions")), inputs.pois(spark, tables))
+
+
 def hotel_hospital_access(spark: SparkSession, tables: str) -> DataFrame:
     """The nearest hospital for every hotel and hostel, anywhere and in its own country."""
     return nearby.hospital_access(inputs.store_pois(spark, tables))
