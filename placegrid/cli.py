@@ -12,20 +12,25 @@ from pyspark.sql import SparkSession
 from placegrid.operators.containment import INDEXED_METHODS
 from placegrid.operators.countries import index_countries
 from placegrid.plans.catalog import jobs
-from placegrid.plans.store import build_store, read_borders
+from placegrid.plans.store import build_store, read_borders, reconcile_stores
 from placegrid.runtime import SHARED_FOLDER_SETTING, open_session
 from placegrid.sources import live_tables
+from placegrid.sources.node_xml import convert_node_xml
 from placegrid.sources.payloads import fetch_payload, stream_selection
 from placegrid.sources.poi_store import read_selection
 from placegrid.sources.tables import SCHEMAS, read_nodes
 from placegrid.sources.versioned import VersionedTables, updating
-from placegrid.vocabulary import CATEGORIES, COUNTRIES
+from placegrid.vocabulary import CATEGORIES, COUNTRIES, SELECTION
 
 
 def _session(options: argparse.Namespace) -> SparkSession:
     return open_session(options.master, {SHARED_FOLDER_SETTING: options.scratch} if options.scratch else {})
 
 
+def _import_xml(options: argparse.Namespace) -> None:
+    convert_node_xml(_session(options), options.xml, options.nodes)
+
+
 def _build_store(options: argparse.Namespace) -> None:
     build_store(
         _session(options),
@@ -50,6 +55,13 @@ def _refresh_store(options: argparse.Namespace) -> None:
         live_tables.apply_releases(tables, changes, countries)
 
 
+def _reconcile(options: argparse.Namespace) -> None:
+    report = reconcile_stores(_session(options), options.old, options.new, options.unmatched)
+    print(*report.columns, sep="\t")
+    for selection in report.orderBy(*SELECTION).toLocalIterator():
+        print(*selection, sep="\t")
+
+
 def _answer(options: argparse.Namespace) -> Iterator[str]:
     spark, lookup = _session(options), (options.country, options.category)
     if options.payloads:
@@ -95,6 +107,11 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--scratch", help=f"a folder that all executors share, unless {SHARED_FOLDER_SETTING} is set")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
+    convert = commands.add_parser("import-xml", help="convert raw map XML into node Parquet")
+    convert.add_argument("--xml", required=True, help="an XML file or a folder of them, compressed or not")
+    convert.add_argument("--nodes", required=True, help="a new location for the nodes")
+    convert.set_defaults(command=_import_xml)
+
     build = commands.add_parser("build-store", help="build the POI store, replacing any earlier one")
     _add_store_inputs(build)
     build.add_argument("--categories", nargs="+", default=CATEGORIES, metavar="VALUE")
@@ -107,6 +124,12 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--changes", required=True, help="the published edits, as Parquet")
     refresh.set_defaults(command=_refresh_store)
 
+    reconcile = commands.add_parser("reconcile", help="print what each selection loses and gains between two stores")
+    reconcile.add_argument("--old", required=True, help="the store in use")
+    reconcile.add_argument("--new", required=True, help="the store that is to replace it")
+    reconcile.add_argument("--unmatched", required=True, help="a new location for the lost and gained rows")
+    reconcile.set_defaults(command=_reconcile)
+
     select = commands.add_parser("select", help="print one selection as JSON: [[latitude, longitude], ...]")
     source = select.add_mutually_exclusive_group(required=True)
     source.add_argument("--store", help="a plain or refreshable POI store")

@@ -21,9 +21,10 @@ from placegrid.operators.countries import (
 )
 from placegrid.operators.nodes import classify, find_keyed_pois, find_pois, merge_extracts
 from placegrid.operators.outlines import country_borders
+from placegrid.operators.reconciliation import row_balances, selection_balances, unmatched_rows
 from placegrid.operators.regions import with_own_province
 from placegrid.plans import inputs
-from placegrid.runtime import job_folder
+from placegrid.runtime import job_folder, materialize, side_by_side
 from placegrid.sources.border_files import read_country_info, read_shapes, write_country_info, write_shapes
 from placegrid.sources.poi_store import read_pois
 from placegrid.sources.stores import read_store, write_store
@@ -88,6 +89,28 @@ def build_angle_sum_store(spark: SparkSession, tables: str, output: str | None =
     return read_pois(spark, path)
 
 
+def reconcile_stores(spark: SparkSession, old_path: str, new_path: str, unmatched_path: str) -> DataFrame:
+    """What each selection loses and gains from one store to another. Neither store is changed.
+
+    The rows without a partner are written to the new location ``unmatched_path``, marked as lost or gained.
+    """
+    balances = materialize(row_balances(read_pois(spark, old_path), read_pois(spark, new_path)))
+    unmatched_rows(balances).write.parquet(unmatched_path)
+    return selection_balances(balances)
+
+
+def reconcile_poi_store(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Show what each selection loses and gains if a store built by angle sums over joined rings is rebuilt."""
+    folder = output or job_folder(spark, "reconciliation")
+    sources = (f"{tables}/nodes.parquet", *export_border_files(spark, tables))
+    side_by_side(
+        spark,
+        lambda: build_store(spark, *sources, f"{folder}/old", method="angle_sum", holes="join"),
+        lambda: build_store(spark, *sources, f"{folder}/new"),
+    )
+    return reconcile_stores(spark, f"{folder}/old", f"{folder}/new", f"{folder}/unmatched")
+
+
 def prepare_borders(spark: SparkSession, tables: str, countries: Sequence[str] = COUNTRIES) -> DataFrame:
     """Describe the borders that the two tab-separated files give: their type, size and bounding box."""
     polygons = F.col("polygons")
