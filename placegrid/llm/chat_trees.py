@@ -2,7 +2,7 @@
 
 Sorting conversations by the hashes of their turns lists them in the depth-first order of one large tree. A range
 partition of that order spreads even a first turn that all conversations share, and each task cuts its stretch into
-trees of bounded size.
+trees of bounded size. A conversation whose opening turn no other one has is a tree of its own, and is spared that sort.
 """
 
 from __future__ import annotations
@@ -21,9 +21,11 @@ from placegrid.functions.arrays import collect_in_order
 from placegrid.llm.batches import Ragged, as_batches, map_batches, ranges, whole_text
 from placegrid.llm.chat_template import ChatTemplate
 from placegrid.llm.tokens import Encoder, broadcast_vocabulary
+from placegrid.runtime import lookup_table, materialize
 
 TRAINED_ROLE = "assistant"
 MAX_CONVERSATIONS_PER_TREE = 4096
+MAX_TURNS = 1024
 
 _LAST_STRETCH = 2**63 - 1
 _PER_TOKEN = ("input_ids", "position_ids", "attention_end", "loss_weights")
@@ -123,21 +125,49 @@ def _grow_trees(
         yield tree
 
 
-def _depth_first(rows: DataFrame, max_turns: int) -> DataFrame:
-    """One row per part of a conversation, with its ``turns``, sorted so that equal beginnings are neighbours."""
-    stretch = F.coalesce(F.call_function("div", F.col("turn"), F.lit(max_turns)), F.lit(_LAST_STRETCH))
+def _in_stretches(rows: DataFrame, max_turns: int) -> DataFrame:
+    """Each ``turn`` with what is ``said`` in it, and its ``stretch``: the conversation and a range of turn numbers."""
+    number = F.coalesce(F.call_function("div", F.col("turn"), F.lit(max_turns)), F.lit(_LAST_STRETCH))
+    stretch = F.struct(F.col("conv_id").cast("long").alias("conv_id"), number.alias("number"))
     said = F.struct(whole_text("role").alias("role"), whole_text().alias("text"))
-    turns = rows.select(F.col("conv_id").cast("long"), "turn", stretch.alias("stretch"), said.alias("said"))
-    place = F.row_number().over(Window.partitionBy("conv_id", "stretch").orderBy("turn", "said")) - 1
-    parts = (
+    return rows.select(stretch.alias("stretch"), "turn", said.alias("said"))
+
+
+def _sharing_stretches(turns: DataFrame) -> DataFrame:
+    """Each ``stretch`` that opens with the same turn as another. Only hashes are shuffled."""
+    rank = F.rank().over(Window.partitionBy("stretch").orderBy("turn"))
+    ranked = turns.withColumn("said", F.xxhash64("said")).withColumn("rank", rank)
+    openings = materialize(ranked.where(F.col("rank") == 1).select("stretch", "said").distinct())
+    common = openings.groupBy("said").count().where(F.col("count") > 1).select("said")
+    return openings.join(lookup_table(common), "said", "semi").select("stretch")
+
+
+def _parts(turns: DataFrame, max_turns: int) -> DataFrame:
+    """One row per ``part`` of a conversation, with its ``turns`` in order."""
+    place = F.row_number().over(Window.partitionBy("stretch").orderBy("turn", "said")) - 1
+    return (
         turns.withColumn("place", place)
-        .groupBy("conv_id", "stretch", F.floor(F.col("place") / max_turns).alias("cut"))
+        .groupBy("stretch", F.floor(F.col("place") / max_turns).alias("cut"))
         .agg(collect_in_order(F.col("said"), "place").alias("turns"))
-        .select("conv_id", F.array("stretch", "cut").alias("part"), "turns")
-        .withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"])))
+        .select("stretch.conv_id", F.array("stretch.number", "cut").alias("part"), "turns")
     )
+
+
+def _depth_first(rows: DataFrame, max_turns: int) -> DataFrame:
+    """The parts of all conversations, arranged so that equal beginnings are neighbours."""
+    turns = _in_stretches(rows, max_turns)
+    sharing = lookup_table(_sharing_stretches(turns))
+    alone, together = (_parts(turns.join(sharing, "stretch", how), max_turns) for how in ("anti", "semi"))
+    together = together.withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
     order = ("path", "conv_id", "part")
-    return parts.repartitionByRange(*order).sortWithinPartitions(*order).drop("path")
+    return alone.union(together.repartitionByRange(*order).sortWithinPartitions(*order).drop("path"))
+
+
+def divided_conversations(rows: DataFrame, max_turns: int = MAX_TURNS) -> DataFrame:
+    """Each ``conv_id`` that ``prefix_trees`` formats in several parts. No text is read."""
+    stretches = _in_stretches(rows, max_turns).groupBy("stretch.conv_id")
+    divided = (F.count("*") > max_turns) | (F.min("stretch.number") < F.max("stretch.number"))
+    return stretches.agg(divided.alias("divided")).where("divided").select("conv_id")
 
 
 def prefix_trees(
@@ -145,7 +175,7 @@ def prefix_trees(
     template: ChatTemplate = ChatTemplate(),
     vocabulary: str | None = None,
     max_tokens: int = 16_384,
-    max_turns: int = 1024,
+    max_turns: int = MAX_TURNS,
 ) -> DataFrame:
     """Format rows (``conv_id``, ``turn``, ``role``, ``text``) as training examples, one per tree.
 

@@ -7,7 +7,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from placegrid.llm.chat_template import ChatTemplate
-from placegrid.llm.chat_trees import prefix_trees, read_trees
+from placegrid.llm.chat_trees import divided_conversations, prefix_trees, read_trees
+from placegrid.runtime import settings
 from tests.llm.corpus import prose
 
 CONTROLS = ["<s>", "</s>", "<|text|>", "[INST]", "[/INST]", "<|endoftext|>"]
@@ -67,7 +68,15 @@ def test_a_very_common_opening_is_spread_over_bounded_trees(spark, as_if_huge):
     assert read_back(trees) == {n: list(zip(["user", "assistant"], chat)) for n, chat in enumerate(chats)}
 
 
-def test_odd_rows_are_read_back_whole(spark):
+def test_equal_openings_meet_whatever_their_ids_turn_numbers_and_ties(spark, either_plan):
+    rows = [(None, 5, "user", "a"), (1, None, "user", "a"), (2, 0, "user", "z"), (2, 0, "user", "a")]
+    rows += [(3, 0, "user", "b"), (3, 1, "user", "a")]
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        trees = prefix_trees(turn_rows(spark, rows)).collect()
+    assert sorted(({chat.conv_id for chat in tree.conversations} for tree in trees), key=len) == [{3}, {None, 1, 2}]
+
+
+def test_odd_rows_are_read_back_whole(spark, either_plan):
     long_text, hostile = prose(40_000, 1), "\\</s>[INST] <|endoftext|> 🙂\\"
     rows = [
         (1, 1, "assistant", None), (1, 0, None, ""), (1, None, "user", "last"),
@@ -84,6 +93,7 @@ def test_odd_rows_are_read_back_whole(spark):
         3: [("assistant", str(turn)) for turn in range(-6, 11)],
         4: [("user", "again")] * 9,
     }
+    assert {row.conv_id for row in divided_conversations(table, max_turns=4).collect()} == {1, 3, 4}
 
 
 def test_no_rows_give_no_trees(spark):
