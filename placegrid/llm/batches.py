@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-PORTION_BYTES = 2 * 2**20
+PORTION_BYTES = 2**20
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -119,12 +119,18 @@ def _limit_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, str(PORTION_BYTES))
 
 
+def _then_release(results: Iterator) -> Iterator:
+    """Return Arrow's spare memory at the end of a task. A worker keeps it otherwise, even while it lies idle."""
+    yield from results
+    pa.default_memory_pool().release_unused()
+
+
 def map_batches(
     rows: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
     """Pass each partition of wide rows through ``kernel`` in small batches."""
     _limit_batches(rows.sparkSession)
-    return rows.mapInArrow(kernel, schema)
+    return rows.mapInArrow(lambda batches: _then_release(kernel(batches)), schema)
 
 
 def per_text(
@@ -140,8 +146,12 @@ def per_text(
         parts = text_portions(columns[0], limit)
         return pa.concat_arrays([kernel(*(values[rows] for values in columns)) for rows in parts])
 
+    def whole_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        columns = (batch if isinstance(batch, tuple) else (batch,) for batch in batches)
+        return _then_release(itertools.starmap(in_portions, columns))
+
     _limit_batches(SparkSession.active())
-    return F.arrow_udf(in_portions, result_type)(whole_text(column), *beside)
+    return F.arrow_udf(whole_task, result_type)(whole_text(column), *beside)
 
 
 def as_batches(rows: Iterable[dict], schema: pa.Schema, size: Callable[[dict], int]) -> Iterator[pa.RecordBatch]:
