@@ -95,14 +95,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return stored
 
 
-def written_table(frame: DataFrame) -> DataFrame:
+def written_table(frame: DataFrame, row_group_bytes: int | None = None) -> DataFrame:
     """Write ``frame`` as Parquet into the shared folder and read it back; for loops and long chains of joins.
 
     A checkpoint inherits the optimizer's size estimate, which every join multiplies. After a few self-joins that
     number has millions of digits and planning stalls. A written table starts again from its real size.
+
+    Writers and readers hold a whole row group in memory, so a table of wide rows should ask for small ones.
     """
     path = job_folder(frame.sparkSession, "step")
-    frame.write.parquet(path)
+    options = {"parquet.block.size": row_group_bytes} if row_group_bytes else {}
+    frame.write.options(**options).parquet(path)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
     _step_folders[stored] = path
     _materialized.add(stored)
