@@ -18,6 +18,7 @@ from placegrid.llm.batches import offsets_of, ranges
 Pattern = tuple[int, ...]
 
 _FITTING_STEPS = 100
+_FITTED_SHARES = (1, 0.9, 0.5)
 
 
 def exact_patterns(histogram: np.ndarray) -> np.ndarray:
@@ -89,10 +90,20 @@ def best_fit(histogram: list[int]) -> Counter[Pattern]:
 
 
 def plan_sequences(histogram: np.ndarray) -> Counter[Pattern]:
-    """How many sequences hold each pattern of lengths: the fitted exact patterns, then best fit for the rest."""
-    patterns, left = exact_patterns(histogram), histogram.tolist()
-    fitted = round_repeats(patterns, fit_repeats(patterns, histogram), left)
-    return fitted + best_fit(left)
+    """How many sequences hold each pattern of lengths: the fitted exact patterns, then best fit for the rest.
+
+    The patterns can use up all partners of a very common length, which then packs badly by itself. So the repeats
+    are scaled down if that saves sequences.
+    """
+    patterns = exact_patterns(histogram)
+    repeats = fit_repeats(patterns, histogram)
+
+    def completed(share: float) -> Counter[Pattern]:
+        left = histogram.tolist()
+        fitted = round_repeats(patterns, share * repeats, left)
+        return fitted + best_fit(left)
+
+    return min(map(completed, _FITTED_SHARES), key=Counter.total)
 
 
 @dataclass(frozen=True)
