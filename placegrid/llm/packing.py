@@ -6,11 +6,12 @@ slot from its own number, so no task ever holds all pieces of a length, however
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placegrid.functions.arrays import collect_in_order
@@ -21,6 +22,8 @@ from placegrid.runtime import lookup_table, materialize, unused_name, written_ta
 
 SEQUENCE_TOKENS = 2048
 
+_ROW_GROUP_BYTES = 4 * 2**20
+
 
 def _pieces_of(doc_ids: pa.Array, tokens: Ragged, max_tokens: int) -> pa.RecordBatch:
     counts = -(-tokens.sizes // max_tokens)
@@ -59,41 +62,63 @@ def cut_into_pieces(
     return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def place_pieces(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Give every row, by its ``length``, a ``sequence_id`` and an ``offset`` there, using few sequences.
-
-    Sequences are numbered from 0 and have no gaps. Other columns are carried along; ones with these two names are
-    replaced. The plan takes about ``6 * max_tokens**2`` bytes at most, whatever the size of the corpus.
-    """
-    block, serial, shift, slot = (unused_name(pieces, stem) for stem in ("block", "serial", "shift", "slot"))
-    # Writing the table fixes the serial numbers, which would otherwise change if a task ran again.
-    stored = written_table(
-        pieces.sortWithinPartitions("length").withColumns({
-            block: F.spark_partition_id(),
-            serial: F.monotonically_increasing_id(),
-        })
-    )
-    runs = materialize(stored.groupBy(block, "length").agg(F.count("*").alias("rows"), F.min(serial).alias("first")))
+def _length_histogram(runs: DataFrame, max_tokens: int) -> np.ndarray:
     histogram = np.zeros(max_tokens + 1, np.int64)
     fitting = F.when(F.col("length").between(1, max_tokens), F.col("length")).otherwise(0)
     for length, rows in runs.groupBy(fitting).sum("rows").collect():
         histogram[length] = rows
     if histogram[0]:
         raise ValueError(f"{histogram[0]} pieces have no length from 1 to {max_tokens}.")
-    slots, shorter = Slots.of(plan_sequences(histogram)), offsets_of(histogram)
+    return histogram
 
-    @F.arrow_udf("sequence_id long, offset long")
-    def locate(length: pa.Array, rank: pa.Array) -> pa.Array:
-        found = slots.locate(shorter[length.to_numpy()] + rank.to_numpy())
-        return pa.StructArray.from_arrays(found, ["sequence_id", "offset"])
 
+def _numbered_by_length(pieces: DataFrame, number: str, max_tokens: int) -> tuple[DataFrame, np.ndarray]:
+    """The pieces with a ``number`` from 0 that rises with their length, without a global sort; and their histogram."""
+    block, shift = (unused_name(pieces, stem) for stem in ("block", "shift"))
+    serials = {block: F.spark_partition_id(), number: F.monotonically_increasing_id()}
+    # Writing the table fixes the serial numbers, which would otherwise change if a task ran again.
+    stored = written_table(pieces.sortWithinPartitions("length").withColumns(serials), _ROW_GROUP_BYTES)
+    runs = materialize(stored.groupBy(block, "length").agg(F.count("*").alias("rows"), F.min(number).alias("first")))
+    histogram = _length_histogram(runs, max_tokens)
+    shorter = F.from_json(F.lit(json.dumps(offsets_of(histogram).tolist())), "array<long>")[F.col("length")]
     earlier = F.sum("rows").over(Window.partitionBy("length").orderBy(block)) - F.col("rows")
-    shifts = runs.select(block, "length", (earlier - F.col("first")).alias(shift))
-    return (
-        stored.join(lookup_table(shifts), [block, "length"])
-        .withColumn(slot, locate("length", F.col(serial) + F.col(shift)))
-        .select(*(f"`{name}`" for name in pieces.drop("sequence_id", "offset").columns), f"{slot}.*")
-    )
+    shifts = runs.select(block, "length", (shorter + earlier - F.col("first")).alias(shift))
+    shifted = stored.join(lookup_table(shifts), [block, "length"])
+    return shifted.withColumn(number, F.col(number) + F.col(shift)), histogram
+
+
+def _with_slots(numbered: DataFrame, number: str, slots: Slots) -> DataFrame:
+    """Add the ``sequence_id`` and ``offset`` that the plan has for each piece's ``number``.
+
+    The numbers are cut into as many stretches as the plan has runs, and a run is listed under each one it touches.
+    That at most doubles the plan, which is bounded, and a piece meets at most two runs on average.
+    """
+    slot, width = unused_name(numbered, "slot"), int(slots.pieces.sum()) // max(len(slots.pieces), 1) + 1
+
+    def stretch(piece: Column) -> Column:
+        return F.call_function("div", piece, F.lit(width))
+
+    first = F.col("first_piece")
+    runs = numbered.sparkSession.createDataFrame(pa.table(vars(slots)))
+    listed = runs.withColumn("stretch", F.explode(F.sequence(stretch(first), stretch(first + F.col("pieces") - 1))))
+    run = F.col(slot)
+    place = F.col(number) - run["first_piece"]
+    in_run = (stretch(F.col(number)) == run["stretch"]) & place.between(0, run["pieces"] - 1)
+    placed = numbered.join(F.broadcast(listed.select(F.struct("*").alias(slot))), in_run)
+    return placed.withColumns({"sequence_id": run["first_sequence"] + place, "offset": run["offset"]})
+
+
+def place_pieces(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Give every row, by its ``length``, a ``sequence_id`` and an ``offset`` there, using few sequences.
+
+    Sequences are numbered from 0 and have no gaps. Other columns are carried along; ones with these two names are
+    replaced. The plan has about ``max_tokens**2 / 4`` runs at most, whatever the size of the corpus.
+    """
+    pieces = pieces.drop("sequence_id", "offset")
+    number = unused_name(pieces, "number")
+    numbered, histogram = _numbered_by_length(pieces, number, max_tokens)
+    placed = _with_slots(numbered, number, Slots.of(plan_sequences(histogram)))
+    return placed.select(*(f"`{name}`" for name in pieces.columns), "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

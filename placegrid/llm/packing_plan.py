@@ -111,6 +111,7 @@ class Slots:
     """A plan as runs of pieces. With all pieces numbered by rising length, a run fills successive sequences."""
 
     first_piece: np.ndarray
+    pieces: np.ndarray
     first_sequence: np.ndarray
     offset: np.ndarray
 
@@ -122,13 +123,10 @@ class Slots:
         counts = np.fromiter(plan.values(), np.int64)
         before = offsets_of(lengths)[:-1]
         by_length = np.argsort(lengths, kind="stable")
+        pieces = np.repeat(counts, places)[by_length]
         return Slots(
-            offsets_of(np.repeat(counts, places)[by_length])[:-1],
+            offsets_of(pieces)[:-1],
+            pieces,
             np.repeat(offsets_of(counts)[:-1], places)[by_length],
             (before - np.repeat(before[offsets_of(places)[:-1]], places))[by_length],
         )
-
-    def locate(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The sequence of each numbered piece, and its offset there."""
-        run = np.searchsorted(self.first_piece, pieces, side="right") - 1
-        return self.first_sequence[run] + pieces - self.first_piece[run], self.offset[run]

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from placegrid.llm.batches import ranges
 from placegrid.llm.jobs import pack_documents
 from placegrid.llm.packing import assemble_sequences, cut_into_pieces, place_pieces
 from placegrid.llm.packing_plan import Slots, exact_patterns, fit_repeats, plan_sequences
@@ -72,7 +73,21 @@ def test_least_squares_finds_a_perfect_packing_that_best_fit_misses():
 @given(st.lists(st.integers(1, 24), max_size=200))
 def test_a_plan_places_every_piece_once(lengths):
     slots = Slots.of(plan_sequences(np.bincount(np.array(lengths, int), minlength=25)))
-    assert_gapless(zip(*slots.locate(np.arange(len(lengths))), sorted(lengths)), 24)
+    assert ranges(slots.first_piece, slots.pieces).tolist() == list(range(len(lengths)))
+    sequences, offsets = ranges(slots.first_sequence, slots.pieces), np.repeat(slots.offset, slots.pieces)
+    assert_gapless(zip(sequences, offsets, sorted(lengths), strict=True), 24)
+
+
+def test_pieces_of_a_very_common_length_are_placed_without_python(spark, either_plan):
+    pieces = spark.range(9000, numPartitions=5).selectExpr(
+        "id AS number", "'mine' AS slot", "'mine' AS shift", "IF(id % 3 = 0, 7, pmod(hash(id), 64) + 1) AS length"
+    )
+    placed = place_pieces(pieces, 64)
+    found = placed.collect()
+    assert sorted(row[:4] for row in found) == sorted(map(tuple, pieces.collect()))
+    sequences = assert_gapless([(row.sequence_id, row.offset, row.length) for row in found], 64)
+    assert sequences <= 1.01 * sum(row.length for row in found) / 64
+    assert "Python" not in placed._jdf.queryExecution().executedPlan().toString()
 
 
 def test_sequences_hold_exactly_the_tokens_of_odd_documents(spark, ids_of, either_plan):
