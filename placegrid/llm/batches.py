@@ -120,9 +120,13 @@ def _limit_batches(spark: SparkSession) -> None:
 
 
 def _then_release(results: Iterator) -> Iterator:
-    """Return Arrow's spare memory at the end of a task. A worker keeps it otherwise, even while it lies idle."""
+    """Return spare memory at the end of a task. A worker keeps it otherwise, even while it lies idle.
+
+    The system's pool is the one that NumPy and the tokenizers draw on.
+    """
     yield from results
-    pa.default_memory_pool().release_unused()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def map_batches(
