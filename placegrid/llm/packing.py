@@ -18,11 +18,12 @@ from placegrid.functions.arrays import collect_in_order
 from placegrid.llm.batches import Ragged, map_batches, offsets_of, ranges, text_portions, whole_text
 from placegrid.llm.packing_plan import Slots, plan_sequences
 from placegrid.llm.tokens import TOKEN_TYPE, Encoder, broadcast_vocabulary
-from placegrid.runtime import lookup_table, materialize, unused_name, written_table
+from placegrid.runtime import join_side, lookup_table, materialize, unused_name, written_table
 
 SEQUENCE_TOKENS = 2048
 
 _ROW_GROUP_BYTES = 4 * 2**20
+_RUN_BYTES = 64
 
 
 def _pieces_of(doc_ids: pa.Array, tokens: Ragged, max_tokens: int) -> pa.RecordBatch:
@@ -91,7 +92,7 @@ def _with_slots(numbered: DataFrame, number: str, slots: Slots) -> DataFrame:
     """Add the ``sequence_id`` and ``offset`` that the plan has for each piece's ``number``.
 
     The numbers are cut into as many stretches as the plan has runs, and a run is listed under each one it touches.
-    That at most doubles the plan, which is bounded, and a piece meets at most two runs on average.
+    That at most doubles the plan, no stretch is a hot key, and a piece meets at most two runs on average.
     """
     slot, width = unused_name(numbered, "slot"), int(slots.pieces.sum()) // max(len(slots.pieces), 1) + 1
 
@@ -104,7 +105,8 @@ def _with_slots(numbered: DataFrame, number: str, slots: Slots) -> DataFrame:
     run = F.col(slot)
     place = F.col(number) - run["first_piece"]
     in_run = (stretch(F.col(number)) == run["stretch"]) & place.between(0, run["pieces"] - 1)
-    placed = numbered.join(F.broadcast(listed.select(F.struct("*").alias(slot))), in_run)
+    plan = join_side(listed.select(F.struct("*").alias(slot)), 2 * len(slots.pieces) * _RUN_BYTES)
+    placed = numbered.join(plan, in_run)
     return placed.withColumns({"sequence_id": run["first_sequence"] + place, "offset": run["offset"]})
 
 
