@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from placegrid.functions.arrays import collect_in_order
 from placegrid.llm.batches import Ragged, as_batches, map_batches, ranges, whole_text
 from placegrid.llm.chat_template import ChatTemplate
-from placegrid.llm.tokens import Encoder, broadcast_vocabulary
+from placegrid.llm.tokens import Encoder, broadcast_vocabulary, kept_encoder
 from placegrid.runtime import lookup_table, materialize
 
 TRAINED_ROLE = "assistant"
@@ -193,7 +193,7 @@ def prefix_trees(
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         conversations = (row.as_py() for batch in batches for row in batch.to_struct_array())
-        trees = _grow_trees(conversations, template, Encoder(file.value), max_tokens)
+        trees = _grow_trees(conversations, template, kept_encoder(file.value), max_tokens)
         return as_batches((tree.as_row() for tree in trees), _TREES, lambda row: row["input_ids"].nbytes)
 
     return map_batches(_depth_first(rows, max_turns), build, from_arrow_schema(_TREES))
@@ -218,7 +218,7 @@ def read_trees(trees: DataFrame, template: ChatTemplate = ChatTemplate(), vocabu
                 yield {**conversation, "turns": turns, "loss_text": loss_text, "formatted_chars": len(formatted)}
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(file.value)
+        encoder = kept_encoder(file.value)
         rows = (row for batch in batches for row in conversations_of(batch, encoder))
         return as_batches(rows, _READ_BACK, lambda row: row["formatted_chars"])
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import re
@@ -81,3 +82,9 @@ class Encoder:
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids, none of which is an added token."""
         return (self._ranks or self._tokenizer()).decode(ids.tolist())
+
+
+@functools.lru_cache(maxsize=1)
+def kept_encoder(vocabulary: str) -> Encoder:
+    """An encoder that the worker keeps between tasks, for tasks too short to build their own."""
+    return Encoder(vocabulary)
