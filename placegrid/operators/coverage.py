@@ -1,11 +1,12 @@
 """Repairing each layer of outlines into a clean coverage: simple rings, no overlaps and no slivers.
 
-The outlines are snapped into a network of edges that do not cross. Both sides of every edge then get their
-owner, by the rule of the point lookups: the highest shape that holds the land there. Edges with the same owner on
-both sides go, and the sides that remain are joined up into the owners' new rings.
+The outlines are snapped into a network of edges that do not cross, which is divided into arcs. Both sides of every
+arc then get their owner, by the rule of the point lookups: the highest shape that holds the land there. Arcs with
+the same owner on both sides go, and the sides that remain are joined up into the owners' new rings.
 
-A *side* is an edge directed so that its ``owner`` lies on its left and its ``neighbour`` on its right; either is
-null for the sea. The two sides of an edge have ``side`` numbers that differ only in the lowest bit.
+A *side* is an arc directed so that its ``owner`` lies on its left and its ``neighbour`` on its right; either is
+null for the sea. Its ``side`` number is twice the ``arc_id``, plus one if it runs against the arc's path. It
+carries only its ``start`` and ``end``, each with the angle at which the arc lies there.
 """
 
 from __future__ import annotations
@@ -16,50 +17,113 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placegrid.functions.arrays import bind, collect_in_order
-from placegrid.functions.plane import SEGMENT_COLUMNS, Segment, signed_area, vertex
+from placegrid.functions.plane import Segment, envelope, signed_area
+from placegrid.functions.polygons import all_vertices
+from placegrid.operators.arcs import outline_arcs
+from placegrid.operators.box_tree import box_overlaps, build_box_tree
 from placegrid.operators.components import connected_components
 from placegrid.operators.containment import RegionIndex
-from placegrid.operators.outlines import outline_rings, ring_edges
+from placegrid.operators.outlines import outline_rings, path_edges
 from placegrid.operators.plane_joins import bbox_join
 from placegrid.operators.snap_rounding import snap_outlines
 from placegrid.runtime import lookup_table, materialize, release, written_table
 
-_SIDE_COLUMNS = ("layer", "side", "owner", "neighbour", *SEGMENT_COLUMNS)
+MAX_VERTICES_WITHOUT_INDEX = 1024
+
+_SIDE_COLUMNS = ("layer", "side", "owner", "neighbour", "start", "end")
+
+
+def _first_edge(path: Column) -> Segment:
+    return Segment(path[0]["x"], path[0]["y"], path[1]["x"], path[1]["y"])
 
 
 def _midpoint(edge: Segment) -> dict[str, Column]:
     return {"longitude": (edge.x1 + edge.x2) / 2, "latitude": (edge.y1 + edge.y2) / 2}
 
 
-def _owned_sides(snapped: DataFrame) -> DataFrame:
-    """Both sides of every edge that divides two owners."""
-    edge = Segment.in_columns()
-    backward = Segment(edge.x2, edge.y2, edge.x1, edge.y1)
-    runs_north_or_west = (edge.y1 < edge.y2) | ((edge.y1 == edge.y2) & (edge.x1 > edge.x2))
-    edges = materialize(
-        ring_edges(outline_rings(snapped))
-        .select("layer", F.when(runs_north_or_west, edge.as_struct()).otherwise(backward.as_struct()).alias("edge"))
-        .select("layer", "edge.*")
-        .distinct()
-        .withColumns({"edge_id": F.monotonically_increasing_id(), **_midpoint(edge)})
+def _claims_of_small(marks: DataFrame, outlines: DataFrame) -> DataFrame:
+    """The shapes that hold the land ``left`` and ``right`` of each mark, from all edges of the shapes around it."""
+    edge, x, y = Segment.in_columns(), F.col("longitude"), F.col("latitude")
+    axes = {"x": (F.col("min_lon"), F.col("max_lon")), "y": (F.col("min_lat"), F.col("max_lat"))}
+    boxes = outlines.select("layer", "shape_id", *envelope(all_vertices(F.col("polygons"))))
+    around = (
+        build_box_tree(boxes, axes, keys=["layer"])
+        .candidates(marks, box_overlaps((x, x), (y, y)))
+        .where(x.between(*axes["x"]) & y.between(*axes["y"]))
+        .join(outlines.hint("merge"), ["layer", "shape_id"])
+    )
+    rise, turn = F.signum(edge.y2 - edge.y1), F.signum(edge.turn_to(x, y))
+    crossed = {
+        "left": ((edge.y1 >= y) != (edge.y2 >= y)) & (turn == -rise),
+        "right": ((edge.y1 <= y) != (edge.y2 <= y)) & (turn == rise),
+    }
+    # A part holds the land if the last of its rings that winds around it is the shell.
+    return (
+        path_edges(outline_rings(around).withColumnRenamed("ring", "path"))
+        .where(crossed["left"] | crossed["right"])
+        .groupBy("arc_id", "shape_id", "part_no", "ring_no")
+        .agg(*(F.sum(F.when(by_ray, rise)).alias(hand) for hand, by_ray in crossed.items()))
+        .groupBy("arc_id", "shape_id", "part_no")
+        .agg(*(F.max(F.when(F.col(hand) != 0, F.col("ring_no"))).alias(hand) for hand in crossed))
+        .select("arc_id", *(F.when(F.col(hand) == 0, F.col("shape_id")).alias(hand) for hand in crossed))
     )
-    regions = snapped.withColumn("region", F.struct("layer", "shape_id"))
 
-    def owners(method: str, name: str) -> DataFrame:
-        held = RegionIndex(regions, method).matches(edges).where(F.col("region.layer") == F.col("layer"))
-        return held.groupBy("edge_id").agg(F.max("region.shape_id").alias(name))
 
-    def side(bit: int, owner: str, neighbour: str, segment: Segment) -> Column:
-        roles = F.col(owner).alias("owner"), F.col(neighbour).alias("neighbour")
-        return F.struct((F.col("edge_id") * 2 + bit).alias("side"), *roles, segment.as_struct().alias("edge"))
+def _claims_of_large(marks: DataFrame, outlines: DataFrame) -> DataFrame:
+    """The same as ``_claims_of_small``, for shapes with so many edges that an index is worth building."""
+    regions = outlines.withColumn("region", F.struct("layer", "shape_id"))
+
+    def claims(method: str, hand: str) -> DataFrame:
+        held = RegionIndex(regions, method).matches(marks).where(F.col("region.layer") == F.col("layer"))
+        return held.select("arc_id", F.col("region.shape_id").alias(hand))
 
     # For a point exactly on an edge, one method answers for the west or south of it, the other for the east or north.
+    return claims("angle_sum", "left").unionByName(claims("winding", "right"), allowMissingColumns=True)
+
+
+def _marked_arcs(snapped: DataFrame) -> DataFrame:
+    """The arcs, each with an ``arc_id`` and a mark: the middle of an edge on which its path runs north or due west."""
+    path = F.col("path")
+    edge = _first_edge(path)
+    runs_north_or_west = (edge.y1 < edge.y2) | ((edge.y1 == edge.y2) & (edge.x1 > edge.x2))
+    directed = F.when(runs_north_or_west, path).otherwise(F.reverse(path))
+    return materialize(
+        outline_arcs(snapped)
+        .withColumns({"arc_id": F.monotonically_increasing_id(), **_midpoint(edge)})
+        .withColumn("path", directed)
+    )
+
+
+def _owned_sides(arcs: DataFrame, snapped: DataFrame) -> DataFrame:
+    """Both sides of every arc that divides two owners."""
+    marks, is_small = arcs.drop("path"), F.size(all_vertices(F.col("polygons"))) <= MAX_VERTICES_WITHOUT_INDEX
+    claims = _claims_of_small(marks, snapped.where(is_small)).union(_claims_of_large(marks, snapped.where(~is_small)))
+    owners = claims.groupBy("arc_id").agg(F.max("left").alias("left"), F.max("right").alias("right"))
+
+    def tip(at: int, inward: int) -> Column:
+        here, toward = F.element_at("path", at), F.element_at("path", inward)
+        angle = F.atan2(toward["y"] - here["y"], toward["x"] - here["x"])
+        return F.struct(here["x"].alias("x"), here["y"].alias("y"), angle.alias("angle"))
+
+    def side(bit: int, *columns: str) -> Column:
+        roles = (F.col(name).alias(role) for name, role in zip(columns, ("owner", "neighbour", "start", "end")))
+        return F.struct((F.col("arc_id") * 2 + bit).alias("side"), *roles)
+
+    both = F.array(side(0, "left", "right", "first", "last"), side(1, "right", "left", "last", "first"))
     return (
-        edges.join(owners("angle_sum", "left"), "edge_id", "left")
-        .join(owners("winding", "right"), "edge_id", "left")
+        arcs.select("layer", "arc_id", tip(1, 2).alias("first"), tip(-1, -2).alias("last"))
+        .join(owners.hint("merge"), "arc_id")
         .where(~F.col("left").eqNullSafe(F.col("right")))
-        .select("layer", F.inline(F.array(side(0, "left", "right", edge), side(1, "right", "left", backward))))
-        .select("layer", "side", "owner", "neighbour", "edge.*")
+        .select("layer", F.inline(both))
+    )
+
+
+def _with_paths(sides: DataFrame, arcs: DataFrame) -> DataFrame:
+    """Add to each side the ``path`` of its vertices, in its own direction."""
+    return (
+        sides.withColumn("arc_id", F.shiftright("side", 1))
+        .join(arcs.select("arc_id", "path").hint("merge"), "arc_id")
+        .withColumn("path", F.when(F.col("side") % 2 == 0, F.col("path")).otherwise(F.reverse("path")))
     )
 
 
@@ -68,13 +132,7 @@ def _trace(sides: DataFrame, within: Sequence[str], turn_left: bool) -> DataFram
 
     Where there is a choice, the sharpest left turn stays on the boundary of one face.
     """
-    edge = Segment.in_columns()
-
-    def end(x: Column, y: Column, toward_x: Column, toward_y: Column, arrives: bool) -> Column:
-        angle = F.atan2(toward_y - y, toward_x - x)
-        return F.struct(x.alias("x"), y.alias("y"), angle.alias("angle"), F.lit(arrives).alias("arrives"))
-
-    ends = F.array(end(*edge, arrives=False), end(edge.x2, edge.y2, edge.x1, edge.y1, arrives=True))
+    ends = F.array(*(F.col(name).withField("arrives", F.lit(name == "end")) for name in ("start", "end")))
     around = Window.partitionBy(*within, "x", "y").orderBy(F.desc("angle") if turn_left else F.asc("angle"))
     linked = materialize(
         sides.select("*", F.inline(ends))
@@ -86,11 +144,11 @@ def _trace(sides: DataFrame, within: Sequence[str], turn_left: bool) -> DataFram
     return written_table(linked.join(cycles.toDF("side", "cycle"), "side"))
 
 
-def _slivers(sides: DataFrame, max_width: Column) -> DataFrame:
+def _slivers(edges: DataFrame, max_width: Column) -> DataFrame:
     """The cycles around faces, gaps included, that are on average thinner than ``max_width`` and enclose nothing."""
     edge = Segment.in_columns()
     cycles = materialize(
-        sides.groupBy("layer", "owner", "cycle").agg(
+        edges.groupBy("layer", "owner", "cycle").agg(
             F.sum((edge.x1 + edge.x2) * (edge.y2 - edge.y1) / 2).alias("area"),
             F.sum(edge.length()).alias("perimeter"),
             F.min("x1").alias("min_lon"),
@@ -109,15 +167,18 @@ def _slivers(sides: DataFrame, max_width: Column) -> DataFrame:
     return thin.select("cycle").join(may_enclose.select("cycle"), "cycle", "anti")
 
 
-def _without_slivers(sides: DataFrame, max_width: Column) -> DataFrame:
+def _without_slivers(sides: DataFrame, arcs: DataFrame, max_width: Column) -> DataFrame:
     """Give each sliver to the neighbour, itself no sliver, with which it shares the longest border."""
-    slivers = lookup_table(_slivers(sides, max_width))
+    slivers = lookup_table(_slivers(path_edges(_with_paths(sides, arcs)), max_width))
     opposite = sides.select(F.col("side").bitwiseXOR(1).alias("side"), F.col("cycle").alias("opposite_cycle"))
     paired = materialize(sides.join(opposite, "side"))
-    heirs = lookup_table(
+    rims = (
         paired.join(slivers, "cycle", "semi")
         .join(slivers.toDF("opposite_cycle"), "opposite_cycle", "anti")
         .where(F.col("neighbour").isNotNull())
+    )
+    heirs = lookup_table(
+        path_edges(_with_paths(rims, arcs))
         .groupBy("cycle", "neighbour")
         .agg(F.sum(Segment.in_columns().length().cast("decimal(18,12)")).alias("shared"))
         .groupBy("cycle")
@@ -145,24 +206,30 @@ def _ring_of(steps: Column) -> Column:
         order = F.concat(state["order"], jump(state["order"]))
         return F.struct(order.alias("order"), jump(state["back"]).alias("back"))
 
+    def closed_from_smallest(vertices: Column) -> Column:
+        start = F.array_position(vertices, F.array_min(vertices)).cast("int")
+        return F.concat(F.slice(vertices, start, F.size(vertices)), F.slice(vertices, 1, start))
+
     back = F.sort_array(F.transform(steps, lambda step, at: F.struct(step["next_side"], at.alias("at"))))["at"]
-    start = F.array_position(steps["start"], F.array_min(steps["start"])).cast("int") - 1
     doublings = F.sequence(F.lit(0), F.floor(F.log2(F.size(steps))).cast("int"))
-    walk = F.aggregate(doublings, F.struct(F.array(start).alias("order"), back.alias("back")), double)["order"]
-    return F.transform(F.reverse(F.slice(walk, 1, F.size(steps) + 1)), lambda at: steps[at]["start"])
+    walk = F.aggregate(doublings, F.struct(F.array(F.lit(0)).alias("order"), back.alias("back")), double)["order"]
+    in_order = F.transform(F.reverse(F.slice(walk, 1, F.size(steps))), lambda at: steps[at]["vertices"])
+    return bind(F.flatten(in_order), closed_from_smallest)
 
 
-def _polygons(sides: DataFrame) -> DataFrame:
+def _polygons(sides: DataFrame, arcs: DataFrame) -> DataFrame:
     """Assemble traced sides into each owner's polygons. A hole belongs to its owner's smallest shell around it."""
-    step = F.struct("next_side", vertex(F.col("x1"), F.col("y1")).alias("start"))
+    step = F.struct("next_side", F.slice("path", 1, F.size("path") - 1).alias("vertices"))
     rings = materialize(
-        sides.groupBy("layer", "owner", "cycle")
+        _with_paths(sides, arcs)
+        .groupBy("layer", "owner", "cycle")
         .agg(bind(collect_in_order(step, "side"), _ring_of).alias("ring"))
         .withColumn("area", signed_area(F.col("ring")))
     )
-    shells, holes = rings.where(F.col("area") > 0), rings.where(F.col("area") < 0)
-    first, second = F.col("ring")[0], F.col("ring")[1]
-    marks = holes.withColumns(_midpoint(Segment(first["x"], first["y"], second["x"], second["y"]))).drop("ring")
+    holes = rings.where(F.col("area") < 0)
+    holed = lookup_table(holes.select("layer", "owner").distinct())
+    shells = rings.where(F.col("area") > 0).join(holed, ["layer", "owner"], "semi")
+    marks = holes.withColumns(_midpoint(_first_edge(F.col("ring")))).drop("ring")
     shell = F.struct("area", "cycle", "layer", "owner").alias("region")
     homes = (
         RegionIndex(shells.select(shell, F.array(F.array("ring")).alias("polygons")))
@@ -189,9 +256,10 @@ def clean_coverage(outlines: DataFrame, sliver_width: Column) -> DataFrame:
     """
     owner = ["layer", "owner"]
     snapped = written_table(snap_outlines(outlines))
-    faces = _trace(_owned_sides(snapped), owner, turn_left=True)
-    boundaries = _trace(_without_slivers(faces, sliver_width), owner, turn_left=True)
+    arcs = _marked_arcs(snapped)
+    faces = _trace(_owned_sides(arcs, snapped), owner, turn_left=True)
+    boundaries = _trace(_without_slivers(faces, arcs, sliver_width), owner, turn_left=True)
     # A face's boundary can touch itself. Turning the other way there parts it into a shell and its holes.
     rings = _trace(boundaries, ["cycle"], turn_left=False)
     release(snapped, faces, boundaries)
-    return _polygons(rings)
+    return _polygons(rings, arcs)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placegrid.functions.geojson import parsed_geometry
-from placegrid.functions.plane import envelope, ring_segments
+from placegrid.functions.plane import SEGMENT_COLUMNS, envelope, ring_segments
 from placegrid.vocabulary import COUNTRIES
 
 
@@ -39,6 +39,20 @@ def ring_edges(rings: DataFrame) -> DataFrame:
     return rings.select("*", _numbered_edges()).select("*", "edge.*").drop("ring", "edge")
 
 
+def path_edges(paths: DataFrame, suffix: str = "") -> DataFrame:
+    """One row per edge of each ``path`` of two or more vertices, adding ``edge_no``, ``x1``, ``y1``, ``x2``, ``y2``.
+
+    All those names are followed by ``suffix``. The ends are read by position and no list of edges is built, which
+    suits a path that a join has repeated many times.
+    """
+    path, number = F.col(f"path{suffix}"), F.col(f"edge_no{suffix}")
+    numbered = paths.withColumn(f"edge_no{suffix}", F.explode(F.sequence(F.lit(0), F.size(path) - 2)))
+    ordinates = (path[at][axis] for at in (number, number + 1) for axis in "xy")
+    edge = F.struct(*(value.alias(name + suffix) for name, value in zip(SEGMENT_COLUMNS, ordinates)))
+    # Without the generator, the lookups are copied into later filters until these are too long for the JVM to compile.
+    return numbered.select("*", F.inline(F.array(edge)))
+
+
 def with_envelopes(rings: DataFrame) -> DataFrame:
     """Add each ring's ``min_lon``, ``max_lon``, ``min_lat`` and ``max_lat``."""
     return rings.select("*", *envelope(F.col("ring")))

@@ -3,6 +3,9 @@
 Vertices and crossings are moved to the centres of a fine grid's pixels, and every edge is bent through all such
 pixels that it passes. Afterwards two edges of a layer are identical, share an end, or are apart. The pixel is
 about 40 cm and a power of two, so that every side test on the map is exact in floating point.
+
+The searches work on *stretches* of a few consecutive edges. Most edges are near nothing but their own ring, so
+single edges are only looked at inside the task that has paired two stretches, and only bends are shuffled.
 """
 
 from __future__ import annotations
@@ -10,30 +13,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placegrid.functions.arrays import collect_in_order
-from placegrid.functions.plane import SEGMENT_COLUMNS, Segment, vertex
+from placegrid.functions.arrays import bind, collect_in_order
+from placegrid.functions.plane import Segment, envelope, ranges_overlap, same_vertex, segments_meet, vertex
 from placegrid.functions.polygons import map_ordinates
-from placegrid.operators.box_tree import box_overlaps, build_box_tree
-from placegrid.operators.outlines import outline_rings, ring_edges
-from placegrid.operators.plane_joins import segment_intersection_join
-from placegrid.runtime import materialize
+from placegrid.operators.box_tree import BoxTree, Range, box_overlaps, build_box_tree
+from placegrid.operators.outlines import outline_rings, path_edges
+from placegrid.runtime import materialize, spread
 
 PIXEL_DEGREES = 2.0**-18
+EDGES_PER_STRETCH = 32
 
 
 def _to_pixel(degrees: Column) -> Column:
     return F.floor(degrees / PIXEL_DEGREES + 0.5) * PIXEL_DEGREES
 
 
-def _junctions(edges: DataFrame) -> DataFrame:
-    """Per layer, the pixels ``x``, ``y`` that hold a vertex or a crossing."""
-    segments = materialize(edges.select("layer", *SEGMENT_COLUMNS).distinct())
-    a, b = Segment.in_columns("_a"), Segment.in_columns("_b")
-    before, after = b.turn_to(a.x1, a.y1), b.turn_to(a.x2, a.y2)
-    ordinates = (start + (end - start) * before / (before - after) for start, end in ((a.x1, a.x2), (a.y1, a.y2)))
-    crossings = segment_intersection_join(segments, segments, ["layer"]).where((before > 0) & (after < 0))
-    vertices = segments.select("layer", F.col("x1").alias("x"), F.col("y1").alias("y"))
-    return vertices.union(crossings.select("layer", *map(_to_pixel, ordinates))).distinct()
+def _extent(suffix: str = "") -> dict[str, Range]:
+    names = {"x": "lon", "y": "lat"}
+    return {axis: (F.col(f"min_{name}{suffix}"), F.col(f"max_{name}{suffix}")) for axis, name in names.items()}
+
+
+def _reaches(extent: dict[str, Range], x: Range, y: Range) -> Column:
+    return ranges_overlap(extent["x"], x) & ranges_overlap(extent["y"], y)
+
+
+def _stretches_of(ring: Column) -> Column:
+    """A ring's edges of non-zero length, as paths that each start where the last one ends; null if it has none."""
+
+    def cut(path: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(path) - 1, F.lit(EDGES_PER_STRETCH))
+        return F.when(F.size(path) > 1, F.transform(starts, lambda at: F.slice(path, at, EDGES_PER_STRETCH + 1)))
+
+    return bind(F.filter(ring, lambda here, at: (at == 0) | ~same_vertex(here, F.get(ring, at - 1))), cut)
 
 
 def _passes_pixel(edge: Segment, x: Column, y: Column) -> Column:
@@ -44,22 +55,78 @@ def _passes_pixel(edge: Segment, x: Column, y: Column) -> Column:
     return x.between(*edge.x_range()) & y.between(*edge.y_range()) & (through_inside | through_corner)
 
 
+def _bends_at(edge: Segment, x: Column, y: Column) -> Column:
+    return _passes_pixel(edge, x, y) & ~edge.starts_at(x, y) & ~edge.ends_at(x, y)
+
+
+def _close_edges(paths: DataFrame, tree: BoxTree) -> DataFrame:
+    """Each edge with all edges of its layer whose boxes touch its own; their columns end in ``_b``."""
+    edge, other, other_extent = Segment.in_columns(), Segment.in_columns("_b"), _extent("_b")
+    probes = spread(paths, "path_id").toDF(*(name if name == "layer" else f"{name}_b" for name in paths.columns))
+    pairs = tree.candidates(probes, box_overlaps(**other_extent)).where(_reaches(_extent(), **other_extent))
+    near = path_edges(pairs).where(_reaches(other_extent, edge.x_range(), edge.y_range()))
+    boxes_touch = ranges_overlap(edge.x_range(), other.x_range()) & ranges_overlap(edge.y_range(), other.y_range())
+    return path_edges(near, "_b").where(boxes_touch)
+
+
+def _bends(paths: DataFrame) -> DataFrame:
+    """Per ``path_id``, the ``bends``: the pixels with a vertex or a crossing that its edges pass between their ends."""
+    edge, other, x, y = Segment.in_columns(), Segment.in_columns("_b"), F.col("x"), F.col("y")
+    tree = build_box_tree(paths, _extent(), keys=["layer"])
+
+    def bend(x: Column, y: Column) -> Column:
+        along = (x - edge.x1) * (edge.x2 - edge.x1) + (y - edge.y1) * (edge.y2 - edge.y1)
+        return F.struct("edge_no", along.alias("along"), vertex(x, y).alias("vertex")).alias("bend")
+
+    before, after = other.turn_to(edge.x1, edge.y1), other.turn_to(edge.x2, edge.y2)
+    crosses = (before > 0) & (after < 0) & segments_meet(edge, other)
+    passes_vertex = _bends_at(edge, other.x1, other.y1)
+    contacts = materialize(
+        _close_edges(paths, tree).where(crosses | passes_vertex).select("layer", "path_id", "edge_no", *edge, *other)
+    )
+    ordinates = (
+        _to_pixel(start + (end - start) * before / (before - after)).alias(axis)
+        for axis, start, end in (("x", edge.x1, edge.x2), ("y", edge.y1, edge.y2))
+    )
+    crossings = spread(contacts.where(crosses).select("layer", *ordinates).distinct(), "x", "y")
+    passing = tree.candidates(crossings, box_overlaps((x, x), (y, y))).where(_reaches(_extent(), (x, x), (y, y)))
+    at_crossings = path_edges(passing).where(_bends_at(edge, x, y)).select("path_id", bend(x, y))
+    at_vertices = contacts.where(passes_vertex).select("path_id", bend(other.x1, other.y1))
+    return at_crossings.union(at_vertices).distinct().groupBy("path_id").agg(F.collect_list("bend").alias("bends"))
+
+
+def _bent(path: Column, bends: Column) -> Column:
+    def as_bend(start: Column, at: Column) -> Column:
+        return F.struct(at.alias("edge_no"), F.lit(0.0).alias("along"), start.alias("vertex"))
+
+    return F.sort_array(F.concat(F.transform(path, as_bend), bends))["vertex"]
+
+
 def snap_outlines(outlines: DataFrame) -> DataFrame:
     """The outlines (``layer``, ``shape_id``, ``polygons``) with a vertex wherever they meet one of their layer.
 
     A ring inside a single pixel disappears, and so does a part whose shell does.
     """
-    edge, x, y = Segment.in_columns(), F.col("x"), F.col("y")
     snapped = outlines.select("layer", "shape_id", map_ordinates(F.col("polygons"), _to_pixel).alias("polygons"))
-    edges = materialize(ring_edges(outline_rings(snapped)).where(~edge.ends_at(edge.x1, edge.y1)))
-    junctions = build_box_tree(_junctions(edges), {"x": (x, x), "y": (y, y)}, keys=["layer"])
-    along_edge = (x - edge.x1) * (edge.x2 - edge.x1) + (y - edge.y1) * (edge.y2 - edge.y1)
+    numbered = F.posexplode(_stretches_of(F.col("ring"))).alias("stretch_no", "path")
+    stretches = outline_rings(snapped).select("*", numbered).drop("ring")
+    stretches = materialize(stretches.withColumn("path_hash", F.xxhash64("path")))
+    # With the hash in front, sorting for the join seldom has to compare two lists of vertices.
+    same_path = ["path_hash", "layer", "path"]
+    paths = materialize(
+        stretches.select(same_path)
+        .distinct()
+        .select("*", F.monotonically_increasing_id().alias("path_id"), *envelope(F.col("path")))
+    )
+    bent = paths.hint("merge").join(_bends(paths), "path_id")
+    bent = bent.select(*same_path, _bent(F.col("path"), F.col("bends")).alias("bent"))
+    path = F.coalesce("bent", "path")
     return (
-        junctions.candidates(edges, box_overlaps(edge.x_range(), edge.y_range()))
-        .where(_passes_pixel(edge, x, y) & ~edge.ends_at(x, y))
+        stretches.join(bent.hint("merge"), same_path, "left")
+        .withColumn("starts", F.slice(path, 1, F.size(path) - 1))
         .repartition("layer", "shape_id")
         .groupBy("layer", "shape_id", "part_no", "ring_no")
-        .agg(collect_in_order(vertex(x, y), "edge_no", along_edge).alias("ring"))
+        .agg(F.flatten(collect_in_order(F.col("starts"), "stretch_no")).alias("ring"))
         .groupBy("layer", "shape_id", "part_no")
         .agg(
             collect_in_order(F.concat("ring", F.slice("ring", 1, 1)), "ring_no").alias("part"),

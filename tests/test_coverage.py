@@ -1,11 +1,13 @@
 import functools
 import itertools
+import math
 import random
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placegrid.operators import arcs, coverage, snap_rounding
 from placegrid.operators.coverage import clean_coverage
 from placegrid.operators.snap_rounding import PIXEL_DEGREES
 from placegrid.plans.inputs import LAYERS
@@ -96,6 +98,43 @@ def test_every_point_keeps_exactly_its_owner(repaired):
             assert owners == [owner for owner, parts in shapes.items() if shape_holds(parts, spot)][-1:]
 
 
+def as_lists(polygons):
+    return [[list(map(tuple, ring)) for ring in part] for part in polygons]
+
+
+def test_searching_and_tracing_handle_far_fewer_rows_than_there_are_vertices(spark, monkeypatch):
+    rows = []
+
+    def counting(step):
+        def counted(table, *more, **options):
+            rows.append(table.count())
+            return step(table, *more, **options)
+
+        return counted
+
+    monkeypatch.setattr(snap_rounding, "build_box_tree", counting(snap_rounding.build_box_tree))
+    monkeypatch.setattr(coverage, "connected_components", counting(coverage.connected_components))
+    west = [(math.cos(at * math.tau / 900), math.sin(at * math.tau / 900)) for at in range(900)]
+    east = [(x + 1, y) for x, y in west]
+    shapes = layer(spark, {1: [[west]], 2: [[east[::-1]]], 3: [[east]]}, "discs")
+    found = {row.shape_id: as_lists(row.polygons) for row in clean_coverage(shapes, F.lit(SLIVER)).collect()}
+    areas = {owner: [[round(area(ring), 3) for ring in part] for part in parts] for owner, parts in found.items()}
+    assert areas == {1: [[round(math.pi / 3 + math.sqrt(3) / 2, 3)]], 3: [[round(math.pi, 3)]]}
+    assert 0 < max(rows) < (len(west) + len(east)) / 10
+
+
+def test_the_result_depends_neither_on_where_rings_are_cut_nor_on_which_are_indexed(
+    spark, repaired, as_if_huge, monkeypatch
+):
+    monkeypatch.setattr(snap_rounding, "EDGES_PER_STRETCH", 3)
+    monkeypatch.setattr(arcs, "MAX_ARC_EDGES", 1)
+    monkeypatch.setattr(coverage, "MAX_VERTICES_WITHOUT_INDEX", 5)
+    outlines = functools.reduce(DataFrame.union, (layer(spark, shapes, name) for name, shapes in CASES.items()))
+    width = F.when(F.col("layer").startswith("scribbles"), 0.0).otherwise(SLIVER)
+    found = {(row.layer, row.shape_id): as_lists(row.polygons) for row in clean_coverage(outlines, width).collect()}
+    assert found == {(name, owner): parts for name, shapes in repaired.items() for owner, parts in shapes.items()}
+
+
 def test_the_repaired_sample_layers_give_each_node_its_one_owner(spark, data, tmp_path):
     tables = data / "sf0.01"
     found = repair_border_coverage(spark, str(tables)).toPandas()
