@@ -37,15 +37,26 @@ def read_node_xml(spark: SparkSession, path: str) -> DataFrame:
 
 
 def cut_off_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``file`` whose last tag does not close its first. Spark's XML reader takes those for whole ones."""
-    markup = spark.read.text(path, lineSep="<", recursiveFileLookup=True)
-    name = F.regexp_extract("value", r"^/?[\w:.-]+", 0)
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    tags = markup.select(F.col("_metadata.file_path").alias("file"), place.alias("place"), name.alias("name"), "value")
-    ends = tags.where(F.col("name") != "").groupBy("file").agg(
-        F.min_by("name", "place").alias("first"),
-        F.max_by("name", "place").alias("last"),
-        F.min_by("value", "place").rlike(r"/>\s*$").alias("empty"),
+    """Each ``file`` whose last tag does not close its first. Spark's XML reader takes those for whole ones.
+
+    Tags are first reduced to the first and last number of each name. An aggregate of numbers holds one row per
+    name, whereas one of texts makes each task sort all the markup that it reads.
+    """
+    tags = spark.read.text(path, lineSep="<", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("number"),
+        F.regexp_extract("value", r"^/?[\w:.-]+", 0).alias("name"),
+        F.col("value").rlike(r"/>\s*$").alias("empty"),
+    )
+    names = tags.where(F.col("name") != "").groupBy("file", "block", "name", "empty").agg(
+        F.min("number").alias("first_number"), F.max("number").alias("last_number")
+    )
+    first_place, last_place = F.struct("block", "first_number"), F.struct("block", "last_number")
+    ends = names.groupBy("file").agg(
+        F.min_by("name", first_place).alias("first"),
+        F.max_by("name", last_place).alias("last"),
+        F.min_by("empty", first_place).alias("empty"),
     )
     return ends.where(~F.col("empty") & (F.col("last") != F.concat(F.lit("/"), "first"))).select("file")
 

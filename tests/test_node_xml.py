@@ -1,13 +1,16 @@
-"""The map XML here is made up, and one file is cut off on purpose."""
+"""The map XML here is made up, and some files are cut off on purpose."""
 
 import gzip
+import re
 
 import pytest
 
 from placegrid import cli
-from placegrid.sources.node_xml import convert_node_xml
+from placegrid.runtime import settings
+from placegrid.sources.node_xml import convert_node_xml, cut_off_files
 from placegrid.sources.tables import read_nodes
 from tests.rows import table
+from tests.support import plan_of
 
 MAP = """<?xml version='1.0' encoding='UTF-8'?>
 <osm version="0.6">
@@ -45,3 +48,14 @@ def test_a_cut_off_file_stops_the_job(spark, tmp_path):
     with pytest.raises(ValueError, match="a.osm is cut off"):
         convert_node_xml(spark, str(tmp_path), str(tmp_path / "nodes"))
     assert not (tmp_path / "nodes").exists()
+
+
+def test_files_read_in_many_blocks_are_checked_without_sorting_their_markup(spark, tmp_path):
+    texts = {"whole": MAP, "empty": "<osm/>", "cut": MAP[: MAP.index("</osm>")], "begun again": MAP + "<osm>"}
+    for name, text in texts.items():
+        (tmp_path / name.replace(" ", "_")).write_text(text, encoding="utf-8")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        broken = cut_off_files(spark, str(tmp_path))
+        assert sorted(row.file.rpartition("/")[2] for row in broken.collect()) == ["begun_again", "cut"]
+    before_any_shuffle = plan_of(broken, "simple").rpartition("Exchange")[2]
+    assert "HashAggregate" in before_any_shuffle and not re.search("Sort|ObjectHash", before_any_shuffle)
