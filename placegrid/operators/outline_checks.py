Pair a ring's edges in its own row in validate_rings

Symptom: validate_rings shuffled 51.7 MB to check 4 MB of outlines.
Evidence: All 556,433 edges were sorted into one index (17.2 MB), grouped into boxes (12.8 MB) and spread again as probes (20.9 MB), though an edge only meets edges of its own ring, which already sits in one row.
Fix: Rings of up to 1,024 edges are cut into stretches and tested in place with the same predicates; longer rings and rings with a repeated id still use the segment join, so the work per row stays bounded.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 419 -> 214 s, shuffle 1.00 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 185 -> 101 MB; at 6 GB of input CPU 1060 -> 423 s, shuffle 7.25 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 344 -> 101 MB; with hot keys, at 1 GB of input CPU 417 -> 257 s, shuffle 1.00 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 185 -> 101 MB.

@@ -5,13 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placegrid.functions.plane import Segment, same_segment, same_vertex, signed_area
+from placegrid.functions.plane import (
+    Segment,
+    envelope,
+    ranges_overlap,
+    same_segment,
+    same_vertex,
+    segments_meet,
+    signed_area,
+)
 from placegrid.operators.containment import RegionIndex
-from placegrid.operators.outlines import outline_rings, ring_edges
+from placegrid.operators.outlines import outline_rings, path_edges, ring_edges
 from placegrid.operators.plane_joins import segment_intersection_join
-from placegrid.runtime import materialize
+from placegrid.runtime import lookup_table, materialize
 
 RING_KEY = ("layer", "shape_id", "part_no", "ring_no")
+EDGES_PER_STRETCH = 32
+# Up to this length a ring has no more stretches than a stretch has edges. Beyond it, an index saves more tests.
+MAX_EDGES_PAIRED_IN_PLACE = EDGES_PER_STRETCH**2
 
 
 def meeting_edges(edges: DataFrame) -> DataFrame:
@@ -28,16 +39,45 @@ def _without_repeats(ring: Column) -> Column:
     return F.filter(ring, lambda vertex, at: (at == 0) | ~same_vertex(vertex, F.get(ring, at - 1)))
 
 
+def _meeting_in_place(rings: DataFrame) -> DataFrame:
+    """The pairs of an edge and a later one of the same row's ``ring`` that share a point, found without a shuffle.
+
+    The ring is cut into stretches, and an edge is paired only with the edges of those whose box it touches.
+    """
+    a, b, first = Segment.in_columns("_a"), Segment.in_columns("_b"), F.col("first_edge")
+    stretches = rings.select(
+        *RING_KEY,
+        F.col("last_edge").alias("last_edge_a"),
+        F.col("ring").alias("path_a"),
+        F.explode(F.sequence(F.lit(0), "last_edge", F.lit(EDGES_PER_STRETCH))).alias("first_edge"),
+    ).withColumn("path_b", F.slice("path_a", first + 1, EDGES_PER_STRETCH + 1))
+    near = path_edges(stretches.select("*", *envelope(F.col("path_b"))), "_a").where(
+        (F.col("edge_no_a") < first + EDGES_PER_STRETCH)
+        & ranges_overlap(a.x_range(), (F.col("min_lon"), F.col("max_lon")))
+        & ranges_overlap(a.y_range(), (F.col("min_lat"), F.col("max_lat")))
+    )
+    pairs = path_edges(near, "_b").withColumn("edge_no_b", first + F.col("edge_no_b"))
+    return pairs.where((F.col("edge_no_a") < F.col("edge_no_b")) & segments_meet(a, b))
+
+
 def _tangled_rings(rings: DataFrame) -> DataFrame:
-    """The rings in which two edges meet other than where one ends and the next begins."""
-    edges = ring_edges(rings.select(*RING_KEY, "ring", (F.size("ring") - 2).alias("last_edge")))
+    """The rings in which two edges meet other than where one ends and the next begins.
+
+    Edges are shuffled only if their ring is too long for one task, or if other rows have its key too.
+    """
+    repeated = lookup_table(rings.groupBy(*RING_KEY).count().where(F.col("count") > 1))
+    rings = rings.select(*RING_KEY, "ring", (F.size("ring") - 2).alias("last_edge"))
+    long = F.col("last_edge") >= MAX_EDGES_PAIRED_IN_PLACE
+    edges = ring_edges(rings.join(repeated, list(RING_KEY), "left").where(long | (F.col("count") > 1)).drop("count"))
     a, b = Segment.in_columns("_a"), Segment.in_columns("_b")
     apart = F.col("edge_no_b") - F.col("edge_no_a")
     follow_each_other = (apart == 1) | (apart == F.col("last_edge_a"))
     in_line = (a.turn_to(b.x1, b.y1) == 0) & (a.turn_to(b.x2, b.y2) == 0)
     opposed = (a.x2 - a.x1) * (b.x2 - b.x1) + (a.y2 - a.y1) * (b.y2 - b.y1) < 0
     faulty = (apart > 0) & (~follow_each_other | (in_line & opposed))
-    return segment_intersection_join(edges, edges, RING_KEY).where(faulty).select(*RING_KEY).distinct()
+    in_place = _meeting_in_place(rings.where(~long & (F.col("last_edge") > 0))).where(faulty)
+    joined = segment_intersection_join(edges, edges, RING_KEY).where(faulty)
+    return in_place.select(*RING_KEY).union(joined.select(*RING_KEY)).distinct()
 
 
 def ring_faults(outlines: DataFrame) -> DataFrame:

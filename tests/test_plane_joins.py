@@ -5,12 +5,13 @@ from collections import Counter
 
 import pytest
 
-from placegrid.operators import box_tree
+from placegrid.operators import box_tree, outline_checks
 from placegrid.operators.hilbert import with_curve
 from placegrid.operators.outline_checks import outline_overlaps, ring_faults
+from placegrid.operators.outlines import valid_outlines
 from placegrid.operators.plane_joins import bbox_join, edges_near, segment_intersection_join
 from tests.brute_force import segments_meet
-from tests.rows import box, frame, layer, points, regions
+from tests.rows import box, frame, layer, points, polygon, regions
 from tests.support import bag
 
 SEGMENTS = "id long, kind string, x1 double, y1 double, x2 double, y2 double"
@@ -83,6 +84,47 @@ def test_ring_faults(spark):
     )
 
 
+def circle(edges: int) -> list[tuple[float, float]]:
+    return [(math.cos(math.tau * at / edges), math.sin(math.tau * at / edges)) for at in range(edges)]
+
+
+def test_only_the_edges_of_long_rings_are_shuffled(spark, monkeypatch):
+    joined = Counter()
+
+    def recording(left, right, keys):
+        joined.update(bag(left, "shape_id"))
+        return segment_intersection_join(left, right, keys)
+
+    monkeypatch.setattr(outline_checks, "segment_intersection_join", recording)
+    found = ring_faults(layer(spark, {edges: [[circle(edges)]] for edges in (3, 100, 1024, 1025)}))
+    assert bag(found, "is_simple") == {(True,): 4}
+    assert joined == {(1025,): 1025}
+
+
+def test_faults_are_found_across_stretches_and_in_rings_of_any_length(spark, either_plan):
+    cases = []
+    for edges in (31, 32, 33, 64, 65, 1023, 1024, 1025):
+        ring = circle(edges)
+        cases.append((ring, True))
+        for at in {number % edges for number in (0, 1, 31, 32, 33, -1)}:
+            crossed, pinched = list(ring), list(ring)
+            crossed[at - 1], crossed[at] = ring[at], ring[at - 1]
+            pinched[at] = ring[at - edges // 2]
+            cases += [(crossed, False), (pinched, False)]
+    found = ring_faults(layer(spark, {at: [[ring]] for at, (ring, _) in enumerate(cases)}))
+    assert bag(found, "shape_id", "is_simple") == Counter((at, simple) for at, (_, simple) in enumerate(cases))
+
+
+def test_rings_with_one_id_are_judged_together_and_those_without_an_id_meet_nothing(spark, either_plan):
+    square, bow_tie = polygon(box(0, 0, 4, 4)), polygon([(10, 0), (14, 4), (14, 0), (10, 4)])
+    rows = [(1, square), (1, square), (2, square), (2, polygon(box(4, 1, 6, 3))), (3, square), (3, bow_tie)]
+    rows += [(None, bow_tie), (4, None), (5, ""), (6, polygon())]
+    outlines = valid_outlines(frame(spark, "layer string, shape_id long, geojson string", [("town", *r) for r in rows]))
+    expected = {(1, True): 2, (2, False): 2, (3, False): 2, (None, True): 1}
+    assert bag(ring_faults(outlines), "shape_id", "is_simple") == expected
+    assert ring_faults(outlines.limit(0)).isEmpty()
+
+
 def test_how_towns_lie_to_a_country_with_a_lake_and_an_island(spark):
     country = regions(spark, {9: [[box(0, 0, 10, 10), box(4, 4, 6, 6)], [box(20, 20, 21, 21)]]})
     towns = {
