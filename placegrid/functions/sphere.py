Keep derived geometry out of the shuffles of nearest_pois

Symptom: nearest_pois shuffled 44.7 MB for 268,000 POIs and 260,000 positions, and far more per row once the POIs are too many to broadcast.
Evidence: POIs and positions carried x, y and z beside their degrees, which made the index sort the largest shuffle (15.4 MB); without a broadcast, positions were also regrouped only after fanning out to one row per box, corners included.
Fix: Rows travel as ids and degrees and the geometry is worked out where it is used; positions are regrouped and sorted once, before the fan-out. Broadcasting stops at the same number of POIs as before.
Effect: at 1 GB of input CPU 602 -> 641 s, shuffle 2.33 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 436 -> 294 MB; at 6 GB of input CPU 2042 -> 2132 s, shuffle 14.08 -> 9.25 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 3.48 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 638 -> 520 MB; with hot keys, at 1 GB of input CPU 612 -> 580 s, shuffle 2.33 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 436 -> 294 MB.

@@ -31,19 +31,28 @@ def coordinates_if_valid() -> list[Column]:
     return [F.when(valid_coordinates(), F.col(name)).alias(name) for name in ("latitude", "longitude")]
 
 
+def _haversine(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
+    north = F.sin(F.radians(F.col(lat_b) - F.col(lat_a)) / 2)
+    east = F.sin(F.radians(F.col(lon_b) - F.col(lon_a)) / 2)
+    return F.pow(north, 2) + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * F.pow(east, 2)
+
+
 @cache
 def great_circle_m(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
     """The haversine distance in metres between two positions, given by their column names."""
-    north = F.sin(F.radians(F.col(lat_b) - F.col(lat_a)) / 2)
-    east = F.sin(F.radians(F.col(lon_b) - F.col(lon_a)) / 2)
-    haversine = F.pow(north, 2) + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * F.pow(east, 2)
+    haversine = _haversine(lat_a, lon_a, lat_b, lon_b)
     return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
 
 
+def chord_between(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
+    """The chord in metres between two positions, given by their column names."""
+    return 2 * EARTH_RADIUS_M * F.sqrt(_haversine(lat_a, lon_a, lat_b, lon_b))
+
+
 @cache
-def position_in_space(prefix: str = "") -> dict[str, Column]:
-    """Columns ``x``, ``y`` and ``z``, named with ``prefix``, for a row's ``latitude`` and ``longitude``."""
-    latitude, longitude = F.radians("latitude"), F.radians("longitude")
+def position_in_space(prefix: str = "", lat: str = "latitude", lon: str = "longitude") -> dict[str, Column]:
+    """Columns ``x``, ``y`` and ``z``, named with ``prefix``, for the degrees in a row's columns ``lat`` and ``lon``."""
+    latitude, longitude = F.radians(lat), F.radians(lon)
     from_axis = F.cos(latitude) * EARTH_RADIUS_M
     return {
         f"{prefix}x": from_axis * F.cos(longitude),

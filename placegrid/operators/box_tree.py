@@ -138,15 +138,19 @@ def build_box_tree(
     keys: Sequence[str] = (),
     measures: Sequence[str] = (),
     centre: tuple[Column, Column] | None = None,
+    derived: Mapping[str, Column] | None = None,
 ) -> BoxTree:
     """Index ``items``, whose extent along each axis is given by ``axes``.
 
     ``measures`` are count columns for ``BoxTree.totals``. ``centre`` is the longitude and latitude to sort by;
-    it defaults to the middle of axes ``x`` and ``y``.
+    it defaults to the middle of axes ``x`` and ``y``. ``derived`` columns are added to the items only after the sort,
+    which spares shuffling them; they still count toward the size that decides on a broadcast.
     """
+    derived = dict(derived or {})
     centre = centre or tuple((axes[axis][0] + axes[axis][1]) / 2 for axis in "xy")
     # The hash lets the sort divide items that share one spot between tasks.
     ordered = sorted_slices(with_curve(items, *centre), [*keys, "curve", *centre, F.xxhash64(*items.columns)])
+    ordered = ordered.withColumns(derived)
     by_key = ordered.groupBy(*keys).agg(
         F.count("*").alias("rows"),
         F.sum(row_bytes(ordered)).alias("bytes"),
@@ -178,5 +182,5 @@ def build_box_tree(
         keys=tuple(keys),
         measures=tuple(measures),
         levels=tuple(level(height) for height in reversed(range(depth))),
-        items=join_side(numbered.select(*items.columns, "item_no", "parent"), size.bytes),
+        items=join_side(numbered.select(*items.columns, *derived, "item_no", "parent"), size.bytes),
     )

@@ -13,10 +13,10 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placegrid.functions.sphere import SPACE_AXES, arc_over, chord_of, great_circle_m, position_in_space
+from placegrid.functions.sphere import SPACE_AXES, arc_over, chord_between, chord_of, great_circle_m, position_in_space
 from placegrid.operators.box_tree import MAX_CHILDREN, BoxTree, box_range, build_box_tree
 from placegrid.operators.ordering import first_rows
-from placegrid.runtime import lookup_table, materialize, reserve_columns, spread, written_table
+from placegrid.runtime import lookup_table, materialize, reserve_columns, spread, unused_name, written_table
 
 MAX_VISITS_PAIRED_DIRECTLY = 1000
 
@@ -30,7 +30,10 @@ def _length(along: Callable[[str], Column]) -> Column:
 
 
 @cache
-def _chord_to_place() -> Column:
+def _chord_to_place(from_degrees: bool = False) -> Column:
+    """Working ``from_degrees`` costs a few sines per pair, but the join need not carry the positions in space."""
+    if from_degrees:
+        return chord_between("latitude", "longitude", "place_lat", "place_lon")
     return _length(lambda axis: F.col(axis) - F.col(f"place_{axis}"))
 
 
@@ -59,8 +62,8 @@ def _reach_of_enough(count: int) -> Column:
     The places are dealt into ``count`` lanes, and the nearest of each lane is taken. That is nearly as tight as
     the exact value, and needs no sorting.
     """
-    lane = F.col("item_no") % count
-    nearest = (F.min(F.when(lane == number, _chord_to_place()).otherwise(math.inf)) for number in range(count))
+    lane, chord = F.col("item_no") % count, _chord_to_place(from_degrees=True)
+    nearest = (F.min(F.when(lane == number, chord).otherwise(math.inf)) for number in range(count))
     return F.array_max(F.array(*nearest)) if count <= MAX_CHILDREN else F.lit(math.inf)
 
 
@@ -86,13 +89,13 @@ def _until_covered(boxes: DataFrame, group: Sequence[str], turn: Column) -> Data
 
 
 def _tree_of(places: DataFrame, keys: Sequence[str], measures: Sequence[str] = ()) -> BoxTree:
-    items = places.withColumns(position_in_space("place_"))
     return build_box_tree(
-        items.withColumnsRenamed({"latitude": "place_lat", "longitude": "place_lon"}),
+        places.withColumnsRenamed({"latitude": "place_lat", "longitude": "place_lon"}),
         {axis: (F.col(f"place_{axis}"),) * 2 for axis in SPACE_AXES},
         keys=keys,
         measures=measures,
         centre=(F.col("place_lon"), F.col("place_lat")),
+        derived=position_in_space("place_", "place_lat", "place_lon"),
     )
 
 
@@ -145,6 +148,8 @@ class NearestIndex:
 
     A search first looks at the probe's neighbours along the Hilbert curve, which bounds how far the answer can
     be. It then visits only the boxes within that reach, shortening the reach whenever a box proves it can.
+
+    Probes and places travel as degrees. Positions in space do not compress, so they are worked out where needed.
     """
 
     def __init__(self, places: DataFrame, count: int = 1, keys: Sequence[str] = ()) -> None:
@@ -157,9 +162,11 @@ class NearestIndex:
 
         The columns ``by`` identify a probe. A probe without any place gives no row.
         """
-        neighbours, columns = self._curve_neighbours(probes, by)
+        neighbours, _ = self._curve_neighbours(probes, by)
         reach = F.least(_reach_of_enough(self._count), F.lit(chord_of(within_m)))
-        found = self._within_reach(neighbours.groupBy(columns).agg(reach.alias("reach")), by)
+        # Regroup while a probe is still one row and not one per box. Spark skips this if the places were broadcast.
+        bounded = spread(neighbours.groupBy(probes.columns).agg(reach.alias("reach")), *by)
+        found = self._within_reach(bounded.withColumns(position_in_space()), by)
         measured = found.withColumn("distance_m", _distance_to_place())
         return self._closest(measured, by).where(F.col("distance_m") <= within_m)
 
@@ -186,14 +193,17 @@ class NearestIndex:
 
     def _within_reach(self, probes: DataFrame, by: Sequence[str]) -> DataFrame:
         reach = F.col("reach") + _ROUNDING_MARGIN_M
-        box_in_reach = _chord_to_near_side() <= reach
+        gap = unused_name(probes, "gap")
+        box_in_reach = F.col(gap) <= reach
         proven = F.min(F.when(F.col("box_items") >= self._count, _chord_to_far_corner()))
         shorter_reach = F.least("reach", proven.over(Window.partitionBy(*by)))
         frontier = self._tree.at_root(probes)
         for level in self._tree.levels:
-            boxes = self._tree.children(frontier, level).where(box_in_reach).withColumn("reach", shorter_reach)
-            frontier = self._tree.enter(boxes.where(box_in_reach), probes.columns)
-        return self._tree.children(frontier, self._tree.items).where(_chord_to_place() <= reach)
+            boxes = self._tree.children(frontier, level).withColumn(gap, _chord_to_near_side())
+            boxes = boxes.where(box_in_reach).withColumn("reach", shorter_reach)
+            # Unlike a generator, a projection keeps the probes in order, so the next window need not sort them again.
+            frontier = boxes.where(box_in_reach).select(*probes.columns, F.col("box").alias("parent"))
+        return self._tree.children(frontier, self._tree.items).where(_chord_to_place(from_degrees=True) <= reach)
 
     def _closest(self, found: DataFrame, by: Sequence[str]) -> DataFrame:
         narrow = found.drop("reach", *_SPACE_COLUMNS)

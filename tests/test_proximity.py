@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -7,11 +8,13 @@ from pyspark.sql import functions as F
 
 from placegrid.operators import box_tree, nearby, proximity
 from placegrid.operators.proximity import NearestIndex, RadiusIndex
+from placegrid.runtime import BROADCAST_LIMIT_SETTING, settings
 from tests.brute_force import distances_m
 from tests.rows import IN_ITALY, frame, node, points, table
-from tests.support import bag
+from tests.support import bag, plan_of
 
 POIS = "id long, condition string, country string, latitude double, longitude double"
+POSITIONS = "position_id long, wanted string, latitude double, longitude double"
 
 
 def scattered(seed: int, count: int) -> list[tuple[float, float]]:
@@ -75,6 +78,35 @@ def test_nearest_places_with_ties_to_the_smaller_id(spark, places, either_plan,
     )
 
 
+def shuffled_columns(found) -> list[set[str]]:
+    inputs = re.findall(r"\) Exchange\nInput.*", plan_of(found))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+def test_a_search_among_too_many_places_to_broadcast_shuffles_no_derived_geometry(spark, places):
+    # The places would fit under this limit if their positions in space were left out of their size.
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "40000"}):
+        found = NearestIndex(places, 5).nearest(points(spark, PROBES), ["id"])
+    shuffled = set().union(*shuffled_columns(found))
+    assert {"parent", "place_lat"} <= shuffled and not {"x", "place_x", "box_min_x"} & shuffled
+    assert len(re.findall(r"Sort \[id#\w+ ASC NULLS FIRST\]", plan_of(found, "simple"))) == 1
+    nearest = np.argsort(DISTANCES, kind="stable")[:, :5]
+    assert bag(found, "id", "place_id") == Counter((probe, place) for (probe, _), place in np.ndenumerate(nearest))
+
+
+def test_nearest_pois_of_repeated_and_incomplete_positions(spark, either_plan):
+    pois = [(1, "bar", "", 0, 1), (2, "bar", "", 0, 2), (3, "bar", "", 0, 10), (4, None, "", 0, 0)]
+    pois = frame(spark, POIS, pois + [(5, "pub", "", 0, 180), (6, "pub", "", 0, 180), (7, "pub", "", 0, 180)])
+    rows = [(1, "bar", 0, 0)] * 3 + [(2, "bar", 0, 0), (2, "bar", 0, 10.5), (None, "bar", 0, 9), (3, "pub", 0, 0)]
+    rows += [(4, None, 0, 0), (5, "", 0, 0), (6, "hotel", 0, 0), (7, "bar", None, 0), (8, "bar", np.nan, 0)]
+    positions = frame(spark, POSITIONS, rows)
+    assert bag(nearby.nearest_wanted(positions, pois, 2), "position_id", "nearness", "poi_id") == Counter(
+        [(1, 1, 1), (1, 2, 2), (2, 1, 3), (2, 2, 1), (None, 1, 3), (None, 2, 2), (3, 1, 5), (3, 2, 6)]
+    )
+    assert nearby.nearest_wanted(positions.limit(0), pois).isEmpty()
+    assert nearby.nearest_wanted(positions, pois.limit(0)).isEmpty()
+
+
 def test_a_rare_key_is_found_on_the_far_side_of_the_globe(spark):
     schema = "place_id long, kind string, longitude double, latitude double"
     rows = [(at, "common", x, y) for at, (x, y) in enumerate(PLACES)] + [(-1, "rare", -170, -10), (-2, "rare", 100, 0)]
