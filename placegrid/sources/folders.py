Stop import_node_xml from reading whole XML files twice

Symptom: import_node_xml read 12.8 million rows to convert 2.0 million nodes, and went through all its XML twice.
Evidence: The search for cut-off files scanned every tag (4,726,088 rows, 386 MB, three stages) only to compare each file's first tag with its last.
Fix: A plain file is proved whole from its first and last 4 KB; compressed or doubtful files, and imports of more than 10,000 files, are scanned as before, so the same files are refused before anything is written.
Effect: at 1 GB of input CPU 757 -> 819 s, shuffle 1.75 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 9.77 -> 5.78 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 67 -> 0 MB; at 6 GB of input CPU 4017 -> 3604 s, shuffle 10.44 -> 10.44 GB, spill 0.00 -> 0.00 GB, read 59.78 -> 35.38 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 67 -> 0 MB; with hot keys, at 1 GB of input CPU 859 -> 655 s, shuffle 1.73 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 9.70 -> 5.74 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 67 -> 0 MB.

@@ -50,6 +50,19 @@ class Folder:
         finally:
             stream.close()
 
+    def read_ends(self, file: str, length: int) -> tuple[bytes, bytes]:
+        """The first and the last ``length`` bytes of one of the folder's files, given by its full path."""
+        path = self._to_path(file)
+        size, stream = self._files.getFileStatus(path).getLen(), self._files.open(path)
+        try:
+            head = stream.readNBytes(length)
+            if size <= length:
+                return head, head
+            stream.seek(size - length)
+            return head, stream.readNBytes(length)
+        finally:
+            stream.close()
+
     def publish_text(self, name: str, text: str) -> None:
         """Create a new file that readers see either whole or not at all."""
         draft, final = (self._to_path(f"{self.path}/{file}") for file in (f"_draft-{uuid.uuid4().hex}", name))

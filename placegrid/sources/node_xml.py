@@ -2,9 +2,22 @@
 
 from __future__ import annotations
 
+import codecs
+import re
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placegrid.runtime import empty_frame
+from placegrid.sources.folders import Folder, literal_path
+
+FILE_END_BYTES = 4096
+MAX_FILES_OPENED_DIRECTLY = 10_000
+
+_TAG_NAME = r"/?[\w:.-]+"
+_TAG = re.compile(f"<({_TAG_NAME})".encode())
 # The reader puts an underscore before the names of attributes.
 _NODE_ELEMENT = (
     "_id string, _version string, _timestamp string, _changeset string, _uid string, _user string, "
@@ -36,17 +49,44 @@ def read_node_xml(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _plainly_whole(head: bytes, tail: bytes) -> bool:
+    """Whether a file's two ends are uncompressed markup and show that its last tag closes its first."""
+    first = _TAG.search(head)
+    if not head.removeprefix(codecs.BOM_UTF8).lstrip().startswith(b"<") or not first or first.end() == len(head):
+        return False
+    return _TAG.findall(tail)[-1:] == [b"/" + first[1]]
+
+
+def _doubtful_files(folder: Folder, files: list[str]) -> list[str]:
+    """The files that their ends do not prove whole; all of them if they are too many for one process to open."""
+    if len(files) > MAX_FILES_OPENED_DIRECTLY:
+        return files
+    with ThreadPoolExecutor() as threads:
+        verdicts = threads.map(lambda file: _plainly_whole(*folder.read_ends(file, FILE_END_BYTES)), files)
+        return [file for file, whole in zip(files, verdicts) if not whole]
+
+
 def cut_off_files(spark: SparkSession, path: str) -> DataFrame:
     """Each ``file`` whose last tag does not close its first. Spark's XML reader takes those for whole ones.
 
+    Both tags are usually found at the file's two ends. Only the other files, compressed ones among them, are scanned.
+
     Tags are first reduced to the first and last number of each name. An aggregate of numbers holds one row per
     name, whereas one of texts makes each task sort all the markup that it reads.
     """
-    tags = spark.read.text(path, lineSep="<", recursiveFileLookup=True).select(
+    reader = spark.read.options(lineSep="<", recursiveFileLookup=True)
+    markup = reader.text(path)
+    files = [unquote(uri) for uri in markup.inputFiles()]
+    doubtful = _doubtful_files(Folder(spark, path), files)
+    if not doubtful:
+        return empty_frame(spark, "file string")
+    if doubtful != files:
+        markup = reader.text([literal_path(file) for file in doubtful])
+    tags = markup.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("number"),
-        F.regexp_extract("value", r"^/?[\w:.-]+", 0).alias("name"),
+        F.regexp_extract("value", f"^{_TAG_NAME}", 0).alias("name"),
         F.col("value").rlike(r"/>\s*$").alias("empty"),
     )
     names = tags.where(F.col("name") != "").groupBy("file", "block", "name", "empty").agg(

@@ -2,11 +2,13 @@
 
 import gzip
 import re
+from urllib.parse import unquote
 
 import pytest
 
 from placegrid import cli
 from placegrid.runtime import settings
+from placegrid.sources import node_xml
 from placegrid.sources.node_xml import convert_node_xml, cut_off_files
 from placegrid.sources.tables import read_nodes
 from tests.rows import table
@@ -28,6 +30,7 @@ MAP = """<?xml version='1.0' encoding='UTF-8'?>
   <relation id="1"><member type="node" ref="1" role=""/><tag k="tourism" v="hotel"/></relation>
 </osm>
 """
+LONG_MAP = MAP.replace("<way", '<node id="3"/>' * 2000 + "<way")
 
 
 def test_plain_and_compressed_files_become_node_rows(spark, tmp_path):
@@ -59,3 +62,36 @@ def test_files_read_in_many_blocks_are_checked_without_sorting_their_markup(spar
         assert sorted(row.file.rpartition("/")[2] for row in broken.collect()) == ["begun_again", "cut"]
     before_any_shuffle = plan_of(broken, "simple").rpartition("Exchange")[2]
     assert "HashAggregate" in before_any_shuffle and not re.search("Sort|ObjectHash", before_any_shuffle)
+
+
+def file_names(uris) -> set[str]:
+    return {unquote(uri).rpartition("/")[2] for uri in uris}
+
+
+def test_whole_plain_files_are_not_scanned_for_a_cut(spark, tmp_path):
+    (tmp_path / "short.osm").write_text(MAP, encoding="utf-8")
+    (tmp_path / "long.osm").write_text(LONG_MAP, encoding="utf-8-sig")
+    assert cut_off_files(spark, str(tmp_path)).inputFiles() == []
+    (tmp_path / "packed.osm.gz").write_bytes(gzip.compress(MAP.encode(), compresslevel=0))
+    assert file_names(cut_off_files(spark, str(tmp_path)).inputFiles()) == {"packed.osm.gz"}
+    assert cut_off_files(spark, f"{tmp_path}/*.osm").inputFiles() == []
+
+
+@pytest.mark.parametrize("opened_directly", [0, 100])
+def test_the_ends_of_odd_files_give_the_same_verdict_as_a_scan(spark, tmp_path, monkeypatch, opened_directly):
+    monkeypatch.setattr(node_xml, "MAX_FILES_OPENED_DIRECTLY", opened_directly)
+    comment = f"<!--{' ' * 5000}-->"
+    whole = {"long": LONG_MAP, "nothing": "", "blank": " ", "padded": f"{comment}<osm></osm>{comment}", "_aside": "<a>"}
+    cut = {
+        "after a node": LONG_MAP[: LONG_MAP.index("<way")],
+        "in the last tag": LONG_MAP.rstrip("m>\n"),
+        "100%25 [a+b] {é}#*": LONG_MAP + "<osm>" + comment,
+        "text first": "text<osm></osm>",
+        "name across the head": " " * 4093 + "<osm></os>",
+    }
+    (folder := tmp_path / "region=north" / "east").mkdir(parents=True)
+    for name, text in (whole | cut).items():
+        (folder / name).write_text(text, encoding="utf-8")
+    (folder / "cut.gz").write_bytes(gzip.compress(cut["after a node"].encode()))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        assert file_names(row.file for row in cut_off_files(spark, str(tmp_path)).collect()) == {*cut, "cut.gz"}
